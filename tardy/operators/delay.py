@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tardy.functions.expressions import DELAY_BUCKET_EDGES, DELAY_BUCKET_LABELS, cut, label_domain
 from tardy.operators.facts import at_least_one, order_summary, order_timings
+from tardy.operators.stats import least_squares_line
 
 
 def delay_buckets(orders: DataFrame) -> DataFrame:
@@ -110,3 +111,33 @@ def delay_labels(impact: DataFrame) -> DataFrame:
         "total_revenue",
         "total_order",
     )
+
+
+def review_delay_fit_from_summary(summary: DataFrame) -> DataFrame:
+    """Least-squares line of review score on delivery delay days, over fan-out rows.
+
+    Only fact rows with both a score and a delay count; each counts once,
+    so a review repeats once per line and payment of its order.  All sums
+    are exact integers.
+    """
+    weight = at_least_one("n_lines") * at_least_one("n_payments")
+    d = F.col("delivery_delay_days")
+    scored = summary.where(d.isNotNull() & (F.col("n_scores") > 0))
+    sums = scored.agg(
+        F.sum(weight * F.col("n_scores")).alias("n"),
+        F.sum(weight * F.col("n_scores") * d).alias("sx"),
+        F.sum(weight * F.col("score_sum")).alias("sy"),
+        F.sum(weight * F.col("n_scores") * d * d).alias("sxx"),
+        F.sum(weight * F.col("score_sum") * d).alias("sxy"),
+        F.sum(weight * F.col("score_sq_sum")).alias("syy"),
+    )
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return sums.select(
+        n.alias("n_rows"),
+        *least_squares_line(n, F.col("sx"), F.col("sy"), F.col("sxx"), F.col("sxy"), F.col("syy")),
+    )
+
+
+def review_delay_fit(orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
+    """How much each day of lateness costs in review score: slope, intercept, r-squared."""
+    return review_delay_fit_from_summary(order_summary(orders, reviews, payments, items))
