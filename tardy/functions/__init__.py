@@ -11,6 +11,7 @@ from tardy.functions.expressions import (
     label_domain,
     money,
     money_sum,
+    attach_one_row,
     parse_timestamp,
     sum_or_zero,
     whole_days,
@@ -23,6 +24,7 @@ __all__ = [
     "RISK_BAND_EDGES",
     "RISK_BAND_LABELS",
     "TIMESTAMP_PATTERN",
+    "attach_one_row",
     "cut",
     "label_domain",
     "money",

@@ -106,3 +106,12 @@ def sum_or_zero(column: str | Column) -> Column:
 def as_double(column: Column) -> Column:
     """Cast an exact sum back to double for output."""
     return column.cast("double")
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    ``one_row`` must be a global aggregate (exactly one row), so the
+    broadcast side has a fixed size of one row whatever the data size.
+    """
+    return df.crossJoin(F.broadcast(one_row))

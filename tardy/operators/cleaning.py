@@ -50,7 +50,8 @@ CATEGORICAL_MAX_DISTINCT = 9
 
 # Columns whose approximate distinct count is at most this get an exact count.
 EXACT_DISTINCT_SHORTLIST = 64
-APPROX_DISTINCT_RSD = 0.02
+# HyperLogLog sketch size (log2 of buckets): relative standard error about 0.8%.
+HLL_LG_CONFIG_K = 14
 
 # Unsigned and signed integer widths: logical name, inclusive range, Spark type.
 UNSIGNED_WIDTHS = (
@@ -197,7 +198,20 @@ _PROFILE_STRUCT = (
 )
 
 
-def profile_rows(name: str, df: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: Column, data_type: T.DataType, lg_config_k: int = HLL_LG_CONFIG_K) -> Column:
+    """Estimated distinct non-null values from a DataSketches HyperLogLog sketch.
+
+    The sketch is a compact binary buffer per task, merged map-side, so
+    its cost does not depend on the precision the way a wide aggregation
+    buffer does.  Small counts are exact.  Types the sketch does not take
+    are hashed through their text form.
+    """
+    if not isinstance(data_type, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        column = column.cast("string")
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)), F.lit(0)).cast("bigint")
+
+
+def profile_rows(name: str, df: DataFrame) -> DataFrame:
     """One aggregation over a table, as one row per column of its profile."""
     parsed_cols = set(auto_timestamp_columns(df))
     structs = []
@@ -215,7 +229,7 @@ def profile_rows(name: str, df: DataFrame, rsd: float = APPROX_DISTINCT_RSD) ->
                 F.count_if(value.isNull()).alias("nulls"),
                 (F.min(raw).cast("bigint") if is_int else F.lit(None).cast("bigint")).alias("min_value"),
                 (F.max(raw).cast("bigint") if is_int else F.lit(None).cast("bigint")).alias("max_value"),
-                F.approx_count_distinct(raw, rsd).alias("approx_distinct"),
+                approx_distinct(raw, f.dataType).alias("approx_distinct"),
             )
         )
     agg = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*structs).alias("_c"))

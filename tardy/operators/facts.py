@@ -56,7 +56,8 @@ def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     clash = sorted((set(left.columns) & set(right.columns)) - {key})
     if clash:
         raise ColumnClashError(f"join on {key!r} would duplicate column(s): {', '.join(clash)}")
-    return left.join(right, on=key, how="left")
+    extra = [c for c in right.columns if c != key]
+    return left.join(right, on=key, how="left").select(*left.columns, *extra)
 
 
 def with_delay_metrics(orders: DataFrame) -> DataFrame:

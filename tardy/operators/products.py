@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tardy.functions.expressions import money
+from tardy.functions.expressions import attach_one_row, money
 from tardy.operators.facts import at_least_one, review_summary
 from tardy.operators.stats import exact_median
 from tardy.sources.tables import conform
@@ -109,11 +109,9 @@ def product_first_seen(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def segment_thresholds(metrics: DataFrame) -> DataFrame:
     """The exact median of product revenue and the mean product review score."""
-    median = exact_median(metrics, "total_revenue")
+    median = exact_median(metrics, "total_revenue").select(F.col("median").alias("revenue_threshold"))
     mean = metrics.agg(F.avg("average_review_score").alias("review_threshold"))
-    return median.select(
-        F.col("median").alias("revenue_threshold"), mean.select("review_threshold").scalar().alias("review_threshold")
-    )
+    return attach_one_row(median, mean)
 
 
 def approx_segment_thresholds(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -127,12 +125,12 @@ def approx_segment_thresholds(metrics: DataFrame, accuracy: int = 10_000) -> Dat
 def product_segments(metrics: DataFrame, products: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The product analysis table: metrics, category, first price and segment.
 
-    The thresholds are one-row scalar subqueries, so classification is a
-    projection over the metrics with no join.
+    The thresholds are a one-row table broadcast to every product, so
+    classification adds no shuffle.
     """
     categories = conform(products, "products").select("product_id", "product_category_name")
-    rt = thresholds.select("revenue_threshold").scalar()
-    vt = thresholds.select("review_threshold").scalar()
+    rt = F.col("revenue_threshold")
+    vt = F.col("review_threshold")
     high_revenue = F.coalesce(F.col("total_revenue") >= rt, F.lit(False))
     high_review = F.coalesce(F.col("average_review_score") >= vt, F.lit(False))
     segment = (
@@ -142,7 +140,8 @@ def product_segments(metrics: DataFrame, products: DataFrame, thresholds: DataFr
         .otherwise(F.lit(LOW_VALUE))
     )
     return (
-        metrics.join(categories, "product_id", "left")
+        attach_one_row(metrics, thresholds.select("revenue_threshold", "review_threshold"))
+        .join(categories, "product_id", "left")
         .withColumn("product_segment", segment)
         .select(*PRODUCT_COLUMNS)
     )
@@ -171,8 +170,9 @@ def category_measures(segments: DataFrame) -> DataFrame:
         F.count_if(seg == OPPORTUNITY).alias("low_revenue_high_review"),
         F.count_if(seg == LOW_VALUE).alias("low_revenue_low_review"),
     )
-    total = rolled.agg(F.sum("_revenue")).scalar()
+    total = F.col("_total_revenue")
     products = F.col("total_products")
+    rolled = attach_one_row(rolled, rolled.agg(F.sum("_revenue").alias("_total_revenue")))
     return rolled.select(
         "product_category_name",
         F.col("_revenue").cast("double").alias("total_category_revenue"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tardy.functions.expressions import attach_one_row
 from tardy.operators.facts import at_least_one, order_timings
 from tardy.sources.tables import conform
 
@@ -94,6 +95,6 @@ def order_product_checks(items: DataFrame) -> DataFrame:
     """
     lines = conform(items, "order_items")
     rows = lines.agg(F.count(F.lit(1)).alias("number_of_rows"))
-    orders = lines.agg(F.count_distinct("order_id")).scalar()
-    products = lines.agg(F.count_distinct("product_id")).scalar()
-    return rows.select("number_of_rows", orders.alias("unique_order_ids"), products.alias("unique_product_ids"))
+    orders = lines.agg(F.count_distinct("order_id").alias("unique_order_ids"))
+    products = lines.agg(F.count_distinct("product_id").alias("unique_product_ids"))
+    return attach_one_row(attach_one_row(rows, orders), products)

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardy.functions.expressions import attach_one_row
 from tardy.operators.products import SEGMENT_LABELS
 
 # Chart constants: the drawn "high risk" marker, the histogram bins and the density grid.
@@ -125,11 +126,7 @@ def seller_risk_vs_revenue(scorecard: DataFrame) -> DataFrame:
 
 def _with_mean_guides(df: DataFrame, revenue: str, columns: list[str]) -> DataFrame:
     guides = df.agg(F.avg(revenue).alias("revenue_guide"), F.avg("average_review_score").alias("review_guide"))
-    return df.select(
-        *columns,
-        guides.select("revenue_guide").scalar().alias("revenue_guide"),
-        guides.select("review_guide").scalar().alias("review_guide"),
-    )
+    return attach_one_row(df.select(*columns), guides)
 
 
 def product_revenue_vs_review(segments: DataFrame) -> DataFrame:
@@ -175,8 +172,10 @@ def seller_late_histogram(scorecard: DataFrame, bins: int = HISTOGRAM_BINS) -> D
     threshold as drawn on the chart (20), not the High Risk band (> 30).
     """
     spark = scorecard.sparkSession
-    rng = _late_range(scorecard)
-    n, lo, hi = (rng.select(c).scalar() for c in ("n", "lo", "hi"))
+    rng = _late_range(scorecard).select(
+        F.col("n").alias("_n"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi")
+    )
+    n, lo, hi = F.col("_n"), F.col("_lo"), F.col("_hi")
     width = (hi - lo) / F.lit(float(bins))
     x = F.col("percentage_late_deliveries")
 
@@ -193,16 +192,15 @@ def seller_late_histogram(scorecard: DataFrame, bins: int = HISTOGRAM_BINS) -> D
         .otherwise(guess)
     )
     counts = (
-        scorecard.where(x.isNotNull())
+        attach_one_row(scorecard.where(x.isNotNull()), rng)
         .select(fixed.cast("int").alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("seller_count"))
     )
-    domain = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).where(n > 0)
+    domain = attach_one_row(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), rng).where(n > 0)
     i = F.col("bin")
     return (
-        F.broadcast(domain)
-        .join(counts, "bin", "left")
+        domain.join(counts, "bin", "left")
         .select(
             "bin",
             start(i).alias("bin_start"),
@@ -225,19 +223,16 @@ def seller_late_density(scorecard: DataFrame, points: int = DENSITY_POINTS, bins
     spark = scorecard.sparkSession
     x = F.col("percentage_late_deliveries")
     stats = scorecard.where(x.isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"), F.stddev_samp(x).alias("s")
+        F.count(F.lit(1)).alias("_n"), F.min(x).alias("_lo"), F.max(x).alias("_hi"), F.stddev_samp(x).alias("_s")
     )
-    n, lo, hi, s = (stats.select(c).scalar() for c in ("n", "lo", "hi", "s"))
+    n, lo, hi, s = F.col("_n"), F.col("_lo"), F.col("_hi"), F.col("_s")
     h = s * F.pow(n.cast("double"), F.lit(-0.2))
     step = (hi - lo) / F.lit(float(points - 1))
     width = (hi - lo) / F.lit(float(bins))
     valid = (n >= 2) & s.isNotNull() & (s > 0)
-    grouped = (
-        scorecard.where(x.isNotNull() & valid)
-        .groupBy(x.alias("x"))
-        .agg(F.count(F.lit(1)).alias("c"))
-        .select("x", "c", lo.alias("lo"), step.alias("step"), h.alias("h"))
-    )
+    grouped = attach_one_row(
+        scorecard.where(x.isNotNull()).groupBy(x.alias("x")).agg(F.count(F.lit(1)).alias("c")), stats
+    ).where(valid).select("x", "c", lo.alias("lo"), step.alias("step"), h.alias("h"))
     contributions = grouped.select(
         F.posexplode(
             F.transform(
@@ -249,10 +244,9 @@ def seller_late_density(scorecard: DataFrame, points: int = DENSITY_POINTS, bins
     )
     sums = contributions.groupBy("j").agg(F.sum("k").alias("k"))
     scale = n * width / (n * h * F.lit(math.sqrt(2 * math.pi)))
-    grid = spark.range(points).select(F.col("id").cast("int").alias("j")).where(valid)
+    grid = attach_one_row(spark.range(points).select(F.col("id").cast("int").alias("j")), stats).where(valid)
     return (
-        F.broadcast(grid)
-        .join(sums, "j", "left")
+        grid.join(sums, "j", "left")
         .select(
             (F.col("j") + 1).cast("int").alias("point"),
             (lo + F.col("j") * step).alias("x"),

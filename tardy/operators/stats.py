@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardy.functions.expressions import attach_one_row
+
 
 def exact_median(values: DataFrame, column: str, accuracy: int = 100_000) -> DataFrame:
     """Exact median of ``column`` (mean of the two middle values), as one row ``median``.
@@ -24,26 +26,31 @@ def exact_median(values: DataFrame, column: str, accuracy: int = 100_000) -> Dat
     bounds = data.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias("q"),
+    ).select("n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
+    tagged = attach_one_row(data, bounds)
+    below = tagged.agg(
+        F.count_if(F.col("v") < F.col("lo")).alias("below"), F.max("n").alias("n_rows")
+    )
+    bracket = (
+        tagged.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        .groupBy("v")
+        .agg(F.count(F.lit(1)).alias("c"))
     )
-    n = bounds.select("n").scalar()
-    lo = bounds.select(F.col("q")[0]).scalar()
-    hi = bounds.select(F.col("q")[1]).scalar()
-    below = data.where(F.col("v") < lo).agg(F.count(F.lit(1))).scalar()
-    bracket = data.where((F.col("v") >= lo) & (F.col("v") <= hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     # The bracket is a bounded slice of the data, so one ordered window over it is safe.
     ordered = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = bracket.withColumn("end", F.sum("c").over(ordered) + below).withColumn(
-        "start", F.col("end") - F.col("c")
-    )
+    ranked = attach_one_row(bracket, below).withColumn("end", F.sum("c").over(ordered) + F.col("below"))
+    ranked = ranked.withColumn("start", F.col("end") - F.col("c"))
+    n = F.col("n_rows")
     k1 = F.floor((n - 1) / 2)
     k2 = F.floor(n / 2)
 
     def at_rank(k: Column) -> Column:
         return F.max(F.when((F.col("start") <= k) & (k < F.col("end")), F.col("v")))
 
-    picked = ranked.agg(at_rank(k1).alias("m1"), at_rank(k2).alias("m2"), F.count(F.lit(1)).alias("m"))
-    return picked.select(
-        F.when(F.lit(n) == 0, F.lit(None).cast("double"))
+    picked = ranked.agg(at_rank(k1).alias("m1"), at_rank(k2).alias("m2"))
+    checked = attach_one_row(below.select(F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_all")), picked)
+    return checked.select(
+        F.when(F.col("n_all") == 0, F.lit(None).cast("double"))
         .when(
             F.col("m1").isNull() | F.col("m2").isNull(),
             F.raise_error(F.lit("exact_median: the quantile bracket missed the middle ranks")).cast("double"),
