@@ -115,3 +115,13 @@ def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     broadcast side has a fixed size of one row whatever the data size.
     """
     return df.crossJoin(F.broadcast(one_row))
+
+
+def sorted_small(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """Present a result of a fixed, small number of rows in a given order.
+
+    For outputs bounded by construction (five buckets, three bands, 25
+    bins, top-k rows) one partition is sorted locally, which avoids the
+    sampling job a global sort plans.
+    """
+    return df.coalesce(1).sortWithinPartitions(*columns)

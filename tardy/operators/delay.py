@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.functions.expressions import DELAY_BUCKET_EDGES, DELAY_BUCKET_LABELS, cut, label_domain
+from tardy.functions.expressions import DELAY_BUCKET_EDGES, DELAY_BUCKET_LABELS, cut, label_domain, sorted_small
 from tardy.operators.facts import at_least_one, order_summary, order_timings
 from tardy.operators.stats import least_squares_line
 
@@ -50,7 +50,7 @@ def _impact_measures() -> list:
 
 def delay_impact_from_summary(summary: DataFrame) -> DataFrame:
     """Delay impact by ``is_delayed`` from per-order summaries."""
-    return summary.groupBy("is_delayed").agg(*_impact_measures()).orderBy("is_delayed")
+    return sorted_small(summary.groupBy("is_delayed").agg(*_impact_measures()), "is_delayed")
 
 
 def delay_impact(orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def _over_domain(spark: SparkSession, measures: DataFrame) -> DataFrame:
             F.coalesce(F.col("total_order"), F.lit(0)).cast("bigint").alias("total_order"),
             "delay_bucket_order",
         )
-        .orderBy("delay_bucket_order")
+        .transform(lambda df: sorted_small(df, "delay_bucket_order"))
         .drop("delay_bucket_order")
     )
 

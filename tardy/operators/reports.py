@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tardy.functions.expressions import attach_one_row
+from tardy.functions.expressions import attach_one_row, sorted_small
 from tardy.operators.products import SEGMENT_LABELS
 
 # Chart constants: the drawn "high risk" marker, the histogram bins and the density grid.
@@ -33,7 +33,7 @@ def _ranked_top(df: DataFrame, order: list[Column], k: int, columns: list[str])
     top = df.orderBy(*order).limit(k)
     # At most k rows remain, so a window over all of them is bounded.
     rank = F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
-    return top.select(rank, *columns).orderBy("rank")
+    return sorted_small(top.select(rank, *columns), "rank")
 
 
 def top_risky_sellers(scorecard: DataFrame, k: int = 10) -> DataFrame:
@@ -80,9 +80,8 @@ def segment_stack_offsets(categories: DataFrame, k: int = 10) -> DataFrame:
     before = Window.partitionBy("product_category_name").orderBy("segment_order").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    return long.withColumn("stack_start", F.coalesce(F.sum("share").over(before), F.lit(0.0))).orderBy(
-        "product_category_name", "segment_order"
-    )
+    staged = long.withColumn("stack_start", F.coalesce(F.sum("share").over(before), F.lit(0.0)))
+    return sorted_small(staged, "product_category_name", "segment_order")
 
 
 def product_segment_counts(segments: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def product_segment_counts(segments: DataFrame) -> DataFrame:
     counts = segments.groupBy("product_segment").agg(F.count(F.lit(1)).alias("product_count"))
     # Four segments at most.
     rank = F.row_number().over(Window.orderBy(F.desc("product_count"), F.asc("product_segment")))
-    return counts.select("product_segment", "product_count", rank.cast("int").alias("rank")).orderBy("rank")
+    return sorted_small(counts.select("product_segment", "product_count", rank.cast("int").alias("rank")), "rank")
 
 
 def seller_risk_counts(scorecard: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ def seller_risk_counts(scorecard: DataFrame) -> DataFrame:
         scorecard.where(F.col("seller_risk").isNotNull())
         .groupBy("seller_risk")
         .agg(F.count(F.lit(1)).alias("seller_count"))
-        .orderBy("seller_risk")
+        .transform(lambda df: sorted_small(df, "seller_risk"))
     )
 
 
@@ -208,7 +207,7 @@ def seller_late_histogram(scorecard: DataFrame, bins: int = HISTOGRAM_BINS) -> D
             F.coalesce(F.col("seller_count"), F.lit(0)).cast("bigint").alias("seller_count"),
             F.lit(HIGH_RISK_MARKER).alias("high_risk_marker"),
         )
-        .orderBy("bin")
+        .transform(lambda df: sorted_small(df, "bin"))
     )
 
 
@@ -252,7 +251,7 @@ def seller_late_density(scorecard: DataFrame, points: int = DENSITY_POINTS, bins
             (lo + F.col("j") * step).alias("x"),
             (scale * F.coalesce(F.col("k"), F.lit(0.0))).alias("density"),
         )
-        .orderBy("point")
+        .transform(lambda df: sorted_small(df, "point"))
     )
 
 

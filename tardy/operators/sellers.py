@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tardy.functions.expressions import RISK_BAND_EDGES, RISK_BAND_LABELS, cut, label_domain, money_sum
+from tardy.functions.expressions import RISK_BAND_EDGES, RISK_BAND_LABELS, cut, label_domain, money_sum, sorted_small
 from tardy.operators.facts import at_least_one, order_summary
 from tardy.sources.tables import conform
 
@@ -82,8 +82,9 @@ def seller_measures(pairs: DataFrame) -> DataFrame:
     n = F.col("_n")
     exact = "decimal(38,0)"
     numerator = n.cast(exact) * F.col("_s2").cast(exact) - F.col("_s1").cast(exact) * F.col("_s1").cast(exact)
+    # Clamp tiny negative rounding to 0 only where a variance exists (two or more values).
     variance = F.when(
-        n >= 2, numerator.cast("double") / (n.cast("double") * (n - 1).cast("double"))
+        n >= 2, F.greatest(numerator.cast("double") / (n.cast("double") * (n - 1).cast("double")), F.lit(0.0))
     )
     late_pct = F.lit(100.0) * F.col("late_rows") / F.col("fact_rows")
     return measures.select(
@@ -91,7 +92,7 @@ def seller_measures(pairs: DataFrame) -> DataFrame:
         "total_orders",
         F.try_divide(F.col("_s1").cast("double"), n).alias("avg_delay_days"),
         F.col("_pct")[0].alias("median_delay_days"),
-        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("delay_std"),
+        F.sqrt(variance).alias("delay_std"),
         F.col("_pct")[1].alias("p90_delay"),
         late_pct.alias("percentage_late_deliveries"),
         (F.lit(100.0) - late_pct).alias("on_time_delivery_rate"),
@@ -163,7 +164,7 @@ def seller_risk_summary(scorecard: DataFrame) -> DataFrame:
             )
         ],
         "seller_risk_order",
-    ).orderBy("seller_risk_order").drop("seller_risk_order")
+    ).transform(lambda df: sorted_small(df, "seller_risk_order")).drop("seller_risk_order")
 
 
 def _over_bands(spark: SparkSession, bands: DataFrame) -> DataFrame:
@@ -212,7 +213,7 @@ def seller_late_concentration(measures: DataFrame) -> DataFrame:
             "late_row_share"
         ),
         "seller_risk_order",
-    ).orderBy("seller_risk_order").drop("seller_risk_order")
+    ).transform(lambda df: sorted_small(df, "seller_risk_order")).drop("seller_risk_order")
 
 
 def seller_checks(scorecard: DataFrame) -> DataFrame:
