@@ -595,8 +595,21 @@ def clean_and_write(
     """
     results: dict[str, CleanedTable] = {}
     failures: dict[str, str] = {}
-    profiles = profile_tables(tables)
+    try:
+        profiles = profile_tables(tables)
+    except Exception:
+        # One table broke the shared profiling job: profile them one by one
+        # so that only the failing table is skipped.
+        profiles = {}
+        for name, df in tables.items():
+            try:
+                profiles.update(profile_tables({name: df}))
+            except Exception as exc:
+                log.warning("profiling %s failed and it is skipped: %s", name, exc)
+                failures[name] = str(exc)
     for name, df in tables.items():
+        if name in failures:
+            continue
         try:
             plan = plan_cleaning(profiles[name], high_missing_threshold, low_missing_threshold)
             cleaned = apply_cleaning(df, plan)

@@ -11,6 +11,10 @@ CSV_NULL_TOKENS = ("", "NA", "N/A", "null", "NaN")
 
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Marker the reader gives a quoted empty field, so that it can be told apart
+# from an unquoted empty field (null) and turned back into the empty string.
+_QUOTED_EMPTY = "\u0000"
+
 _CSV_DIALECT = {
     "header": "true",
     "quote": '"',
@@ -93,13 +97,16 @@ def read_csv_folder_as_text(spark: SparkSession, path: str, columns: list[str])
     An empty field is null and ``""`` is the empty string, as written.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return (
+    raw = (
         spark.read.options(**_CSV_DIALECT)
         .option("multiLine", "true")
-        .option("emptyValue", "")
+        .option("emptyValue", _QUOTED_EMPTY)
         .schema(schema)
         .csv(path)
     )
+    return raw.select(
+        *[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns]
+    )
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
