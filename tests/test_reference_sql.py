@@ -21,3 +21,18 @@ def test_query_matches_reference_sql(spark, sf001, name):
     columns, expected = duckdb_rows(sf001, oracle_queries()[name])
     actual = getattr(jobs, name)(spark, sf001)
     assert_same_rows(actual, expected, columns=columns)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_reference_sql_on_odd_rows(spark, name):
+    """The same comparison on a copy of the tables with extra nulls and repeated rows."""
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row copy of the tables")
+    columns, expected = duckdb_rows(odd, oracle_queries()[name])
+    actual = getattr(jobs, name)(spark, odd)
+    assert_same_rows(actual, expected, columns=columns)
