@@ -56,8 +56,22 @@ CATEGORY_COLUMNS = (
 
 
 def line_review_rows(items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Order lines with their order's review count and score sum."""
-    return conform(items, "order_items").join(review_summary(reviews), "order_id", "left")
+    """Per (order, product): the lines' counts and sums, with the order's review summary.
+
+    Lines are pre-aggregated per order and product before the shuffle on
+    ``order_id``, so an order or product holding a large share of all
+    lines sends only partial aggregates through the shuffle.  Repeated
+    lines stay counted: they add to ``n_lines`` and the sums.
+    """
+    lines = conform(items, "order_items")
+    pairs = lines.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(money("price") + money("freight_value")).alias("revenue_sum"),
+        F.sum(money("price")).alias("price_sum"),
+        F.count("price").alias("n_price"),
+        F.min("price").alias("min_price"),
+    )
+    return pairs.join(review_summary(reviews), "order_id", "left")
 
 
 def product_metrics(lines: DataFrame) -> DataFrame:
@@ -70,18 +84,18 @@ def product_metrics(lines: DataFrame) -> DataFrame:
     does not depend on row order.
     """
     weight = at_least_one("n_reviews")
-    line_revenue = money("price") + money("freight_value")
+    n_lines = F.col("n_lines")
     agg = (
         lines.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
-            F.sum(line_revenue * weight).alias("_revenue"),
-            F.sum("score_sum").alias("_score_sum"),
-            F.sum("n_scores").alias("_n_scores"),
-            F.sum(F.when(F.col("order_id").isNotNull(), weight).otherwise(F.lit(0))).alias("total_sales"),
-            F.sum(money("price") * weight).alias("_price_sum"),
-            F.sum(F.when(F.col("price").isNotNull(), weight)).alias("_n_price"),
-            F.min(F.struct("order_id", "price")).alias("_first"),
+            F.sum(F.col("revenue_sum") * weight).alias("_revenue"),
+            F.sum(F.col("score_sum") * n_lines).alias("_score_sum"),
+            F.sum(F.col("n_scores") * n_lines).alias("_n_scores"),
+            F.sum(F.when(F.col("order_id").isNotNull(), n_lines * weight).otherwise(F.lit(0))).alias("total_sales"),
+            F.sum(F.col("price_sum") * weight).alias("_price_sum"),
+            F.sum(F.col("n_price") * weight).alias("_n_price"),
+            F.min(F.struct("order_id", "min_price")).alias("_first"),
         )
     )
     return agg.select(
@@ -90,7 +104,7 @@ def product_metrics(lines: DataFrame) -> DataFrame:
         F.try_divide(F.col("_score_sum").cast("double"), F.col("_n_scores")).alias("average_review_score"),
         F.col("total_sales").cast("bigint").alias("total_sales"),
         F.try_divide(F.col("_price_sum").cast("double"), F.col("_n_price")).alias("average_price"),
-        F.col("_first.price").alias("price"),
+        F.col("_first.min_price").alias("price"),
     )
 
 
