@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -586,6 +587,7 @@ def clean_and_write(
     fmt: str = "parquet",
     high_missing_threshold: float = HIGH_MISSING_THRESHOLD,
     low_missing_threshold: float = LOW_MISSING_THRESHOLD,
+    max_parallel: int = 4,
 ) -> tuple[dict[str, CleanedTable], dict[str, str]]:
     """Clean every table and write each as ``<output_dir>/<name>_cleaned``.
 
@@ -607,31 +609,37 @@ def clean_and_write(
             except Exception as exc:
                 log.warning("profiling %s failed and it is skipped: %s", name, exc)
                 failures[name] = str(exc)
-    for name, df in tables.items():
-        if name in failures:
-            continue
-        try:
-            plan = plan_cleaning(profiles[name], high_missing_threshold, low_missing_threshold)
-            cleaned = apply_cleaning(df, plan)
-            obs = Observation(f"cleaned_{name}")
-            observed = cleaned.observe(
-                obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_size_expr(cleaned)), F.lit(0)).alias("bytes")
-            )
-            path = f"{output_dir.rstrip('/')}/{name}_cleaned"
-            write_table(observed, path, fmt)
-            metrics = obs.get
-            results[name] = CleanedTable(
-                name=name,
-                path=path,
-                plan=plan,
-                original_cols=len(df.columns),
-                final_cols=len(cleaned.columns),
-                final_rows=int(metrics["rows"]),
-                data_size_mb=int(metrics["bytes"]) / (1024 * 1024),
-            )
-        except Exception as exc:
-            log.warning("cleaning %s failed and is skipped: %s", name, exc)
-            failures[name] = str(exc)
+
+    def clean_one(name: str, df: DataFrame) -> CleanedTable:
+        plan = plan_cleaning(profiles[name], high_missing_threshold, low_missing_threshold)
+        cleaned = apply_cleaning(df, plan)
+        obs = Observation(f"cleaned_{name}")
+        observed = cleaned.observe(
+            obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_size_expr(cleaned)), F.lit(0)).alias("bytes")
+        )
+        path = f"{output_dir.rstrip('/')}/{name}_cleaned"
+        write_table(observed, path, fmt)
+        metrics = obs.get
+        return CleanedTable(
+            name=name,
+            path=path,
+            plan=plan,
+            original_cols=len(df.columns),
+            final_cols=len(cleaned.columns),
+            final_rows=int(metrics["rows"]),
+            data_size_mb=int(metrics["bytes"]) / (1024 * 1024),
+        )
+
+    # Tables are written as concurrent Spark jobs; each is independent.
+    pending = [(name, df) for name, df in tables.items() if name not in failures]
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(pending)))) as pool:
+        futures = {name: pool.submit(clean_one, name, df) for name, df in pending}
+        for name, _ in pending:
+            try:
+                results[name] = futures[name].result()
+            except Exception as exc:
+                log.warning("cleaning %s failed and is skipped: %s", name, exc)
+                failures[name] = str(exc)
     return results, failures
 
 

@@ -30,9 +30,10 @@ def run_analytics(spark: SparkSession, raw_dir: str, work_dir: str, fmt: str = "
     Cleaned tables are written to ``<work_dir>/cleaned`` before any stage
     reads them; stage tables go to ``<work_dir>/marts``.  Every write
     replaces earlier output, so a rerun after a failed or stopped stage
-    gives the same tables.  The seller and product stages are independent
-    and run as concurrent Spark jobs.  Returns a manifest (table name, row
-    count) in stage order, and the stage result with paths and checks.
+    gives the same tables.  The fact, delay, seller and product stages
+    read only cleaned tables and run as concurrent Spark jobs.  Returns a
+    manifest (table name, row count) in stage order, and the stage result
+    with paths and checks.
     """
     raw = read_tables(spark, raw_dir, RAW_TABLES)
     cleaned_dir = os.path.join(work_dir, "cleaned")
@@ -46,13 +47,17 @@ def run_analytics(spark: SparkSession, raw_dir: str, work_dir: str, fmt: str = "
         stage_inputs[name] = conform(df, name) if name in REQUIRED_COLUMNS else df
     marts = os.path.join(work_dir, "marts")
     result = StageResult()
-    result.merge(build_order_facts(stage_inputs, marts, fmt))
-    result.merge(build_delay_impact(stage_inputs, marts, fmt))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        seller = pool.submit(build_seller_performance, spark, stage_inputs, marts, fmt)
-        product = pool.submit(build_product_analysis, spark, stage_inputs, marts, fmt)
-        result.merge(seller.result())
-        result.merge(product.result())
+    # Every stage reads only the cleaned tables, so the four stages are
+    # independent Spark jobs and are submitted together.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = [
+            pool.submit(build_order_facts, stage_inputs, marts, fmt),
+            pool.submit(build_delay_impact, stage_inputs, marts, fmt),
+            pool.submit(build_seller_performance, spark, stage_inputs, marts, fmt),
+            pool.submit(build_product_analysis, spark, stage_inputs, marts, fmt),
+        ]
+        for future in futures:
+            result.merge(future.result())
     manifest = spark.createDataFrame(
         [(name, result.row_counts[name]) for name in STAGE_TABLES], "table_name string, row_count bigint"
     )
