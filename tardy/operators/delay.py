@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tardy.functions.expressions import DELAY_BUCKET_EDGES, DELAY_BUCKET_LABELS, cut, label_domain, sorted_small
 from tardy.operators.facts import at_least_one, order_summary, order_timings
 from tardy.operators.stats import least_squares_line
+from tardy.sources.tables import conform
 
 
 def delay_buckets(orders: DataFrame) -> DataFrame:
@@ -141,3 +142,47 @@ def review_delay_fit_from_summary(summary: DataFrame) -> DataFrame:
 def review_delay_fit(orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
     """How much each day of lateness costs in review score: slope, intercept, r-squared."""
     return review_delay_fit_from_summary(order_summary(orders, reviews, payments, items))
+
+
+def _order_grain_measures() -> list:
+    return [
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("is_delayed")).alias("late_orders"),
+        (F.count_if(F.col("is_delayed")) / F.count(F.lit(1))).alias("late_share"),
+        F.avg("delivery_delay_days").alias("avg_delay_days"),
+        F.try_divide(F.sum("score_sum").cast("double"), F.sum("n_scores")).alias("avg_review_score"),
+        F.coalesce(F.sum("paid").cast("double"), F.lit(0.0)).alias("total_payments"),
+    ]
+
+
+def late_delivery_by_state(orders: DataFrame, shoppers: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
+    """Where lateness concentrates: per shopper state, orders, late share, delay, reviews and payments.
+
+    Order grain, without fan-out: each review and payment counts once.
+    Orders whose shopper or state is unknown are left out.  The state
+    rides through the per-order aggregation, so the order rows are
+    shuffled once for the shopper join and once with reviews and payments.
+    """
+    states = conform(shoppers, "shoppers").select("customer_id", "customer_state")
+    located = conform(orders, "shop_orders").join(states, "customer_id", "left")
+    summary = order_summary(located, reviews, payments, carry={"customer_state": F.col("customer_state")})
+    return (
+        summary.where(F.col("customer_state").isNotNull())
+        .groupBy("customer_state")
+        .agg(*_order_grain_measures())
+    )
+
+
+def monthly_delay_trend(orders: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per purchase month: orders, late share, mean delay, mean review and payments.
+
+    Order grain, without fan-out.  Shows whether lateness and its review
+    cost change over time.
+    """
+    month = F.trunc(F.col("order_purchase_timestamp").cast("date"), "month")
+    summary = order_summary(orders, reviews, payments, carry={"purchase_month": month})
+    return (
+        summary.where(F.col("purchase_month").isNotNull())
+        .groupBy("purchase_month")
+        .agg(*_order_grain_measures())
+    )

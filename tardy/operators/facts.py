@@ -166,11 +166,13 @@ def item_reviews(lines_with_products: DataFrame, reviews: DataFrame) -> DataFram
 _KIND_ORDER, _KIND_LINE, _KIND_REVIEW, _KIND_PAYMENT = 0, 1, 2, 3
 
 
-def _tagged(df: DataFrame, kind: int, **columns: Column) -> DataFrame:
+def _tagged(df: DataFrame, kind: int, carried: dict[str, Column] | None = None, **columns: Column) -> DataFrame:
     names = ("delay", "seller_id", "score", "value")
     exprs = [F.col("order_id"), F.lit(kind).alias("kind")]
     for name in names:
         exprs.append(columns.get(name, F.lit(None)).alias(name))
+    for name, column in (carried or {}).items():
+        exprs.append(column.alias(name))
     return df.select(*exprs)
 
 
@@ -179,6 +181,7 @@ def order_summary(
     reviews: DataFrame,
     payments: DataFrame,
     items: DataFrame | None = None,
+    carry: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per order with everything the fan-out measures need.
 
@@ -188,19 +191,25 @@ def order_summary(
     ``n_payments`` (payment rows), ``n_paid`` and ``paid`` (exact sum of
     non-null payment values).  Reviews and payments of orders missing from
     ``orders`` are dropped, as the left joins of the fact tables drop them.
+    ``carry`` names order-level columns (expressions over the order rows)
+    to keep in the summary; they travel through the same shuffle.
     """
     timed = order_timings(orders)
+    carry = carry or {}
+    carried_types = {name: timed.select(column).schema.fields[0].dataType for name, column in carry.items()}
+    absent = {name: F.lit(None).cast(dtype) for name, dtype in carried_types.items()}
     parts = [
-        _tagged(timed, _KIND_ORDER, delay=F.col("delivery_delay_days")),
+        _tagged(timed, _KIND_ORDER, carry, delay=F.col("delivery_delay_days")),
         _tagged(
             conform(reviews, "order_reviews"),
             _KIND_REVIEW,
+            absent,
             score=F.col("review_score").cast("bigint"),
         ),
-        _tagged(conform(payments, "order_payments"), _KIND_PAYMENT, value=money("payment_value")),
+        _tagged(conform(payments, "order_payments"), _KIND_PAYMENT, absent, value=money("payment_value")),
     ]
     if items is not None:
-        parts.append(_tagged(conform(items, "order_items"), _KIND_LINE))
+        parts.append(_tagged(conform(items, "order_items"), _KIND_LINE, absent))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
@@ -218,6 +227,8 @@ def order_summary(
     ]
     if items is not None:
         aggs.append(F.count_if(kind == _KIND_LINE).alias("n_lines"))
+    for name in carry:
+        aggs.append(F.max(F.when(kind == _KIND_ORDER, F.col(name))).alias(name))
     summary = rows.groupBy("order_id").agg(*aggs)
     # Order ids are unique, so an order group has exactly one order row.
     return (

@@ -452,3 +452,18 @@ def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw tables and build all nine analysis tables; return the manifest."""
     manifest, _ = pipeline.run_analytics(spark, data_dir, job_dir(spark, "analytics_run"))
     return manifest
+
+
+# --- order-grain trends -------------------------------------------------------------
+
+
+def late_delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share, delay, reviews and payments per shopper state."""
+    orders, shoppers, reviews, payments = _tables(spark, data_dir, "shop_orders", "shoppers", "order_reviews", "order_payments")
+    return delay.late_delivery_by_state(orders, shoppers, reviews, payments)
+
+
+def monthly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share, delay, reviews and payments per purchase month."""
+    orders, reviews, payments = _tables(spark, data_dir, "shop_orders", "order_reviews", "order_payments")
+    return delay.monthly_delay_trend(orders, reviews, payments)
