@@ -665,6 +665,42 @@ def cleaning_summary(spark: SparkSession, results: Mapping[str, CleanedTable]) -
     return spark.createDataFrame(rows, schema)
 
 
+def clean_directory(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    input_format: str = "csv",
+    output_format: str = "parquet",
+    high_missing_threshold: float = HIGH_MISSING_THRESHOLD,
+    low_missing_threshold: float = LOW_MISSING_THRESHOLD,
+) -> tuple[DataFrame, dict[str, CleanedTable], dict[str, str]]:
+    """Clean every ``*.csv`` (or ``*.parquet``) file directly in a folder as its own table.
+
+    Tables are keyed by file stem.  CSV files are read with type
+    inference (:func:`tardy.sources.files.read_csv_table`).  A missing or
+    empty folder raises ``FileNotFoundError``; a table that fails to read
+    or clean is logged and skipped.  Returns the summary, the cleaned
+    tables and the failures.
+    """
+    from tardy.sources.files import read_csv_table
+    from tardy.sources.tables import list_table_files
+
+    files = list_table_files(spark, input_dir, f".{input_format}")
+    tables: dict[str, DataFrame] = {}
+    failures: dict[str, str] = {}
+    for name, path in files.items():
+        try:
+            tables[name] = read_csv_table(spark, path) if input_format == "csv" else spark.read.parquet(path)
+        except Exception as exc:
+            log.warning("reading %s failed and it is skipped: %s", name, exc)
+            failures[name] = str(exc)
+    results, cleaning_failures = clean_and_write(
+        tables, output_dir, output_format, high_missing_threshold, low_missing_threshold
+    )
+    failures.update(cleaning_failures)
+    return cleaning_summary(spark, results), results, failures
+
+
 def read_cleaned(spark: SparkSession, output_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a cleaned table back from the folder :func:`clean_and_write` wrote."""
     return read_written(spark, f"{output_dir.rstrip('/')}/{name}_cleaned", fmt)

@@ -138,3 +138,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def list_table_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> dict[str, str]:
+    """Files directly in ``folder`` ending in ``suffix``, keyed by file stem (not recursive).
+
+    Raises ``FileNotFoundError`` when the folder is missing or holds no such file.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        raise FileNotFoundError(f"input folder {folder} does not exist")
+    found = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.endswith(suffix) and not name.startswith((".", "_")):
+            found[name[: -len(suffix)]] = status.getPath().toString()
+    if not found:
+        raise FileNotFoundError(f"input folder {folder} holds no {suffix} files")
+    return dict(sorted(found.items()))

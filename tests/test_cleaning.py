@@ -115,3 +115,26 @@ def test_a_failing_table_is_skipped(spark, scratch):
     )
     results, failures = cleaning.clean_and_write({"good": good, "bad": bad}, scratch)
     assert list(results) == ["good"] and list(failures) == ["bad"]
+
+
+def test_clean_directory_cleans_each_csv_and_fails_on_an_empty_folder(spark, scratch):
+    import pytest
+
+    src = os.path.join(scratch, "raw")
+    os.makedirs(src)
+    with open(os.path.join(src, "orders.csv"), "w") as fh:
+        fh.write("id,status\n1,a\n2,b\n")
+    with open(os.path.join(src, "customers.csv"), "w") as fh:
+        fh.write("id,status\n3,x\n4,y\n")
+    with open(os.path.join(src, "notes.txt"), "w") as fh:
+        fh.write("not a table\n")
+    summary, results, failures = cleaning.clean_directory(spark, src, os.path.join(scratch, "out"))
+    assert sorted(results) == ["customers", "orders"] and failures == {}
+    assert sorted(os.listdir(os.path.join(scratch, "out"))) == ["customers_cleaned", "orders_cleaned"]
+    assert {r.dataset: r.final_rows for r in summary.collect()} == {"orders": 2, "customers": 2}
+    empty = os.path.join(scratch, "empty")
+    os.makedirs(empty)
+    with pytest.raises(FileNotFoundError):
+        cleaning.clean_directory(spark, empty, os.path.join(scratch, "out2"))
+    with pytest.raises(FileNotFoundError):
+        cleaning.clean_directory(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "out3"))
