@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.functions.expressions import DELAY_BUCKET_EDGES, DELAY_BUCKET_LABELS, cut, label_domain, sorted_small
+from tardy.functions.expressions import DELAY_BUCKET_EDGES, DELAY_BUCKET_LABELS, cut, label_domain, money, sorted_small
 from tardy.operators.facts import at_least_one, order_summary, order_timings
 from tardy.operators.stats import least_squares_line
 from tardy.sources.tables import conform
@@ -186,3 +186,29 @@ def monthly_delay_trend(orders: DataFrame, reviews: DataFrame, payments: DataFra
         .groupBy("purchase_month")
         .agg(*_order_grain_measures())
     )
+
+
+def payment_type_delay_impact(orders: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per payment type: orders paying with it, their late share, delay, reviews and the amount paid.
+
+    Order grain: an order counts once per payment type it uses, each
+    review once, and ``total_payments`` sums only that type's payments.
+    Payments are pre-aggregated per (order, type) before they meet the
+    per-order summary, so a dominant type is combined map-side.
+    """
+    by_type = (
+        conform(payments, "order_payments")
+        .where(F.col("payment_type").isNotNull())
+        .groupBy("order_id", "payment_type")
+        .agg(F.sum(money("payment_value")).alias("type_paid"))
+    )
+    summary = order_summary(orders, reviews, payments).drop("paid")
+    joined = by_type.join(summary, "order_id", "inner")
+    return joined.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("is_delayed")).alias("late_orders"),
+        (F.count_if(F.col("is_delayed")) / F.count(F.lit(1))).alias("late_share"),
+        F.avg("delivery_delay_days").alias("avg_delay_days"),
+        F.try_divide(F.sum("score_sum").cast("double"), F.sum("n_scores")).alias("avg_review_score"),
+        F.coalesce(F.sum("type_paid").cast("double"), F.lit(0.0)).alias("total_payments"),
+    )

@@ -467,3 +467,9 @@ def monthly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late share, delay, reviews and payments per purchase month."""
     orders, reviews, payments = _tables(spark, data_dir, "shop_orders", "order_reviews", "order_payments")
     return delay.monthly_delay_trend(orders, reviews, payments)
+
+
+def payment_type_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share, delay, reviews and amount paid per payment type."""
+    orders, reviews, payments = _tables(spark, data_dir, "shop_orders", "order_reviews", "order_payments")
+    return delay.payment_type_delay_impact(orders, reviews, payments)
