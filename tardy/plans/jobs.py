@@ -473,3 +473,13 @@ def payment_type_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late share, delay, reviews and amount paid per payment type."""
     orders, reviews, payments = _tables(spark, data_dir, "shop_orders", "order_reviews", "order_payments")
     return delay.payment_type_delay_impact(orders, reviews, payments)
+
+
+def seller_shopper_distance_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share, delay and reviews by seller-to-shopper distance band."""
+    from tardy.operators import geography
+
+    tables = _tables(
+        spark, data_dir, "shop_orders", "order_items", "order_reviews", "order_payments", "shoppers", "sellers", "geolocation"
+    )
+    return geography.seller_shopper_distance_delay(*tables)
