@@ -1,6 +1,8 @@
 """Column expressions shared by the operators."""
 
 from tardy.functions.expressions import (
+    attach_one_row,
+    sorted_small,
     DELAY_BUCKET_EDGES,
     DELAY_BUCKET_LABELS,
     MICROS_PER_DAY,
@@ -11,9 +13,7 @@ from tardy.functions.expressions import (
     label_domain,
     money,
     money_sum,
-    attach_one_row,
     parse_timestamp,
-    sum_or_zero,
     whole_days,
 )
 
@@ -30,6 +30,5 @@ __all__ = [
     "money",
     "money_sum",
     "parse_timestamp",
-    "sum_or_zero",
     "whole_days",
 ]

@@ -97,16 +97,6 @@ def money_sum(column: str | Column) -> Column:
     return F.sum(money(column))
 
 
-def sum_or_zero(column: str | Column) -> Column:
-    """A sum that is 0 instead of null when there is nothing to add."""
-    col = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(F.sum(col), F.lit(0))
-
-
-def as_double(column: Column) -> Column:
-    """Cast an exact sum back to double for output."""
-    return column.cast("double")
-
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of ``df``.

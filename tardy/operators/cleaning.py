@@ -193,12 +193,6 @@ class TableProfile:
         return column.nulls / self.rows if self.rows else None
 
 
-_PROFILE_STRUCT = (
-    "column_name string, position int, type_before string, parsed boolean, nulls_raw bigint, "
-    "nulls bigint, min_value bigint, max_value bigint, approx_distinct bigint"
-)
-
-
 def approx_distinct(column: Column, data_type: T.DataType, lg_config_k: int = HLL_LG_CONFIG_K) -> Column:
     """Estimated distinct non-null values from a DataSketches HyperLogLog sketch.
 

@@ -33,16 +33,6 @@ ORDER_TIME_COLUMNS = (
     "order_estimated_delivery_date",
 )
 
-DURATION_COLUMNS = (
-    "order_approval_delay",
-    "delivery_days",
-    "estimated_delivery_days",
-    "delivery_delay_days",
-    "is_delayed",
-    "is_early",
-)
-
-
 class ColumnClashError(ValueError):
     """Two join inputs share a non-key column; the message names it."""
 
