@@ -1,19 +1,19 @@
 """Column expressions shared by the operators."""
 
 from tardy.functions.expressions import (
-    attach_one_row,
-    sorted_small,
     DELAY_BUCKET_EDGES,
     DELAY_BUCKET_LABELS,
     MICROS_PER_DAY,
     RISK_BAND_EDGES,
     RISK_BAND_LABELS,
     TIMESTAMP_PATTERN,
+    attach_one_row,
     cut,
     label_domain,
     money,
     money_sum,
     parse_timestamp,
+    sorted_small,
     whole_days,
 )
 
@@ -30,5 +30,6 @@ __all__ = [
     "money",
     "money_sum",
     "parse_timestamp",
+    "sorted_small",
     "whole_days",
 ]
