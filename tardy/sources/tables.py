@@ -158,3 +158,13 @@ def list_table_files(spark: SparkSession, folder: str, suffix: str = ".csv") ->
     if not found:
         raise FileNotFoundError(f"input folder {folder} holds no {suffix} files")
     return dict(sorted(found.items()))
+
+
+def list_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
