@@ -201,3 +201,215 @@ def start_incremental_delay_impact(
 
     writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
     return _trigger(writer, available_now).start()
+
+
+# ---------------------------------------------------------------------------
+# Seller scorecard
+# ---------------------------------------------------------------------------
+
+SELLER_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("has_order", T.BooleanType()),
+        T.StructField("delay", T.LongType()),
+        T.StructField("n_reviews", T.LongType()),
+        T.StructField("n_scores", T.LongType()),
+        T.StructField("score_sum", T.LongType()),
+        T.StructField("n_payments", T.LongType()),
+        T.StructField("n_paid", T.LongType()),
+        T.StructField("paid_milli", T.LongType()),
+        T.StructField("seller_lines", T.StringType()),
+    ]
+)
+
+SELLER_DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("seller_id", T.StringType()),
+        T.StructField("delay", T.LongType()),
+        T.StructField("d_pairs", T.LongType()),
+        T.StructField("d_rows", T.LongType()),
+        T.StructField("d_paid_milli", T.LongType()),
+        T.StructField("d_n_paid", T.LongType()),
+        T.StructField("d_score_sum", T.LongType()),
+        T.StructField("d_n_scores", T.LongType()),
+    ]
+)
+
+_HISTOGRAM_MEASURES = ("pairs", "rows", "paid_milli", "n_paid", "score_sum", "n_scores")
+
+
+def seller_tagged_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
+    """The four inputs as one narrow stream of (order_id, kind, delay, seller_id, score, paid_milli)."""
+    empty_long = F.lit(None).cast("bigint")
+    empty_text = F.lit(None).cast("string")
+    timed = order_timings(orders).select(
+        "order_id", F.lit(_KINDS["order"]).alias("kind"), F.col("delivery_delay_days").alias("delay"),
+        empty_text.alias("seller_id"), empty_long.alias("score"), empty_long.alias("paid_milli"),
+    )
+    lines = conform(items, "order_items").where(F.col("seller_id").isNotNull()).select(
+        "order_id", F.lit(_KINDS["line"]).alias("kind"), empty_long.alias("delay"),
+        "seller_id", empty_long.alias("score"), empty_long.alias("paid_milli"),
+    )
+    scores = conform(reviews, "order_reviews").select(
+        "order_id", F.lit(_KINDS["review"]).alias("kind"), empty_long.alias("delay"), empty_text.alias("seller_id"),
+        F.col("review_score").cast("bigint").alias("score"), empty_long.alias("paid_milli"),
+    )
+    values = conform(payments, "order_payments").select(
+        "order_id", F.lit(_KINDS["payment"]).alias("kind"), empty_long.alias("delay"), empty_text.alias("seller_id"),
+        empty_long.alias("score"),
+        (F.col("payment_value").cast("decimal(18,3)") * 1000).cast("bigint").alias("paid_milli"),
+    )
+    return timed.unionByName(lines).unionByName(scores).unionByName(values)
+
+
+def _seller_contributions(s: dict, sellers: dict[str, int]) -> list[tuple]:
+    """The order's weighted rows per seller: the fan-out rows it adds to each seller's measures."""
+    if not s["has_order"]:
+        return []
+    reviews = max(s["n_reviews"], 1)
+    payments = max(s["n_payments"], 1)
+    out = []
+    for seller, lines in sorted(sellers.items()):
+        out.append(
+            (
+                seller,
+                s["delay"],
+                1,
+                lines * reviews * payments,
+                s["paid_milli"] * lines * reviews,
+                s["n_paid"] * lines * reviews,
+                s["score_sum"] * lines * payments,
+                s["n_scores"] * lines * payments,
+            )
+        )
+    return out
+
+
+def order_seller_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update one order's counters and per-seller line counts; emit the change per seller and delay."""
+    import json
+
+    if state.exists:
+        s = dict(zip(SELLER_STATE_SCHEMA.names, state.get))
+    else:
+        s = {
+            "has_order": False, "delay": None, "n_reviews": 0, "n_scores": 0, "score_sum": 0,
+            "n_payments": 0, "n_paid": 0, "paid_milli": 0, "seller_lines": "{}",
+        }
+    sellers = json.loads(s["seller_lines"])
+    before = _seller_contributions(s, sellers)
+    for pdf in batches:
+        kind = pdf["kind"]
+        orders = pdf[kind == _KINDS["order"]]
+        if len(orders):
+            s["has_order"] = True
+            last = orders["delay"].iloc[-1]
+            s["delay"] = None if pd.isna(last) else int(last)
+        for seller, count in pdf[kind == _KINDS["line"]]["seller_id"].value_counts().items():
+            sellers[seller] = sellers.get(seller, 0) + int(count)
+        review_rows = pdf[kind == _KINDS["review"]]
+        s["n_reviews"] += len(review_rows)
+        s["n_scores"] += int(review_rows["score"].notna().sum())
+        s["score_sum"] += int(review_rows["score"].fillna(0).sum())
+        payment_rows = pdf[kind == _KINDS["payment"]]
+        s["n_payments"] += len(payment_rows)
+        s["n_paid"] += int(payment_rows["paid_milli"].notna().sum())
+        s["paid_milli"] += int(payment_rows["paid_milli"].fillna(0).sum())
+    s["seller_lines"] = json.dumps(sellers, sort_keys=True)
+    state.update(tuple(s[name] for name in SELLER_STATE_SCHEMA.names))
+    after = _seller_contributions(s, sellers)
+    rows = [(r[0], r[1], *[-v for v in r[2:]]) for r in before] + after
+    frame = pd.DataFrame(rows, columns=SELLER_DELTA_SCHEMA.names)
+    frame["delay"] = frame["delay"].astype("Int64")
+    yield frame
+
+
+def _merge_histogram(spark: SparkSession, deltas: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Per (seller, delay) weighted counts after ``batch_id``: the previous version plus this batch's changes."""
+    keys = ["seller_id", "delay"]
+    change = deltas.groupBy(*keys).agg(*[F.sum(f"d_{m}").cast("bigint").alias(m) for m in _HISTOGRAM_MEASURES])
+    done = sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, root) if name.startswith("batch_id="))
+    earlier = [b for b in done if b < batch_id]
+    combined = change
+    if earlier:
+        combined = spark.read.parquet(os.path.join(root, f"batch_id={earlier[-1]}")).unionByName(change)
+    merged = combined.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in _HISTOGRAM_MEASURES])
+    return merged.where((F.col("pairs") != 0) | (F.col("rows") != 0))
+
+
+def scorecard_from_histogram(histogram: DataFrame) -> DataFrame:
+    """The seller scorecard from per (seller, delay) weighted counts."""
+    from tardy.functions.expressions import RISK_BAND_EDGES, RISK_BAND_LABELS, cut
+
+    d = F.col("delay")
+    w = F.col("rows")
+    known = d.isNotNull()
+    measures = histogram.groupBy("seller_id").agg(
+        F.sum("pairs").alias("total_orders"),
+        F.sum(F.when(known, w)).alias("_n"),
+        F.sum(F.when(known, w * d)).alias("_s1"),
+        F.sum(F.when(known, w * d * d)).alias("_s2"),
+        F.percentile(d, F.array(F.lit(0.5), F.lit(0.9)), w).alias("_pct"),
+        F.sum(F.when(d > 0, w).otherwise(F.lit(0))).alias("_late"),
+        F.sum(w).alias("_rows"),
+        F.sum("paid_milli").alias("_paid"),
+        F.sum("n_paid").alias("_n_paid"),
+        F.sum("score_sum").alias("_score_sum"),
+        F.sum("n_scores").alias("_n_scores"),
+    )
+    n = F.col("_n")
+    exact = "decimal(38,0)"
+    numerator = n.cast(exact) * F.col("_s2").cast(exact) - F.col("_s1").cast(exact) * F.col("_s1").cast(exact)
+    variance = F.when(
+        n >= 2, F.greatest(numerator.cast("double") / (n.cast("double") * (n - 1).cast("double")), F.lit(0.0))
+    )
+    late_pct = F.lit(100.0) * F.col("_late") / F.col("_rows")
+    revenue = F.col("_paid").cast("double") / F.lit(1000.0)
+    return measures.select(
+        "seller_id",
+        F.col("total_orders").cast("bigint").alias("total_orders"),
+        F.try_divide(F.col("_s1").cast("double"), n).alias("avg_delay_days"),
+        F.col("_pct")[0].alias("median_delay_days"),
+        F.sqrt(variance).alias("delay_std"),
+        F.col("_pct")[1].alias("p90_delay"),
+        late_pct.alias("percentage_late_deliveries"),
+        (F.lit(100.0) - late_pct).alias("on_time_delivery_rate"),
+        F.coalesce(revenue, F.lit(0.0)).alias("total_revenue"),
+        F.try_divide(revenue, F.col("_n_paid")).alias("average_revenue_per_order"),
+        F.try_divide(F.col("_score_sum").cast("double"), F.col("_n_scores")).alias("average_review_score"),
+        cut(late_pct, RISK_BAND_EDGES, RISK_BAND_LABELS).alias("seller_risk"),
+    )
+
+
+def start_incremental_seller_scorecard(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    schemas: Mapping[str, T.StructType],
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the seller scorecard current from per-order state changes.
+
+    Each micro-batch folds its changes into per (seller, delay) weighted
+    counts, stored per batch id below ``<output_path>_histogram``, and
+    rewrites the scorecard from them.  The counts hold one row per seller
+    and distinct delay, so they grow with sellers and delay range, not
+    with orders.
+    """
+    streams = {name: file_stream(spark, paths[name], schemas[name]) for name in paths}
+    rows = seller_tagged_rows(
+        streams["shop_orders"], streams["order_items"], streams["order_reviews"], streams["order_payments"]
+    )
+    deltas = rows.groupBy("order_id").applyInPandasWithState(
+        order_seller_deltas, SELLER_DELTA_SCHEMA, SELLER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    root = output_path.rstrip("/") + "_histogram"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        merged = _merge_histogram(spark, batch, root, batch_id)
+        merged.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
+        stored = spark.read.parquet(os.path.join(root, f"batch_id={batch_id}"))
+        scorecard_from_histogram(stored).write.mode("overwrite").parquet(output_path)
+
+    writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
+    return _trigger(writer, available_now).start()

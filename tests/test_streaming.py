@@ -114,3 +114,21 @@ def test_incremental_delay_summary_matches_batch_across_restarts(spark, scratch)
     incremental.start_incremental_delay_impact(spark, paths, schemas, out, ckpt).awaitTermination()
     o, i, r, p = (tables[n] for n in ("shop_orders", "order_items", "order_reviews", "order_payments"))
     assert_same_rows(spark.read.parquet(out), [tuple(x) for x in delay.delay_impact(o, i, r, p).collect()])
+
+
+def test_incremental_seller_scorecard_matches_batch_across_restarts(spark, scratch):
+    from tardy.streaming import incremental
+
+    tables = dict(zip(("shop_orders", "order_items", "order_reviews", "order_payments"), _tables(spark)))
+    paths = {name: os.path.join(scratch, name) for name in tables}
+    halves = {name: _chunks(df, "o2", late="o1") for name, df in tables.items()}
+    for name, (first, _) in halves.items():
+        _write_chunk(first, paths[name], 0)
+    schemas = {name: df.schema for name, df in tables.items()}
+    out, ckpt = os.path.join(scratch, "sellers"), os.path.join(scratch, "ck")
+    incremental.start_incremental_seller_scorecard(spark, paths, schemas, out, ckpt).awaitTermination()
+    for name, (_, second) in halves.items():
+        _write_chunk(second, paths[name], 1)
+    incremental.start_incremental_seller_scorecard(spark, paths, schemas, out, ckpt).awaitTermination()
+    o, i, r, p = (tables[n] for n in ("shop_orders", "order_items", "order_reviews", "order_payments"))
+    assert_same_rows(spark.read.parquet(out), [tuple(x) for x in sellers.seller_scorecard(o, i, r, p).collect()])
