@@ -20,9 +20,11 @@ Money is carried as integer thousandths, so totals are exact.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,10 @@ from tardy.operators.facts import order_timings
 from tardy.sources.tables import conform, list_subfolders
 from tardy.streaming.streams import _trigger, file_stream
 
+# The per-order state functions run in Python workers; pickling this module
+# by value ships them with the job, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _KINDS = {"order": 0, "line": 1, "review": 2, "payment": 3}
 
 STATE_SCHEMA = T.StructType(
