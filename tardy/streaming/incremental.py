@@ -23,6 +23,7 @@ import os
 import sys
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -107,32 +108,43 @@ def _contribution(s: dict) -> tuple | None:
     )
 
 
+def _fold_rows(s: dict, pdf: pd.DataFrame) -> None:
+    """Add one batch of an order's tagged rows to its counters, with a few array passes."""
+    kind = pdf["kind"].to_numpy()
+    is_order = kind == _KINDS["order"]
+    if is_order.any():
+        last = pdf["delayed"].to_numpy()[is_order][-1]
+        s["has_order"] = True
+        s["is_delayed"] = bool(last) if last is not None and last == last else False
+    s["n_lines"] += int(np.count_nonzero(kind == _KINDS["line"]))
+    is_review = kind == _KINDS["review"]
+    n_review = int(np.count_nonzero(is_review))
+    if n_review:
+        scores = pdf["score"].to_numpy(dtype="float64", na_value=np.nan)[is_review]
+        s["n_reviews"] += n_review
+        s["n_scores"] += int(np.count_nonzero(scores == scores))
+        s["score_sum"] += int(np.nansum(scores))
+    is_payment = kind == _KINDS["payment"]
+    n_payment = int(np.count_nonzero(is_payment))
+    if n_payment:
+        paid = pdf["paid_milli"].to_numpy(dtype="float64", na_value=np.nan)[is_payment]
+        s["n_payments"] += n_payment
+        s["n_paid"] += int(np.count_nonzero(paid == paid))
+        s["paid_milli"] += int(np.nansum(paid))
+
+
+_EMPTY_STATE = {
+    "has_order": False, "is_delayed": False, "n_lines": 0, "n_reviews": 0, "n_scores": 0,
+    "score_sum": 0, "n_payments": 0, "n_paid": 0, "paid_milli": 0,
+}
+
+
 def order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Update one order's counters and emit how its contribution changed."""
-    if state.exists:
-        values = state.get
-        s = dict(zip(STATE_SCHEMA.names, values))
-    else:
-        s = {
-            "has_order": False, "is_delayed": False, "n_lines": 0, "n_reviews": 0, "n_scores": 0,
-            "score_sum": 0, "n_payments": 0, "n_paid": 0, "paid_milli": 0,
-        }
+    s = dict(zip(STATE_SCHEMA.names, state.get)) if state.exists else dict(_EMPTY_STATE)
     before = _contribution(s)
     for pdf in batches:
-        kind = pdf["kind"]
-        orders = pdf[kind == _KINDS["order"]]
-        if len(orders):
-            s["has_order"] = True
-            s["is_delayed"] = bool(orders["delayed"].fillna(False).iloc[-1])
-        s["n_lines"] += int((kind == _KINDS["line"]).sum())
-        review_rows = pdf[kind == _KINDS["review"]]
-        s["n_reviews"] += len(review_rows)
-        s["n_scores"] += int(review_rows["score"].notna().sum())
-        s["score_sum"] += int(review_rows["score"].fillna(0).sum())
-        payment_rows = pdf[kind == _KINDS["payment"]]
-        s["n_payments"] += len(payment_rows)
-        s["n_paid"] += int(payment_rows["paid_milli"].notna().sum())
-        s["paid_milli"] += int(payment_rows["paid_milli"].fillna(0).sum())
+        _fold_rows(s, pdf)
     state.update(tuple(s[name] for name in STATE_SCHEMA.names))
     after = _contribution(s)
     rows = []
@@ -140,7 +152,8 @@ def order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         rows.append((before[0], *[-v for v in before[1:]]))
     if after is not None:
         rows.append(after)
-    yield pd.DataFrame(rows, columns=DELTA_SCHEMA.names)
+    if rows and before != after:
+        yield pd.DataFrame({name: [r[i] for r in rows] for i, name in enumerate(DELTA_SCHEMA.names)})
 
 
 def _add_totals(spark: SparkSession, deltas: DataFrame, totals_root: str, batch_id: int) -> DataFrame:
@@ -304,27 +317,37 @@ def order_seller_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: Grou
     sellers = json.loads(s["seller_lines"])
     before = _seller_contributions(s, sellers)
     for pdf in batches:
-        kind = pdf["kind"]
-        orders = pdf[kind == _KINDS["order"]]
-        if len(orders):
+        kind = pdf["kind"].to_numpy()
+        is_order = kind == _KINDS["order"]
+        if is_order.any():
+            last = pdf["delay"].to_numpy(dtype="float64", na_value=np.nan)[is_order][-1]
             s["has_order"] = True
-            last = orders["delay"].iloc[-1]
-            s["delay"] = None if pd.isna(last) else int(last)
-        for seller, count in pdf[kind == _KINDS["line"]]["seller_id"].value_counts().items():
-            sellers[seller] = sellers.get(seller, 0) + int(count)
-        review_rows = pdf[kind == _KINDS["review"]]
-        s["n_reviews"] += len(review_rows)
-        s["n_scores"] += int(review_rows["score"].notna().sum())
-        s["score_sum"] += int(review_rows["score"].fillna(0).sum())
-        payment_rows = pdf[kind == _KINDS["payment"]]
-        s["n_payments"] += len(payment_rows)
-        s["n_paid"] += int(payment_rows["paid_milli"].notna().sum())
-        s["paid_milli"] += int(payment_rows["paid_milli"].fillna(0).sum())
+            s["delay"] = None if last != last else int(last)
+        is_line = kind == _KINDS["line"]
+        if is_line.any():
+            for seller in pdf["seller_id"].to_numpy()[is_line]:
+                sellers[seller] = sellers.get(seller, 0) + 1
+        is_review = kind == _KINDS["review"]
+        n_review = int(np.count_nonzero(is_review))
+        if n_review:
+            scores = pdf["score"].to_numpy(dtype="float64", na_value=np.nan)[is_review]
+            s["n_reviews"] += n_review
+            s["n_scores"] += int(np.count_nonzero(scores == scores))
+            s["score_sum"] += int(np.nansum(scores))
+        is_payment = kind == _KINDS["payment"]
+        n_payment = int(np.count_nonzero(is_payment))
+        if n_payment:
+            paid = pdf["paid_milli"].to_numpy(dtype="float64", na_value=np.nan)[is_payment]
+            s["n_payments"] += n_payment
+            s["n_paid"] += int(np.count_nonzero(paid == paid))
+            s["paid_milli"] += int(np.nansum(paid))
     s["seller_lines"] = json.dumps(sellers, sort_keys=True)
     state.update(tuple(s[name] for name in SELLER_STATE_SCHEMA.names))
     after = _seller_contributions(s, sellers)
+    if before == after:
+        return
     rows = [(r[0], r[1], *[-v for v in r[2:]]) for r in before] + after
-    frame = pd.DataFrame(rows, columns=SELLER_DELTA_SCHEMA.names)
+    frame = pd.DataFrame({name: [r[i] for r in rows] for i, name in enumerate(SELLER_DELTA_SCHEMA.names)})
     frame["delay"] = frame["delay"].astype("Int64")
     yield frame
 
