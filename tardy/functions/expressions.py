@@ -47,14 +47,19 @@ def parse_timestamp(column: str | Column, data_type: T.DataType | None = None) -
 
 
 def whole_days(start: Column, end: Column) -> Column:
-    """Elapsed whole days from ``start`` to ``end``, floored.
+    """Elapsed whole days from ``start`` to ``end`` (``timestamp_ntz``), floored.
 
     Two hours across midnight is 0 days and minus one hour is -1 day, which
-    is what neither ``datediff`` nor ``timestampdiff(DAY)`` give.  Null when
-    either side is null.
+    is what neither ``datediff`` nor ``timestampdiff(DAY)`` give.  Since the
+    time-of-day difference is less than a day, floor((end - start) / 1 day)
+    is the calendar-day difference, less one when ``end`` is earlier in its
+    day than ``start``.  Every step is zone-free on ``timestamp_ntz``, so the
+    result does not depend on the session time zone.  Null when either
+    side is null.
     """
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
+    days = F.date_diff(F.to_date(end), F.to_date(start))
+    earlier_in_day = (end - F.date_trunc("day", end)) < (start - F.date_trunc("day", start))
+    return (days - F.when(earlier_in_day, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
 
 
 def cut(column: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:

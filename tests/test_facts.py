@@ -104,3 +104,23 @@ def test_order_products_keeps_lines_without_products(spark):
 def test_item_revenue_adds_freight(spark):
     i = b.items(spark, [("o1", "p1", "s1", 100.0, 20.0)])
     assert facts.item_revenue(i).first().item_revenue == pytest.approx(120.0)
+
+
+def test_whole_days_do_not_depend_on_the_session_time_zone(spark):
+    o = b.orders(
+        spark,
+        [
+            ("o1", "2023-03-25 23:30:00", "2023-03-27 00:10:00", "2023-03-26 00:00:00"),
+            ("o2", "2023-10-28 22:00:00", "2023-10-29 21:00:00", "2023-10-30 00:00:00"),
+        ],
+    )
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "Europe/London", "America/Sao_Paulo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted((r.order_id, r.delivery_days) for r in facts.delivery_durations(o).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert results[0] == [("o1", 1), ("o2", 0)]
+    assert results[1] == results[0] and results[2] == results[0]
