@@ -3,7 +3,6 @@
 from tardy.functions.expressions import (
     DELAY_BUCKET_EDGES,
     DELAY_BUCKET_LABELS,
-    MICROS_PER_DAY,
     RISK_BAND_EDGES,
     RISK_BAND_LABELS,
     TIMESTAMP_PATTERN,
@@ -20,7 +19,6 @@ from tardy.functions.expressions import (
 __all__ = [
     "DELAY_BUCKET_EDGES",
     "DELAY_BUCKET_LABELS",
-    "MICROS_PER_DAY",
     "RISK_BAND_EDGES",
     "RISK_BAND_LABELS",
     "TIMESTAMP_PATTERN",

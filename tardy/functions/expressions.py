@@ -15,8 +15,6 @@ from pyspark.sql import types as T
 # Raw timestamp text: date, a space or 'T', then the time, nothing else.
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
-MICROS_PER_DAY = 86_400_000_000
-
 # Delivery delay buckets: right-closed intervals (lo, hi] and their labels.
 DELAY_BUCKET_EDGES = (-100.0, 0.0, 3.0, 7.0, 30.0, float("inf"))
 DELAY_BUCKET_LABELS = ("On Time", "1-3 Days", "4-7 Days", "8-30 Days", "30+ Days")
