@@ -212,3 +212,28 @@ def payment_type_delay_impact(orders: DataFrame, reviews: DataFrame, payments: D
         F.try_divide(F.sum("score_sum").cast("double"), F.sum("n_scores")).alias("avg_review_score"),
         F.coalesce(F.sum("type_paid").cast("double"), F.lit(0.0)).alias("total_payments"),
     )
+
+
+def repeat_purchase_after_late(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Do persons come back after a late first delivery?
+
+    Per person (``customer_unique_id``), the first order is the one with
+    the earliest purchase, ties broken by the smaller order id.  Persons
+    are grouped by whether that first delivery was late: ``persons``,
+    ``repeat_persons`` (more than one order) and ``repeat_share``.  Only
+    orders with a known shopper and a parseable purchase time count.
+    Everything is aggregation, so a person with very many orders is
+    combined map-side rather than sorted in one task.
+    """
+    people = conform(shoppers, "shoppers").select("customer_id", "customer_unique_id")
+    timed = order_timings(orders).where(F.col("order_purchase_timestamp").isNotNull())
+    located = timed.join(people, "customer_id", "inner").where(F.col("customer_unique_id").isNotNull())
+    per_person = located.groupBy("customer_unique_id").agg(
+        F.min(F.struct("order_purchase_timestamp", "order_id", "is_delayed")).alias("_first"),
+        F.count(F.lit(1)).alias("n_orders"),
+    )
+    return per_person.groupBy(F.col("_first.is_delayed").alias("first_delivery_late")).agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.count_if(F.col("n_orders") > 1).alias("repeat_persons"),
+        (F.count_if(F.col("n_orders") > 1) / F.count(F.lit(1))).alias("repeat_share"),
+    )

@@ -483,3 +483,9 @@ def seller_shopper_distance_delay(spark: SparkSession, data_dir: str) -> DataFra
         spark, data_dir, "shop_orders", "order_items", "order_reviews", "order_payments", "shoppers", "sellers", "geolocation"
     )
     return geography.seller_shopper_distance_delay(*tables)
+
+
+def repeat_purchase_after_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of persons ordering again after a late versus an on-time first delivery."""
+    orders, shoppers = _tables(spark, data_dir, "shop_orders", "shoppers")
+    return delay.repeat_purchase_after_late(orders, shoppers)
