@@ -15,7 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.functions.expressions import DELAY_BUCKET_EDGES, DELAY_BUCKET_LABELS, cut, label_domain, money, sorted_small
+from tardy.functions.expressions import (
+    DELAY_BUCKET_EDGES,
+    DELAY_BUCKET_LABELS,
+    cut,
+    label_domain,
+    money,
+    parse_timestamp,
+    sorted_small,
+)
 from tardy.operators.facts import at_least_one, order_summary, order_timings
 from tardy.operators.stats import least_squares_line
 from tardy.sources.tables import conform
@@ -237,3 +245,41 @@ def repeat_purchase_after_late(orders: DataFrame, shoppers: DataFrame) -> DataFr
         F.count_if(F.col("n_orders") > 1).alias("repeat_persons"),
         (F.count_if(F.col("n_orders") > 1) / F.count(F.lit(1))).alias("repeat_share"),
     )
+
+
+def review_answer_latency(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Whole days from review creation to its answer, by review score and the order's lateness bucket.
+
+    One row per (review_score, delay_bucket) that occurs among reviews of
+    existing orders with a bucket and a parseable answer time: ``reviews``
+    (repeated review rows count each time), ``avg_answer_days`` and the
+    exact ``median_answer_days``.  Reviews are first counted per order,
+    score and answer days, so an order with very many reviews sends a few
+    counted rows through the join, and the median uses those counts as
+    frequencies.
+    """
+    from tardy.functions.expressions import whole_days
+
+    scored = conform(reviews, "order_reviews").withColumns(
+        {
+            "review_creation_date": parse_timestamp("review_creation_date"),
+            "review_answer_timestamp": parse_timestamp("review_answer_timestamp"),
+        }
+    )
+    counted = (
+        scored.select(
+            "order_id",
+            "review_score",
+            whole_days(F.col("review_creation_date"), F.col("review_answer_timestamp")).alias("answer_days"),
+        )
+        .where(F.col("answer_days").isNotNull() & F.col("review_score").isNotNull())
+        .groupBy("order_id", "review_score", "answer_days")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    buckets = delay_buckets(orders).where(F.col("delay_bucket").isNotNull()).select("order_id", "delay_bucket")
+    joined = counted.join(buckets, "order_id", "inner")
+    return joined.groupBy("review_score", "delay_bucket").agg(
+        F.sum("n").alias("reviews"),
+        (F.sum(F.col("answer_days") * F.col("n")) / F.sum("n")).alias("avg_answer_days"),
+        F.percentile(F.col("answer_days"), F.lit(0.5), F.col("n")).alias("median_answer_days"),
+    )

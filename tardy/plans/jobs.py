@@ -489,3 +489,9 @@ def repeat_purchase_after_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of persons ordering again after a late versus an on-time first delivery."""
     orders, shoppers = _tables(spark, data_dir, "shop_orders", "shoppers")
     return delay.repeat_purchase_after_late(orders, shoppers)
+
+
+def review_answer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from review creation to answer, by review score and lateness bucket."""
+    orders, reviews = _tables(spark, data_dir, "shop_orders", "order_reviews")
+    return delay.review_answer_latency(orders, reviews)
