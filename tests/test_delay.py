@@ -17,7 +17,7 @@ def _tables(spark, delays, scores, values):
     return o, i, r, p
 
 
-def test_reference_delay_impact_example(spark):
+def test_worked_delay_impact_example(spark):
     tables = _tables(spark, [2, 5, -2], [2, 4, 5], [100.0, 200.0, 150.0])
     rows = {r.is_delayed: r for r in delay.delay_impact(*tables).collect()}
     assert rows[True].avg_review_score == pytest.approx(3.0)
@@ -27,7 +27,7 @@ def test_reference_delay_impact_example(spark):
     assert (rows[False].avg_review_score, rows[False].total_revenue, rows[False].total_order) == (5.0, 150.0, 1)
 
 
-def test_reference_bucket_example_keeps_empty_buckets(spark):
+def test_worked_bucket_example_keeps_empty_buckets(spark):
     tables = _tables(spark, [2, 5, -2], [2, 4, 5], [100.0, 200.0, 150.0])
     rows = [tuple(r) for r in delay.delay_bucket_impact(*tables).collect()]
     assert [r[0] for r in rows] == ["On Time", "1-3 Days", "4-7 Days", "8-30 Days", "30+ Days"]

@@ -28,7 +28,7 @@ def test_delay_is_a_difference_of_floored_durations(spark):
     assert row.is_delayed is True and row.is_early is False
 
 
-def test_reference_order_fact_example(spark):
+def test_worked_order_fact_example(spark):
     o = b.orders(
         spark,
         [

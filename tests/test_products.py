@@ -12,7 +12,7 @@ from tardy.operators.stats import exact_median
 from tests import builders as b
 
 
-def _reference_tables(spark):
+def _worked_tables(spark):
     i = b.items(
         spark,
         [("o1", "p1", "s1", 200.0), ("o2", "p2", "s1", 200.0), ("o3", "p3", "s1", 50.0), ("o4", "p4", "s1", 50.0)],
@@ -22,8 +22,8 @@ def _reference_tables(spark):
     return i, p, r
 
 
-def test_reference_thresholds_and_segments(spark):
-    i, p, r = _reference_tables(spark)
+def test_worked_thresholds_and_segments(spark):
+    i, p, r = _worked_tables(spark)
     metrics = products.product_metrics(products.line_review_rows(i, r))
     t = products.segment_thresholds(metrics).first()
     assert (t.revenue_threshold, t.review_threshold) == (125.0, 3.5)
@@ -36,8 +36,8 @@ def test_reference_thresholds_and_segments(spark):
     }
 
 
-def test_reference_category_table(spark):
-    i, p, r = _reference_tables(spark)
+def test_worked_category_table(spark):
+    i, p, r = _worked_tables(spark)
     table = products.category_analysis(products.category_measures(products.build_product_segments(i, p, r)))
     rows = {row.product_category_name: row.asDict() for row in table.collect()}
     e, bk = rows["electronics"], rows["books"]
