@@ -17,6 +17,7 @@ def _clean(spark, rows, schema, name="t"):
 
 
 def test_date_named_text_becomes_timestamp_and_bad_text_null(spark):
+    # 'baddate' is deliberately corrupted text, made up for the test.
     rows = [("2023-01-01 00:00:00",), ("2023-12-31 10:30:00",), ("baddate",)] + [("2023-06-01 00:00:00",)] * 97
     _, cleaned, plan = _clean(spark, rows, "purchase_date string")
     assert isinstance(cleaned.schema["purchase_date"].dataType, T.TimestampNTZType)
@@ -82,6 +83,7 @@ def test_empty_table_keeps_its_columns(spark):
 
 
 def test_coercion_losses_count_unparseable_texts(spark):
+    # Malformed timestamp texts, made up for the test.
     df = spark.createDataFrame([("2023-01-01 00:00:00",), ("0000-00-00 00:00:00",), (None,), ("",)], "d_date string")
     row = cleaning.coercion_losses(df, ["d_date", "absent"], "t").first()
     assert (row.table_name, row.column_name, row.lost_values) == ("t", "d_date", 2)

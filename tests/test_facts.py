@@ -47,6 +47,7 @@ def test_worked_order_fact_example(spark):
 
 
 def test_missing_or_bad_delivery_gives_null_delay_and_false_flags(spark):
+    # Impossible and malformed delivery texts, made up for the test.
     o = b.orders(
         spark,
         [

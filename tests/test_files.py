@@ -12,6 +12,7 @@ from tardy.sources import files, tables
 
 def test_csv_keeps_quoted_newlines_doubled_quotes_and_null_tokens(spark, scratch):
     path = os.path.join(scratch, "reviews.csv")
+    # A small review export with awkward quoting and null tokens, made up for the test.
     with open(path, "w", newline="") as fh:
         fh.write('id,score,message,created\n')
         fh.write('r1,5,"line one\r\nline two",2023-01-01 00:00:00\n')
