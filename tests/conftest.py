@@ -19,10 +19,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("local[4]", app_name="tardy-tests", shuffle_partitions=4)
-    try:
-        session.conf.get("spark.checkpoint.dir")
-    except Exception:
-        pass
+    # Jobs that write read the shared folder from the session; set one only where none is configured.
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-tests-", dir="/tmp"))
     yield session
