@@ -9,7 +9,6 @@ is then decided on the n-grams themselves, so the result is exact up to collisio
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from math import ceil, erf, exp, sqrt
 
 import numpy as np
@@ -21,14 +20,11 @@ from tardy.llm.components import connected_components
 from tardy.llm.storage import saved
 from tardy.llm.text import NOT_BLANK, hash_ranges, mix, ngram_hashes, ragged, slices, words
 
-#: Entries shared by more sets than this are common: sets that can do without their common entries don't meet there.
-COMMON = 32
 #: Text bytes for each bucket of index entries, and documents in one block of a large cluster.
 BUCKET_BYTES, BLOCK = 16_000_000, 512
 LOW48 = np.uint64(2**48 - 1)
 
 
-@lru_cache
 def allocation(top: int, percent: int) -> tuple[int, int]:
     """Segments for sets of up to `top` n-grams, and how many of them are also indexed without each one n-gram.
 
@@ -76,15 +72,14 @@ def set_keys(hashes: np.ndarray, owner: np.ndarray, count: int) -> tuple[np.ndar
     return size, (np.where(size, mix(key ^ size.astype(np.uint64)), 0).astype(np.uint64) & np.uint64(2**64 - 2)).view(np.int64)
 
 
-def index_entries(hashes: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int, upper: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def index_entries(hashes: np.ndarray, owner: np.ndarray, size: np.ndarray, percent: int, plans: list[tuple[int, int]], upper: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index entries (hash, set) of all sets, and per set how many differences beyond the possible ones they absorb.
 
-    Sizes are cut into bands that double. A set is indexed by the segments of its own band; with `upper` by those of
+    Sizes are cut into bands that double, and `plans` has the allocation of each band. A set is indexed by the segments of its own band; with `upper` by those of
     the next band, and only if a set there can still be similar.
     """
     band = np.floor(np.log2(np.maximum(size, 1))).astype(np.int64) + upper
     here = (size * 100 >= percent << band) & (size > 0) if upper else size > 0
-    plans = [allocation(2 << b, percent) for b in range(int(band.max(initial=0)) + 1)]
     segments, twice = (np.array([p[k] for p in plans])[band] for k in (0, 1))
     need = np.where(here, (size * (100 - percent) // percent if upper else 2 * size * (100 - percent) // (100 + percent)) + 1, 0)
     keep = here[owner]
@@ -116,11 +111,12 @@ def _rows(schema: pa.Schema, *columns) -> pa.RecordBatch:
 
 BUCKETS = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("a", pa.binary()), ("b", pa.binary()), ("c", pa.binary())])
 FOUND = pa.schema([("kind", pa.int32()), ("x", pa.int64()), ("y", pa.int64()), ("n", pa.int64())])
-DOCUMENT, LINK, SHARED, SPARE = range(4)
+DOCUMENT, SHARED, SPARE = range(3)
 
 
 def _index(buckets: int, n: int, percent: int):
     """Arrow batches of (id, text) to rows that carry, for each bucket, packed index entries, and packed document facts."""
+    plans = [allocation(2 << band, percent) for band in range(33)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +134,7 @@ def _index(buckets: int, n: int, percent: int):
                 new[first] = True
                 for upper in (False, True):
                     mine = new[owner]
-                    entry, who, spare = index_entries(hashes[mine], owner[mine], np.where(new, size, 0), percent, upper)
+                    entry, who, spare = index_entries(hashes[mine], owner[mine], np.where(new, size, 0), percent, plans, upper)
                     has = np.flatnonzero(np.bincount(who, minlength=len(key)))
                     yield _rows(BUCKETS, [where], [SPARE], [np.stack([key[has] ^ upper, spare[has]]).tobytes()], [b""], [b""])
                     entries.append(entry)
@@ -161,7 +157,7 @@ def _index(buckets: int, n: int, percent: int):
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets that share an entry, from the rows of whole buckets in the order of their buckets."""
+    """Entries that several sets share, from the rows of whole buckets in the order of their buckets."""
     parts: list[tuple[bytes, bytes, bytes]] = []
     last = None
 
@@ -184,14 +180,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh = np.ones(len(entry), bool)
         fresh[1:] = (entry[1:] != entry[:-1]) | (who[1:] != who[:-1])
         entry, who = entry[fresh], who[fresh]
-        start = np.flatnonzero(np.concatenate([[True], entry[1:] != entry[:-1]])) if len(entry) else np.zeros(0, int)
-        length = np.diff(np.append(start, len(entry)))
-        first, many = np.repeat(who[start], length), np.repeat(length, length)
-        few = (many <= COMMON) & (who != first)
-        pairs = np.unique(np.stack([first[few], who[few]]), axis=1) if few.any() else np.zeros((2, 0), np.int64)
-        yield _rows(FOUND, np.full(pairs.shape[1], LINK), pairs[0], pairs[1], np.zeros(pairs.shape[1], int))
-        common = many > COMMON
-        yield _rows(FOUND, np.full(common.sum(), SHARED), who[common], entry[common], 1 + (entry[common] & 1))
+        same = np.concatenate([[False], entry[1:] == entry[:-1]])
+        shared = same | np.append(same[1:], False)
+        yield _rows(FOUND, np.full(shared.sum(), SHARED), who[shared], entry[shared], 1 + (entry[shared] & 1))
 
     for batch in batches:
         for bucket, kind, a, b, c in zip(*(batch.column(k).to_pylist() for k in range(5))):
@@ -275,16 +266,18 @@ def _verify(n: int, percent: int):
 
 
 def _candidate_clusters(found: DataFrame) -> DataFrame:
-    """(node, component) of sets that may be similar, directly or through others."""
-    level = F.col("x")
-    common = found.where(F.col("kind") == SHARED).select(level.alias("who"), F.col("y").alias("entry"), F.col("n").alias("loss"))
-    spare = found.where(F.col("kind") == SPARE).groupBy(level.alias("who")).agg(F.min("n").alias("spare"))
-    bound = common.groupBy("who").agg(F.sum("loss").alias("lost")).join(spare, "who").where("lost > spare").select("who")
-    left = common.join(bound, "who", "left_semi").select("entry", "who")
-    pairs = left.join(left.groupBy("entry").agg(F.min("who").alias("first")), "entry").select(F.col("first").alias("x"), F.col("who").alias("y"))
-    pairs = pairs.union(found.where(F.col("kind") == LINK).select("x", "y"))
+    """(node, component) of sets that may be similar, directly or through others.
+
+    A set differs from a similar one in fewer segments than it has filled. So if enough of its entries are its own,
+    it has no similar set, whatever passages it shares with others; only sets that share more than that go on.
+    """
+    shared = found.where(F.col("kind") == SHARED).select(F.col("x").alias("who"), F.col("y").alias("entry"), F.col("n").alias("absorbed"))
+    spare = found.where(F.col("kind") == SPARE).groupBy(F.col("x").alias("who")).agg(F.min("n").alias("spare"))
+    unsettled = shared.groupBy("who").agg(F.sum("absorbed").alias("lost")).join(spare, "who").where("lost > spare").select("who")
+    left = shared.join(unsettled, "who", "left_semi").select("entry", "who")
+    pairs = left.join(left.groupBy("entry").agg(F.min("who").alias("first")), "entry")
     # A set indexed in two bands has two keys that differ in the lowest bit; both stand for the same set.
-    return connected_components(pairs.select(F.expr("x & -2L").alias("x"), F.expr("y & -2L").alias("y")))
+    return connected_components(pairs.select(F.expr("first & -2L").alias("x"), F.expr("who & -2L").alias("y")))
 
 
 def jaccard_components(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
