@@ -20,8 +20,8 @@ from tardy.llm.components import connected_components
 from tardy.llm.storage import saved
 from tardy.llm.text import NOT_BLANK, hash_ranges, mix, ngram_hashes, ragged, slices, words
 
-#: Text bytes for each bucket of index entries, and documents in one block of a large cluster.
-BUCKET_BYTES, BLOCK = 16_000_000, 512
+#: Text bytes for each bucket of index entries.
+BUCKET_BYTES = 16_000_000
 LOW48 = np.uint64(2**48 - 1)
 
 
@@ -274,20 +274,39 @@ def _candidate_clusters(found: DataFrame) -> DataFrame:
     shared = found.where(F.col("kind") == SHARED).select(F.col("x").alias("who"), F.col("y").alias("entry"), F.col("n").alias("absorbed"))
     spare = found.where(F.col("kind") == SPARE).groupBy(F.col("x").alias("who")).agg(F.min("n").alias("spare"))
     unsettled = shared.groupBy("who").agg(F.sum("absorbed").alias("lost")).join(spare, "who").where("lost > spare").select("who")
-    left = shared.join(unsettled, "who", "left_semi").select("entry", "who")
-    pairs = left.join(left.groupBy("entry").agg(F.min("who").alias("first")), "entry")
+    left = shared.join(unsettled, "who", "left_semi")
+    pairs = left.join(left.groupBy("entry").agg(F.min("who").alias("first")), "entry").where("who != first")
     # A set indexed in two bands has two keys that differ in the lowest bit; both stand for the same set.
     return connected_components(pairs.select(F.expr("first & -2L").alias("x"), F.expr("who & -2L").alias("y")))
 
 
-def jaccard_components(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
+def _block_pairs(members: DataFrame, percent: int, block: int) -> DataFrame:
+    """Deal the sets of each cluster to the pairs of blocks (lo, hi) in which they are compared.
+
+    A small cluster is one block. A large one is cut by size, so that only equal and neighbouring size bands can hold
+    similar sets, and each band into blocks of bounded size.
+    """
+    large = members.groupBy("component").agg((F.count("*") > block).alias("large"))
+    band = F.when(F.col("large"), F.floor(F.log("size") / F.log(F.lit(100 / percent)) + 1e-9)).otherwise(0).cast("int")
+    banded = members.join(large, "component").withColumn("band", band)
+    sizes = banded.groupBy("component", "band").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    sizes = sizes.groupBy("component").agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks"))).alias("blocks"))
+    cell = "band * 1000000000L + pmod(xxhash64(key), blocks[band])"
+    others = """flatten(transform(filter(array(band - 1, band, band + 1), b -> map_contains_key(blocks, b)),
+                b -> transform(sequence(0, blocks[b] - 1), k -> b * 1000000000L + k)))"""
+    dealt = banded.join(sizes, "component").withColumn("side", F.expr(cell)).withColumn("other", F.explode(F.expr(others)))
+    return dealt.select("component", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"), "key", "first", "side")
+
+
+def jaccard_components(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75, block: int = 2048) -> DataFrame:
     """Group documents by links between texts whose sets of word n-grams have a Jaccard similarity of `percent` or more.
 
     Words are what white space separates, with A-Z lower-cased. A text of fewer than n words has one n-gram of all of
     them; a null or blank text has none and is linked with nothing. Returns one row for each input row: the id,
     n_shingles (size of the set) and component_id (smallest id that links reach, its own included). Ids are
     integers. A row without an id takes the component of its text, or null if no row has an id there. Rows that
-    repeat an id count as documents of their own. Other columns are ignored.
+    repeat an id count as documents of their own. Other columns are ignored. Clusters of possible partners are
+    compared in pairs of blocks of about `block` texts, so that a task's memory doesn't grow with a cluster.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
@@ -296,15 +315,10 @@ def jaccard_components(docs: DataFrame, id: str = "doc_id", text: str = "text",
     entries = docs.mapInArrow(_index(buckets, n, percent), "bucket int, kind int, a binary, b binary, c binary")
     found = saved(entries.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_meet, "kind int, x long, y long, n long"))
     facts = found.where(F.col("kind") == DOCUMENT).select(F.col("x").alias("id"), F.col("y").alias("key"), F.col("n").alias("n_shingles"))
-    sets = facts.where("n_shingles > 0").groupBy("key").agg(F.min("id").alias("first"))
-
-    clusters = _candidate_clusters(found)
-    members = sets.join(clusters, F.col("key") == F.col("node")).drop("node")
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(blocks, "component").withColumn("side", F.expr("cast(pmod(xxhash64(key), blocks) as int)"))
-    texts = saved(docs.join(placed, docs["id"] == placed["first"]).select("component", "blocks", "key", "side", "text"))
-    work = texts.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    work = work.select("component", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"), "key", "side", "text")
+    sets = facts.where("n_shingles > 0").groupBy("key").agg(F.min("id").alias("first"), F.max("n_shingles").alias("size"))
+
+    members = saved(sets.join(_candidate_clusters(found), F.col("key") == F.col("node")).drop("node"))
+    work = _block_pairs(members, percent, block).join(docs, F.col("first") == docs["id"]).select("component", "lo", "hi", "key", "side", "text")
     order = ["component", "lo", "hi"]
     links = work.repartition(buckets, *order).sortWithinPartitions(*order).mapInArrow(_verify(n, percent), "a long, b long")
 

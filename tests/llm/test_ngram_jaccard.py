@@ -26,7 +26,7 @@ def test_a_large_group_of_near_copies_is_compared_in_blocks(spark):
     rows = list(enumerate(near_copies(8, 3, 0, 0)))
     base = " ".join(f"w{i}" for i in range(60))
     rows += [(100 + i, base.replace(f"w{i % 60} ", f"x{i} ").replace(f"w{i * 7 % 60} ", f"y{i} ")) for i in range(700)]
-    assert result(jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))) == expected(rows)
+    assert result(jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"), block=100)) == expected(rows)
 
 
 def test_odd_rows(spark):
