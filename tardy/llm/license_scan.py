@@ -84,18 +84,22 @@ def train(docs: DataFrame, text: str = "text", id: str = "doc_id", background: i
     model = LicenseModel(families, [float(x) for x in fitted.interceptVector], weights, signals, 0.5)
     # Calibrate: a family must be likelier than it is for any lone sign of a licence, and than for any plain paragraph.
     lone = spark.createDataFrame([([w],) for w in signals] + [([],)], "words array<string>").unionByName(plain)
-    false = lone.select(F.max(F.array_max(F.slice(_chances(model, _grams(F.col("words"))), 2, len(families))))).first()[0]
+    judged = lone.select(_sums(model, F.col("words")).alias("sums")).select(F.array_max(F.slice("sums", 2, len(families))).alias("best"), "sums")
+    false = judged.select(F.max(_chance(F.col("sums"), F.col("best")))).first()[0]
     return model._replace(least=min(0.9, max(0.5, false or 0.0)))
 
 
-def _chances(model: LicenseModel, grams: Column) -> Column:
-    """Probability of each family, the unknown one first."""
+def _sums(model: LicenseModel, words: Column) -> Column:
+    """Sum of the weights of a paragraph's n-grams for each family, the unknown one first."""
     numbers = lambda values: F.array(*map(F.lit, values))
     table = F.map_from_arrays(F.array(*map(F.lit, model.weights)), F.array(*map(numbers, model.weights.values())))
-    known = F.filter(F.transform(F.array_distinct(grams), lambda g: F.try_element_at(table, g)), lambda w: w.isNotNull())
-    sums = F.aggregate(known, numbers(model.bias), lambda a, w: F.zip_with(a, w, lambda x, y: x + y))
-    powers = F.transform(sums, lambda x: F.exp(F.least(x, F.lit(500.0))))
-    return F.transform(powers, lambda x: x / F.aggregate(powers, F.lit(0.0), lambda a, b: a + b))
+    known = F.filter(F.transform(F.array_distinct(_grams(words)), lambda g: F.try_element_at(table, g)), lambda w: w.isNotNull())
+    return F.aggregate(known, numbers(model.bias), lambda a, w: F.zip_with(a, w, lambda x, y: x + y))
+
+
+def _chance(sums: Column, one: Column) -> Column:
+    """Probability of the family whose sum is `one`."""
+    return 1 / F.aggregate(sums, F.lit(0.0), lambda a, x: a + F.exp(F.least(x - one, F.lit(500.0))))
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel, text: str = "text", output: str = "licenses", confirmed: float = 0.6) -> DataFrame:
@@ -110,15 +114,15 @@ def find_licenses(docs: DataFrame, model: LicenseModel, text: str = "text", outp
     lines = F.transform(F.split(column, r"[\r\n]+"), lambda p, i: F.struct(i.alias("paragraph"), p.alias("text")))
     marked = F.filter(lines, lambda p: p["text"].rlike(sign))
     read = F.transform(marked, lambda p: F.struct(p["paragraph"].alias("paragraph"), _words(p["text"]).alias("words")))
-    judged = F.transform(read, lambda p: F.struct(p["paragraph"].alias("paragraph"), p["words"].alias("words"), _chances(model, _grams(p["words"])).alias("chances")))
+    judged = F.transform(read, lambda p: F.struct(p["paragraph"].alias("paragraph"), p["words"].alias("words"), _sums(model, p["words"]).alias("sums")))
     templates = F.array(*(F.array(*(F.array_distinct(_words(F.lit(line))) for line in NOTICES.get(f, [""]))) for f in model.families))
     families = F.array(*map(F.lit, model.families))
 
     def best(p: Column) -> Column:
-        chance = F.array_max(p["chances"])
-        place = F.array_position(p["chances"], chance).cast("int")
+        most = F.array_max(p["sums"])
+        place = F.array_position(p["sums"], most).cast("int")
         shares = F.transform(F.element_at(templates, place), lambda t: F.size(F.array_intersect(t, p["words"])) / F.greatest(F.size(t), F.lit(1)))
-        return F.struct(p["paragraph"].alias("paragraph"), place.alias("place"), chance.alias("probability"), F.array_max(shares).alias("similarity"))
+        return F.struct(p["paragraph"].alias("paragraph"), place.alias("place"), _chance(p["sums"], most).alias("probability"), F.array_max(shares).alias("similarity"))
 
     def name(p: Column) -> Column:
         sure = (p["probability"] >= model.least) & (p["similarity"] >= confirmed)
