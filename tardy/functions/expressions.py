@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw timestamp text: date, a space or 'T', then the time, nothing else.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 
 # Delivery delay buckets: right-closed intervals (lo, hi] and their labels.
 DELAY_BUCKET_EDGES = (-100.0, 0.0, 3.0, 7.0, 30.0, float("inf"))
@@ -56,7 +56,8 @@ def whole_days(start: Column, end: Column) -> Column:
     side is null.
     """
     days = F.date_diff(F.to_date(end), F.to_date(start))
-    earlier_in_day = (end - F.date_trunc("day", end)) < (start - F.date_trunc("day", start))
+    time_of_day = lambda moment: moment - F.to_date(moment).cast("timestamp_ntz")
+    earlier_in_day = time_of_day(end) < time_of_day(start)
     return (days - F.when(earlier_in_day, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
 
 

@@ -92,6 +92,18 @@ def auto_timestamp_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and is_timestamp_name(f.name)]
 
 
+def without_nan(df: DataFrame) -> DataFrame:
+    """Turn NaN into null, so that profiles and filters agree on what is missing."""
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
+    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in floats}) if floats else df
+
+
+def midnight_for_dates(df: DataFrame) -> DataFrame:
+    """Add midnight to texts that hold only a date, in the columns that cleaning parses as timestamps."""
+    only_date = lambda c: F.col(c).rlike(r"^\d{4}-\d{2}-\d{2}\z")
+    return df.withColumns({c: F.when(only_date(c), F.concat(c, F.lit(" 00:00:00"))).otherwise(F.col(c)) for c in auto_timestamp_columns(df)})
+
+
 def coerce_timestamps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Parse the named columns into timestamps; names the table lacks are ignored."""
     fields = {f.name: f.dataType for f in df.schema.fields}
@@ -208,6 +220,7 @@ def approx_distinct(column: Column, data_type: T.DataType, lg_config_k: int = HL
 
 def profile_rows(name: str, df: DataFrame) -> DataFrame:
     """One aggregation over a table, as one row per column of its profile."""
+    df = without_nan(df)
     parsed_cols = set(auto_timestamp_columns(df))
     structs = []
     for position, f in enumerate(df.schema.fields):
@@ -347,6 +360,7 @@ def plan_cleaning(
 
 def apply_cleaning(df: DataFrame, plan: CleaningPlan, narrow: bool = True) -> DataFrame:
     """The cleaned table: one projection and one filter over the raw rows."""
+    df = without_nan(df)
     fields = {f.name: f.dataType for f in df.schema.fields}
     exprs = []
     for name in df.columns:
@@ -396,7 +410,7 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             for c in df.columns
         ]
         frames.append(
-            df.agg(F.count(F.lit(1)).alias("_rows"), F.array(*counts).alias("_c")).select(
+            without_nan(df).agg(F.count(F.lit(1)).alias("_rows"), F.array(*counts).alias("_c")).select(
                 F.lit(name).alias("table_name"), "_rows", F.inline("_c")
             )
         )
@@ -445,7 +459,7 @@ def drop_sparse_columns(tables: Mapping[str, DataFrame], high_missing_threshold:
     """Columns whose null fraction after parsing is at least the high threshold."""
     frames = []
     for name, df in tables.items():
-        parsed = coerce_timestamps(df, auto_timestamp_columns(df))
+        parsed = coerce_timestamps(without_nan(df), auto_timestamp_columns(df))
         counts = [
             F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("nulls")) for c in parsed.columns
         ]
@@ -573,6 +587,7 @@ class CleanedTable:
     final_cols: int
     final_rows: int
     data_size_mb: float
+    report: list[tuple] = field(default_factory=list)
 
 
 def clean_and_write(
@@ -585,8 +600,9 @@ def clean_and_write(
 ) -> tuple[dict[str, CleanedTable], dict[str, str]]:
     """Clean every table and write each as ``<output_dir>/<name>_cleaned``.
 
-    Row counts and data sizes come from an ``Observation`` on the write,
-    so no second pass is needed.  A table that fails is logged and
+    Row counts, null counts and data sizes come from an ``Observation`` on
+    the write, so no second pass is needed.  ``<output_dir>_report``
+    keeps each column's type and null count before and after.  A table that fails is logged and
     skipped; the failures are returned with the results.
     """
     results: dict[str, CleanedTable] = {}
@@ -609,7 +625,10 @@ def clean_and_write(
         cleaned = apply_cleaning(df, plan)
         obs = Observation(f"cleaned_{name}")
         observed = cleaned.observe(
-            obs, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(_size_expr(cleaned)), F.lit(0)).alias("bytes")
+            obs,
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(_size_expr(cleaned)), F.lit(0)).alias("bytes"),
+            *(F.count_if(F.col(c).isNull()).alias(f"nulls of {c}") for c in cleaned.columns),
         )
         path = f"{output_dir.rstrip('/')}/{name}_cleaned"
         write_table(observed, path, fmt)
@@ -622,6 +641,10 @@ def clean_and_write(
             final_cols=len(cleaned.columns),
             final_rows=int(metrics["rows"]),
             data_size_mb=int(metrics["bytes"]) / (1024 * 1024),
+            report=[
+                (name, c.name, c.type_before, plan.type_after(c), c.nulls_raw, metrics.get(f"nulls of {c.name}"), c.name not in plan.dropped)
+                for c in profiles[name].columns
+            ],
         )
 
     # Tables are written as concurrent Spark jobs; each is independent.
@@ -634,6 +657,11 @@ def clean_and_write(
             except Exception as exc:
                 log.warning("cleaning %s failed and is skipped: %s", name, exc)
                 failures[name] = str(exc)
+    if results:
+        spark = next(iter(tables.values())).sparkSession
+        columns = "table_name string, column_name string, type_before string, type_after string, nulls_before bigint, nulls_after bigint, kept boolean"
+        report = spark.createDataFrame([row for r in results.values() for row in r.report], columns)
+        write_table(report.coalesce(1), f"{output_dir.rstrip('/')}_report", fmt)
     return results, failures
 
 
@@ -671,7 +699,8 @@ def clean_directory(
     """Clean every ``*.csv`` (or ``*.parquet``) file directly in a folder as its own table.
 
     Tables are keyed by file stem.  CSV files are read with type
-    inference (:func:`tardy.sources.files.read_csv_table`).  A missing or
+    inference (:func:`tardy.sources.files.read_csv_table`).  Timestamp
+    columns may also hold plain dates, which mean midnight.  A missing or
     empty folder raises ``FileNotFoundError``; a table that fails to read
     or clean is logged and skipped.  Returns the summary, the cleaned
     tables and the failures.
@@ -684,7 +713,8 @@ def clean_directory(
     failures: dict[str, str] = {}
     for name, path in files.items():
         try:
-            tables[name] = read_csv_table(spark, path) if input_format == "csv" else spark.read.parquet(path)
+            table = read_csv_table(spark, path) if input_format == "csv" else spark.read.parquet(path)
+            tables[name] = midnight_for_dates(table)
         except Exception as exc:
             log.warning("reading %s failed and it is skipped: %s", name, exc)
             failures[name] = str(exc)

@@ -454,6 +454,12 @@ def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest
 
 
+def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole chain and return every value drawn in the charts, one row per report, item and measure."""
+    _, result = pipeline.run_analytics(spark, data_dir, job_dir(spark, "report_run"))
+    return stages.report_values(spark, result)
+
+
 # --- order-grain trends -------------------------------------------------------------
 
 

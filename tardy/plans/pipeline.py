@@ -15,6 +15,7 @@ from tardy.plans.stages import (
     build_delay_impact,
     build_order_facts,
     build_product_analysis,
+    build_reports,
     build_seller_performance,
 )
 from tardy.sources.tables import RAW_TABLES, REQUIRED_COLUMNS, MissingTableError, conform, read_tables
@@ -25,10 +26,11 @@ STAGE_INPUTS = ("shop_orders", "shoppers", "order_items", "products", "order_rev
 
 
 def run_analytics(spark: SparkSession, raw_dir: str, work_dir: str, fmt: str = "parquet") -> tuple[DataFrame, StageResult]:
-    """Clean the raw tables, then build the nine analysis tables.
+    """Clean the raw tables, build the nine analysis tables, then the report tables behind the charts.
 
     Cleaned tables are written to ``<work_dir>/cleaned`` before any stage
-    reads them; stage tables go to ``<work_dir>/marts``.  Every write
+    reads them; stage tables go to ``<work_dir>/marts`` and report tables
+    to ``<work_dir>/reports``.  Every write
     replaces earlier output, so a rerun after a failed or stopped stage
     gives the same tables.  The fact, delay, seller and product stages
     read only cleaned tables and run as concurrent Spark jobs.  Returns a
@@ -58,6 +60,7 @@ def run_analytics(spark: SparkSession, raw_dir: str, work_dir: str, fmt: str = "
         ]
         for future in futures:
             result.merge(future.result())
+    result.merge(build_reports(spark, result, os.path.join(work_dir, "reports"), fmt))
     manifest = spark.createDataFrame(
         [(name, result.row_counts[name]) for name in STAGE_TABLES], "table_name string, row_count bigint"
     )

@@ -15,8 +15,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tardy.operators import delay, facts, products, quality, sellers
+from tardy.operators import delay, facts, products, quality, reports, sellers
 from tardy.sources.files import read_written, write_table
 
 log = logging.getLogger(__name__)
@@ -41,11 +42,13 @@ class StageResult:
     paths: dict[str, str] = field(default_factory=dict)
     row_counts: dict[str, int] = field(default_factory=dict)
     reports: dict[str, Row] = field(default_factory=dict)
+    schemas: dict[str, T.StructType] = field(default_factory=dict)
 
     def merge(self, other: "StageResult") -> "StageResult":
         self.paths.update(other.paths)
         self.row_counts.update(other.row_counts)
         self.reports.update(other.reports)
+        self.schemas.update(other.schemas)
         return self
 
 
@@ -60,11 +63,14 @@ def _write(result: StageResult, df: DataFrame, output_dir: str, name: str, fmt:
     path = os.path.join(output_dir, name)
     result.row_counts[name] = write_counted(df, path, fmt)
     result.paths[name] = path
+    result.schemas[name] = df.schema
 
 
 def read_stage_table(spark: SparkSession, result: StageResult, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read back a table a stage wrote."""
-    return read_written(spark, result.paths[name], fmt)
+    """Read back a table a stage wrote, with the column types it had."""
+    schema = result.schemas[name]
+    table = read_written(spark, result.paths[name], fmt, schema.names)
+    return table if fmt == "parquet" else table.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
 
 
 def build_order_facts(tables: Mapping[str, DataFrame], output_dir: str, fmt: str = "parquet") -> StageResult:
@@ -125,3 +131,63 @@ def build_product_analysis(
     measures = products.category_measures(segments)
     _write(result, products.category_analysis(measures), output_dir, "product_category_analysis_table", fmt)
     return result
+
+
+# Report tables, and the columns besides text ones that name their rows.
+REPORT_KEYS = {
+    "delay_labels": ("is_delayed",),
+    "delay_bucket_impact": (),
+    "seller_late_histogram": ("bin",),
+    "seller_late_density": ("point",),
+    "seller_risk_counts": (),
+    "top_risky_sellers": ("rank",),
+    "top_categories": ("rank",),
+    "seller_risk_vs_revenue": (),
+    "seller_risk_long": (),
+    "product_revenue_vs_review": (),
+    "product_segment_counts": (),
+    "category_revenue_vs_review": (),
+    "segment_stack_offsets": (),
+}
+
+
+def build_reports(spark: SparkSession, marts: StageResult, output_dir: str, fmt: str = "parquet") -> StageResult:
+    """Write the values behind every chart, from the analysis tables that the other stages wrote."""
+    read = lambda name: read_stage_table(spark, marts, name, fmt)
+    scorecard, segments = read("seller_performance_table"), read("product_analysis_table")
+    measures = products.category_measures(segments)
+    tables = {
+        "delay_labels": delay.delay_labels(read("delay_impact")),
+        "delay_bucket_impact": read("delay_bucket_analysis"),
+        "seller_late_histogram": reports.seller_late_histogram(scorecard),
+        "seller_late_density": reports.seller_late_density(scorecard),
+        "seller_risk_counts": reports.seller_risk_counts(scorecard),
+        "top_risky_sellers": reports.top_risky_sellers(scorecard),
+        "top_categories": reports.top_categories(measures),
+        "seller_risk_vs_revenue": reports.seller_risk_vs_revenue(scorecard),
+        "seller_risk_long": reports.seller_risk_long(sellers.seller_risk_normalized(read("seller_bucket_table"))),
+        "product_revenue_vs_review": reports.product_revenue_vs_review(segments),
+        "product_segment_counts": reports.product_segment_counts(segments),
+        "category_revenue_vs_review": reports.category_revenue_vs_review(measures),
+        "segment_stack_offsets": reports.segment_stack_offsets(measures),
+    }
+    result = StageResult()
+    for name in REPORT_KEYS:
+        _write(result, tables[name], output_dir, name, fmt)
+    return result
+
+
+def report_values(spark: SparkSession, result: StageResult, fmt: str = "parquet") -> DataFrame:
+    """All report tables in one: a row per report, item and measure, with the measure's value.
+
+    An item is named by its key and text columns, joined by ``|``; every other column is a measure.
+    """
+    out = None
+    for name, keys in REPORT_KEYS.items():
+        table = read_stage_table(spark, result, name, fmt)
+        names = [f.name for f in table.schema if f.name in keys or isinstance(f.dataType, T.StringType)]
+        values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in table.columns if c not in names]
+        item = F.concat_ws("|", *[F.col(c).cast("string") for c in names])
+        rows = table.select(F.lit(name).alias("report"), item.alias("item"), F.inline(F.array(*values)))
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -43,7 +43,8 @@ def infer_types(df: DataFrame, keep_text: tuple[str, ...] = ()) -> DataFrame:
     """Give each text column the narrowest of bigint, double, boolean or string.
 
     A column becomes a number when every non-null value casts to it; numbers
-    are tried first because ``1`` also casts to boolean.  Columns named in
+    are tried first because ``1`` also casts to boolean.  A column without
+    any value stays text, and so do columns named in
     ``keep_text`` stay text.  One aggregation decides all columns.
     """
     candidates = [c for c in df.columns if c not in keep_text]
@@ -56,9 +57,11 @@ def infer_types(df: DataFrame, keep_text: tuple[str, ...] = ()) -> DataFrame:
             checks.append(
                 F.count_if(col.isNotNull() & col.try_cast(kind).isNull()).alias(f"{c}\u0000{kind}")
             )
-    row = df.agg(*checks).first()
+    row = df.agg(*checks, *(F.count(c).alias(c) for c in candidates)).first()
     casts = {}
     for c in candidates:
+        if row[c] == 0:
+            continue
         for kind in ("bigint", "double", "boolean"):
             if row[f"{c}\u0000{kind}"] == 0:
                 casts[c] = F.col(c).try_cast(kind)

@@ -140,3 +140,20 @@ def test_clean_directory_cleans_each_csv_and_fails_on_an_empty_folder(spark, scr
         cleaning.clean_directory(spark, empty, os.path.join(scratch, "out2"))
     with pytest.raises(FileNotFoundError):
         cleaning.clean_directory(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "out3"))
+
+
+def test_nan_counts_as_missing_and_deletes_no_rows(spark):
+    df = spark.range(1000).selectExpr("id", "if(id % 5 = 0, 1.5D, double('NaN')) as size")
+    cleaned, plan = cleaning.clean_table(df)
+    assert cleaned.count() == 1000
+    assert plan.null_fractions["size"] == 0.8
+    assert cleaned.where("size is null").count() == 800
+
+
+def test_folder_with_plain_dates_keeps_them_as_midnight(spark, scratch):
+    df = spark.createDataFrame([(i, f"2023-01-{i:02d}") for i in range(1, 29)], "id int, start_date string")
+    df.coalesce(1).write.parquet(os.path.join(scratch, "in", "plan.parquet"))
+    _, results, failures = cleaning.clean_directory(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out"), "parquet")
+    assert not failures
+    rows = cleaning.read_cleaned(spark, os.path.join(scratch, "out"), "plan")
+    assert rows.count() == 28 and str(rows.agg(F.min("start_date")).first()[0]) == "2023-01-01 00:00:00"

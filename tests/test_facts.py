@@ -125,3 +125,18 @@ def test_whole_days_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", original)
     assert results[0] == [("o1", 1), ("o2", 0)]
     assert results[1] == results[0] and results[2] == results[0]
+
+
+def test_days_over_a_clock_change_and_text_with_a_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from tardy.functions import parse_timestamp, whole_days
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        df = spark.createDataFrame([("2018-11-01 11:30:00", "2018-11-04 12:00:00")], "a string, b string")
+        row = df.select(whole_days(parse_timestamp("a"), parse_timestamp("b")).alias("d"), parse_timestamp(F.concat("a", F.lit("\n"))).alias("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.d, row.t) == (3, None)

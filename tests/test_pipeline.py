@@ -50,3 +50,19 @@ def test_run_builds_all_tables_and_reruns_identically(spark, scratch):
     assert result.reports["order_fact_checks"].unique_orders == 4
     again, _ = pipeline.run_analytics(spark, raw, work)
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in manifest.collect()]
+
+
+def test_csv_and_parquet_runs_report_the_same_values(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    _write_raw(spark, raw)
+    values = {}
+    for fmt in ("parquet", "csv"):
+        _, result = pipeline.run_analytics(spark, raw, os.path.join(scratch, fmt), fmt)
+        values[fmt] = sorted(tuple(r) for r in stages.report_values(spark, result, fmt).fillna(-1.0).collect())
+    assert values["csv"] == values["parquet"]
+    top = [r for r in values["csv"] if r[0] == "top_risky_sellers" and r[1].startswith("1|") and r[2] == "total_orders"]
+    assert len(top) == 1 and top[0][3] >= 1
+    assert {r[0] for r in values["csv"]} == set(stages.REPORT_KEYS)
+    report = spark.read.parquet(os.path.join(scratch, "csv", "cleaned_report"))
+    status = report.where("table_name = 'shop_orders' and column_name = 'order_purchase_timestamp'").first()
+    assert (status.type_before, status.type_after, status.nulls_before, status.nulls_after, status.kept) == ("string", "timestamp", 0, 0, True)
