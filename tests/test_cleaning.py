@@ -17,21 +17,20 @@ def _clean(spark, rows, schema, name="t"):
 
 
 def test_date_named_text_becomes_timestamp_and_bad_text_null(spark):
-    # 'baddate' is deliberately corrupted text, made up for the test.
-    rows = [("2023-01-01 00:00:00",), ("2023-12-31 10:30:00",), ("baddate",)] + [("2023-06-01 00:00:00",)] * 97
-    _, cleaned, plan = _clean(spark, rows, "purchase_date string")
-    assert isinstance(cleaned.schema["purchase_date"].dataType, T.TimestampNTZType)
-    assert plan.parsed == ["purchase_date"]
-    # 1 null in 100 rows is under 5%, so the row with the bad date goes.
-    assert cleaned.count() == 99
+    # 'early May' stands for text that is no timestamp, made up for the test.
+    rows = [(f"2021-05-{1 + k % 28:02d} 08:{k % 60:02d}:00",) for k in range(39)] + [("early May",)]
+    _, cleaned, plan = _clean(spark, rows, "shipped_at string")
+    assert isinstance(cleaned.schema["shipped_at"].dataType, T.TimestampNTZType)
+    assert plan.parsed == ["shipped_at"]
+    # 1 null in 40 rows is under 5%, so the row with the bad text goes.
+    assert cleaned.count() == 39
 
 
 def test_few_distinct_strings_are_categorical(spark):
-    rows = [("enabled", "a", "x0"), ("disabled", "a", "x1"), ("running", "a", "x2")]
-    _, cleaned, plan = _clean(spark, rows, "status string, constant string, label string")
-    assert plan.categorical == {"status": 3, "label": 3}
-    assert cleaned.schema["status"].metadata.get("categorical") is True
-    assert "constant" not in plan.categorical
+    rows = [(("oak", "ash")[k % 2], "wood", f"plank {k}") for k in range(12)]
+    _, cleaned, plan = _clean(spark, rows, "tree string, constant string, label string")
+    assert plan.categorical == {"tree": 2}
+    assert cleaned.schema["tree"].metadata.get("categorical") is True
 
 
 def test_categorical_needs_two_to_nine_values(spark):
@@ -41,13 +40,13 @@ def test_categorical_needs_two_to_nine_values(spark):
 
 
 def test_integer_widths(spark):
-    rows = [(1, -5, 70_000), (5, 100, 1), (200, 3, 2)]
-    _, cleaned, plan = _clean(spark, rows, "count bigint, delta bigint, big bigint")
-    assert plan.integer_types["count"] == ("uint8", "smallint")
-    assert plan.integer_types["delta"] == ("int8", "tinyint")
-    assert plan.integer_types["big"] == ("uint32", "bigint")
-    assert cleaned.schema["count"].dataType == T.ShortType()
-    assert [r["count"] for r in cleaned.orderBy("count").collect()] == [1, 5, 200]
+    rows = [(0, -128, 65_536), (255, 127, 4_294_967_295), (31, 0, 9)]
+    _, cleaned, plan = _clean(spark, rows, "shelf bigint, change bigint, stock bigint")
+    assert plan.integer_types["shelf"] == ("uint8", "smallint")
+    assert plan.integer_types["change"] == ("int8", "tinyint")
+    assert plan.integer_types["stock"] == ("uint32", "bigint")
+    assert cleaned.schema["shelf"].dataType == T.ShortType()
+    assert [r["shelf"] for r in cleaned.orderBy("shelf").collect()] == [0, 31, 255]
 
 
 def test_integer_column_with_null_stays_wide(spark):
@@ -58,16 +57,16 @@ def test_integer_column_with_null_stays_wide(spark):
 
 
 def test_column_exactly_ninety_percent_null_is_dropped(spark):
-    rows = [(float(k) if k == 0 else None, k) for k in range(10)]
-    _, cleaned, plan = _clean(spark, rows, "purchase_date double, id bigint")
-    assert plan.dropped == ["purchase_date"]
-    assert cleaned.columns == ["id"] and cleaned.count() == 10
+    rows = [(k, "note" if k % 10 == 3 else None) for k in range(40)]
+    _, cleaned, plan = _clean(spark, rows, "row bigint, remark string")
+    assert plan.dropped == ["remark"]
+    assert cleaned.columns == ["row"] and cleaned.count() == 40
 
 
-def test_twenty_percent_null_keeps_rows(spark):
-    rows = [(k, None if k < 2 else 1.0) for k in range(10)]
-    _, cleaned, _ = _clean(spark, rows, "id bigint, score double")
-    assert cleaned.count() == 10
+def test_a_quarter_null_keeps_rows(spark):
+    rows = [(k, None if k % 4 == 0 else k / 2) for k in range(24)]
+    _, cleaned, _ = _clean(spark, rows, "row bigint, weight double")
+    assert cleaned.count() == 24
 
 
 def test_exactly_five_percent_keeps_rows_and_four_percent_drops(spark):
@@ -124,16 +123,16 @@ def test_clean_directory_cleans_each_csv_and_fails_on_an_empty_folder(spark, scr
 
     src = os.path.join(scratch, "raw")
     os.makedirs(src)
-    with open(os.path.join(src, "orders.csv"), "w") as fh:
-        fh.write("id,status\n1,a\n2,b\n")
-    with open(os.path.join(src, "customers.csv"), "w") as fh:
-        fh.write("id,status\n3,x\n4,y\n")
+    with open(os.path.join(src, "harbours.csv"), "w") as fh:
+        fh.write("harbour,depth,crane\nKiel,9.5,yes\nBari,,no\nCork,12,no\n")
+    with open(os.path.join(src, "ships.csv"), "w") as fh:
+        fh.write("ship,tons\nAda,800\n")
     with open(os.path.join(src, "notes.txt"), "w") as fh:
         fh.write("not a table\n")
     summary, results, failures = cleaning.clean_directory(spark, src, os.path.join(scratch, "out"))
-    assert sorted(results) == ["customers", "orders"] and failures == {}
-    assert sorted(os.listdir(os.path.join(scratch, "out"))) == ["customers_cleaned", "orders_cleaned"]
-    assert {r.dataset: r.final_rows for r in summary.collect()} == {"orders": 2, "customers": 2}
+    assert sorted(results) == ["harbours", "ships"] and failures == {}
+    assert sorted(os.listdir(os.path.join(scratch, "out"))) == ["harbours_cleaned", "ships_cleaned"]
+    assert {r.dataset: (r.final_rows, r.final_cols) for r in summary.collect()} == {"harbours": (3, 3), "ships": (1, 2)}
     empty = os.path.join(scratch, "empty")
     os.makedirs(empty)
     with pytest.raises(FileNotFoundError):

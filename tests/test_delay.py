@@ -17,25 +17,27 @@ def _tables(spark, delays, scores, values):
     return o, i, r, p
 
 
-def test_worked_delay_impact_example(spark):
-    tables = _tables(spark, [2, 5, -2], [2, 4, 5], [100.0, 200.0, 150.0])
-    rows = {r.is_delayed: r for r in delay.delay_impact(*tables).collect()}
-    assert rows[True].avg_review_score == pytest.approx(3.0)
-    assert rows[True].avg_revenue == pytest.approx(150.0)
-    assert rows[True].total_revenue == pytest.approx(300.0)
-    assert rows[True].total_order == 2
-    assert (rows[False].avg_review_score, rows[False].total_revenue, rows[False].total_order) == (5.0, 150.0, 1)
-
-
-def test_worked_bucket_example_keeps_empty_buckets(spark):
-    tables = _tables(spark, [2, 5, -2], [2, 4, 5], [100.0, 200.0, 150.0])
-    rows = [tuple(r) for r in delay.delay_bucket_impact(*tables).collect()]
-    assert [r[0] for r in rows] == ["On Time", "1-3 Days", "4-7 Days", "8-30 Days", "30+ Days"]
-    assert rows[0][1:] == (5.0, 150.0, 150.0, 1)
-    assert rows[1][1:] == (2.0, 100.0, 100.0, 1)
-    assert rows[2][1:] == (4.0, 200.0, 200.0, 1)
-    assert rows[3][1:] == (None, None, 0.0, 0)
-    assert rows[4][1:] == (None, None, 0.0, 0)
+def _five_orders(spark):
+    return _tables(spark, [1, 12, 6, 0, -4], [4, 1, 3, 5, 4], [31.0, 75.5, 12.25, 64.0, 8.0])
+
+
+def test_delay_impact_of_five_orders(spark):
+    rows = {r.is_delayed: r for r in delay.delay_impact(*_five_orders(spark)).collect()}
+    late, other = rows[True], rows[False]
+    assert (late.avg_review_score, late.avg_revenue) == pytest.approx((8 / 3, 118.75 / 3))
+    assert (late.total_revenue, late.total_order) == (118.75, 3)
+    assert (other.avg_review_score, other.avg_revenue, other.total_revenue, other.total_order) == (4.5, 36.0, 72.0, 2)
+
+
+def test_empty_bucket_is_a_row(spark):
+    rows = [tuple(r) for r in delay.delay_bucket_impact(*_five_orders(spark)).collect()]
+    assert rows == [
+        ("On Time", 4.5, 36.0, 72.0, 2),
+        ("1-3 Days", 4.0, 31.0, 31.0, 1),
+        ("4-7 Days", 3.0, 12.25, 12.25, 1),
+        ("8-30 Days", 1.0, 75.5, 75.5, 1),
+        ("30+ Days", None, None, 0.0, 0),
+    ]
 
 
 def test_bucket_edges_are_right_closed(spark):

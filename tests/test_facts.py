@@ -28,22 +28,17 @@ def test_delay_is_a_difference_of_floored_durations(spark):
     assert row.is_delayed is True and row.is_early is False
 
 
-def test_worked_order_fact_example(spark):
-    o = b.orders(
-        spark,
-        [
-            ("o1", "2023-01-01 00:00:00", "2023-01-10 00:00:00", "2023-01-08 00:00:00", "2023-01-02 00:00:00"),
-            ("o2", "2023-01-05 00:00:00", "2023-01-08 00:00:00", "2023-01-10 00:00:00", "2023-01-06 00:00:00"),
-        ],
-    )
-    i = b.items(spark, [("o1", "p1", "s1", 100.0), ("o2", "p2", "s2", 200.0)])
-    s = b.shoppers(spark, ["c_o1", "c_o2"])
-    rows = {r.order_id: r for r in facts.order_facts(o, s, i).collect()}
-    assert (rows["o1"].order_approval_delay, rows["o1"].delivery_days, rows["o1"].estimated_delivery_days) == (1, 9, 7)
-    assert (rows["o1"].delivery_delay_days, rows["o1"].is_delayed, rows["o1"].is_early) == (2, True, False)
-    assert (rows["o2"].order_approval_delay, rows["o2"].delivery_days, rows["o2"].estimated_delivery_days) == (1, 3, 5)
-    assert (rows["o2"].delivery_delay_days, rows["o2"].is_delayed, rows["o2"].is_early) == (-2, False, True)
-    assert rows["o1"].customer_city == "some city"
+def test_order_facts_count_whole_days(spark):
+    # Delivered after 17 days and 10 hours against 10 days and 15 hours, and after 1 day against 13.
+    late = ("late", "2021-05-03 08:15:00", "2021-05-20 19:00:00", "2021-05-14 00:00:00", "2021-05-03 20:00:00")
+    early = ("early", "2021-05-07 22:00:00", "2021-05-09 09:00:00", "2021-05-21 00:00:00", "2021-05-09 21:00:00")
+    i = b.items(spark, [("late", "rake", "shop", 80.0), ("early", "drum", "stall", 35.0)])
+    facts_of = facts.order_facts(b.orders(spark, [late, early]), b.shoppers(spark, ["c_late", "c_early"]), i)
+    rows = {r.order_id: r for r in facts_of.collect()}
+    days = lambda r: (r.order_approval_delay, r.delivery_days, r.estimated_delivery_days, r.delivery_delay_days, r.is_delayed, r.is_early)
+    assert days(rows["late"]) == (0, 17, 10, 7, True, False)
+    assert days(rows["early"]) == (1, 1, 13, -12, False, True)
+    assert rows["late"].customer_city == "some city"
 
 
 def test_missing_or_bad_delivery_gives_null_delay_and_false_flags(spark):

@@ -12,41 +12,37 @@ from tardy.operators.stats import exact_median
 from tests import builders as b
 
 
-def _worked_tables(spark):
-    i = b.items(
-        spark,
-        [("o1", "p1", "s1", 200.0), ("o2", "p2", "s1", 200.0), ("o3", "p3", "s1", 50.0), ("o4", "p4", "s1", 50.0)],
-    )
-    p = b.products(spark, [("p1", "electronics"), ("p2", "electronics"), ("p3", "books"), ("p4", "books")])
-    r = b.reviews(spark, [("o1", 5), ("o2", 2), ("o3", 5), ("o4", 2)])
-    return i, p, r
-
-
-def test_worked_thresholds_and_segments(spark):
-    i, p, r = _worked_tables(spark)
-    metrics = products.product_metrics(products.line_review_rows(i, r))
-    t = products.segment_thresholds(metrics).first()
-    assert (t.revenue_threshold, t.review_threshold) == (125.0, 3.5)
+def _five_products(spark):
+    # Revenue 90, 70, 40, 20 and 10, so the median is 40; reviews 4, 1, 3, 5 and 2, so the mean is 3.
+    lines = [("a", "rake", 80.0, 10.0, 4), ("b", "hose", 70.0, 0.0, 1), ("c", "drum", 35.0, 5.0, 3), ("d", "seed", 12.0, 8.0, 5), ("e", "flute", 9.0, 1.0, 2)]
+    i = b.items(spark, [(order, product, "shop", price, freight) for order, product, price, freight, _ in lines])
+    p = b.products(spark, [("rake", "garden"), ("hose", "garden"), ("seed", "garden"), ("drum", "music"), ("flute", "music")])
+    return i, p, b.reviews(spark, [(line[0], line[4]) for line in lines])
+
+
+def test_thresholds_and_segments_of_five_products(spark):
+    i, p, r = _five_products(spark)
+    t = products.segment_thresholds(products.product_metrics(products.line_review_rows(i, r))).first()
+    assert (t.revenue_threshold, t.review_threshold) == (40.0, 3.0)
     seg = {row.product_id: row.product_segment for row in products.build_product_segments(i, p, r).collect()}
     assert seg == {
-        "p1": "High Revenue & High Review",
-        "p2": "High Revenue but Low Review",
-        "p3": "Low Revenue but High Review",
-        "p4": "Low Revenue & Low Review",
+        "rake": "High Revenue & High Review",
+        "drum": "High Revenue & High Review",
+        "hose": "High Revenue but Low Review",
+        "seed": "Low Revenue but High Review",
+        "flute": "Low Revenue & Low Review",
     }
 
 
-def test_worked_category_table(spark):
-    i, p, r = _worked_tables(spark)
-    table = products.category_analysis(products.category_measures(products.build_product_segments(i, p, r)))
-    rows = {row.product_category_name: row.asDict() for row in table.collect()}
-    e, bk = rows["electronics"], rows["books"]
-    assert (e["total_category_revenue"], e["revenue_share"], e["revenue_per_sale"]) == pytest.approx((400.0, 0.8, 200.0))
-    assert (e["star_share"], e["risky_share"], e["opportunity_share"], e["low_value_share"]) == (0.5, 0.5, 0.0, 0.0)
-    assert (e["risky_product_pct"], e["star_product_pct"]) == (0.0, 0.5)
-    assert (bk["total_category_revenue"], bk["revenue_share"], bk["revenue_per_sale"]) == pytest.approx((100.0, 0.2, 50.0))
-    assert (bk["star_share"], bk["risky_share"], bk["opportunity_share"], bk["low_value_share"]) == (0.0, 0.0, 0.5, 0.5)
-    assert (bk["risky_product_pct"], bk["star_product_pct"]) == (0.5, 0.0)
+def test_category_table_of_five_products(spark):
+    table = products.category_analysis(products.category_measures(products.build_product_segments(*_five_products(spark))))
+    rows = {row.product_category_name: row for row in table.collect()}
+    measures = lambda r: (r.total_category_revenue, r.revenue_share, r.revenue_per_sale)
+    shares = lambda r: (r.star_share, r.risky_share, r.opportunity_share, r.low_value_share, r.risky_product_pct, r.star_product_pct)
+    assert measures(rows["garden"]) == pytest.approx((180.0, 18 / 23, 60.0))
+    assert shares(rows["garden"]) == pytest.approx((1 / 3, 1 / 3, 1 / 3, 0.0, 0.0, 1 / 3))
+    assert measures(rows["music"]) == pytest.approx((50.0, 5 / 23, 25.0))
+    assert shares(rows["music"]) == pytest.approx((0.5, 0.0, 0.0, 0.5, 0.5, 0.5))
 
 
 def test_revenue_includes_freight_and_second_review_doubles_it(spark):
