@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tardy.llm.storage import saved
+
 #: Longest character n-gram, log frequency of what a language lacks, and distinct words that a task remembers.
 LONGEST, MISSING, REMEMBERED = 5, log(1e-7), 1_000_000
 UNKNOWN = "und"
@@ -60,7 +62,7 @@ def train(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "
     known = docs.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text"), F.col(f"`{id}`").alias("id")).where("lang is not null and text is not null")
     sizes = known.groupBy("lang").agg((1_000_000 * per_language / F.count("*")).alias("share"))
     sample = known.join(F.broadcast(sizes), "lang").where(F.expr("pmod(xxhash64(id), 1000000) < share")).select("lang", "text")
-    counts = sample.mapInArrow(_count, "lang string, kind int, item string, n long").groupBy("kind", "item", "lang").agg(F.sum("n").alias("n"))
+    counts = saved(sample.mapInArrow(_count, "lang string, kind int, item string, n long").groupBy("kind", "item", "lang").agg(F.sum("n").alias("n")))
     items = counts.groupBy("kind", "item").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
     top = [items.where(F.col("kind") == k).orderBy(F.desc("total"), "item").limit(most).collect() for k in (0, 1)]
     languages = sorted({x for rows in top for r in rows for x in r["by"]})
