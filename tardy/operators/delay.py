@@ -225,9 +225,9 @@ def payment_type_delay_impact(orders: DataFrame, reviews: DataFrame, payments: D
 def repeat_purchase_after_late(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Do persons come back after a late first delivery?
 
-    Per person (``customer_unique_id``), the first order is the one with
-    the earliest purchase, ties broken by the smaller order id.  Persons
-    are grouped by whether that first delivery was late: ``persons``,
+    Per person (``customer_unique_id``), the first delivery is the earliest
+    one, ties broken by the smaller order id.  Persons are grouped by
+    whether it was late, with null for those who never got one: ``persons``,
     ``repeat_persons`` (more than one order) and ``repeat_share``.  Only
     orders with a known shopper and a parseable purchase time count.
     Everything is aggregation, so a person with very many orders is
@@ -236,8 +236,9 @@ def repeat_purchase_after_late(orders: DataFrame, shoppers: DataFrame) -> DataFr
     people = conform(shoppers, "shoppers").select("customer_id", "customer_unique_id")
     timed = order_timings(orders).where(F.col("order_purchase_timestamp").isNotNull())
     located = timed.join(people, "customer_id", "inner").where(F.col("customer_unique_id").isNotNull())
+    delivered = F.col("order_delivered_customer_date")
     per_person = located.groupBy("customer_unique_id").agg(
-        F.min(F.struct("order_purchase_timestamp", "order_id", "is_delayed")).alias("_first"),
+        F.min(F.when(delivered.isNotNull(), F.struct(delivered, "order_id", "is_delayed"))).alias("_first"),
         F.count(F.lit(1)).alias("n_orders"),
     )
     return per_person.groupBy(F.col("_first.is_delayed").alias("first_delivery_late")).agg(

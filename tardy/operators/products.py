@@ -11,12 +11,13 @@ a missing review score is low.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardy.functions.expressions import attach_one_row, money
 from tardy.operators.facts import at_least_one, review_summary
 from tardy.operators.stats import exact_median
+from tardy.sources.files import materialized
 from tardy.sources.tables import conform
 
 SEGMENT_LABELS = (
@@ -163,7 +164,7 @@ def product_segments(metrics: DataFrame, products: DataFrame, thresholds: DataFr
 
 def build_product_segments(items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Product metrics, thresholds and segments from the raw tables."""
-    metrics = product_metrics(line_review_rows(items, reviews))
+    metrics = materialized(product_metrics(line_review_rows(items, reviews)))
     return product_segments(metrics, products, segment_thresholds(metrics))
 
 
@@ -171,30 +172,51 @@ def _categorised(segments: DataFrame) -> DataFrame:
     return segments.where(F.col("product_category_name").isNotNull())
 
 
-def category_measures(segments: DataFrame) -> DataFrame:
-    """Every per-category column of the category analysis table, in one aggregation."""
-    seg = F.col("product_segment")
-    rolled = _categorised(segments).groupBy("product_category_name").agg(
+def with_category(metrics: DataFrame, products: DataFrame) -> DataFrame:
+    """Product metrics with each product's category."""
+    return metrics.join(conform(products, "products").select("product_id", "product_category_name"), "product_id", "left")
+
+
+def category_totals(rated: DataFrame, *more: Column) -> DataFrame:
+    """Per category: revenue, mean product review, sales, products and revenue per sale, and further aggregates."""
+    rolled = _categorised(rated).groupBy("product_category_name").agg(
         F.sum(F.col("total_revenue").cast("decimal(38,3)")).alias("_revenue"),
         F.avg("average_review_score").alias("average_review_score"),
-        F.sum("total_sales").alias("total_sales"),
+        F.sum("total_sales").cast("bigint").alias("total_sales"),
         F.count(F.lit(1)).alias("total_products"),
+        *more,
+    )
+    revenue = F.col("_revenue").cast("double")
+    return rolled.withColumns(
+        {"total_category_revenue": revenue, "revenue_per_sale": F.try_divide(revenue, F.col("total_sales"))}
+    )
+
+
+def with_revenue_share(totals: DataFrame) -> DataFrame:
+    """Add each category's share of the revenue of all categories."""
+    both = attach_one_row(totals, totals.agg(F.sum("_revenue").cast("double").alias("_total_revenue")))
+    return both.withColumn("revenue_share", F.try_divide(F.col("total_category_revenue"), F.col("_total_revenue")))
+
+
+def category_measures(segments: DataFrame) -> DataFrame:
+    """Every per-category column of the category analysis table, in one aggregation."""
+    seg = F.col("product_segment")
+    products = F.col("total_products")
+    totals = category_totals(
+        segments,
         F.count_if(seg == STAR).alias("high_revenue_high_review"),
         F.count_if(seg == RISKY).alias("high_revenue_low_review"),
         F.count_if(seg == OPPORTUNITY).alias("low_revenue_high_review"),
         F.count_if(seg == LOW_VALUE).alias("low_revenue_low_review"),
     )
-    total = F.col("_total_revenue")
-    products = F.col("total_products")
-    rolled = attach_one_row(rolled, rolled.agg(F.sum("_revenue").alias("_total_revenue")))
-    return rolled.select(
+    return with_revenue_share(totals).select(
         "product_category_name",
-        F.col("_revenue").cast("double").alias("total_category_revenue"),
+        "total_category_revenue",
         "average_review_score",
-        F.col("total_sales").cast("bigint").alias("total_sales"),
-        F.col("total_products").cast("bigint").alias("total_products"),
-        F.try_divide(F.col("_revenue").cast("double"), total.cast("double")).alias("revenue_share"),
-        F.try_divide(F.col("_revenue").cast("double"), F.col("total_sales")).alias("revenue_per_sale"),
+        "total_sales",
+        "total_products",
+        "revenue_share",
+        "revenue_per_sale",
         (F.col("high_revenue_high_review") / products).alias("star_share"),
         (F.col("high_revenue_low_review") / products).alias("risky_share"),
         (F.col("low_revenue_low_review") / products).alias("low_value_share"),
@@ -208,9 +230,9 @@ def category_measures(segments: DataFrame) -> DataFrame:
     )
 
 
-def category_rollup(measures: DataFrame) -> DataFrame:
+def category_rollup(totals: DataFrame) -> DataFrame:
     """Per category: revenue, mean product review, sales, products, revenue per sale."""
-    return measures.select(
+    return totals.select(
         "product_category_name",
         "total_category_revenue",
         "average_review_score",

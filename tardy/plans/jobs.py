@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tardy.operators import cleaning, delay, facts, products, quality, reports, sellers
 from tardy.plans import pipeline, stages
 from tardy.session import job_dir
+from tardy.sources.files import materialized
 from tardy.sources.tables import RAW_TABLES, load_stage, read_table, read_tables
 
 ORDER_TIME_COLUMNS = facts.ORDER_TIME_COLUMNS
@@ -189,7 +190,7 @@ def product_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median product revenue and mean product review."""
-    return products.segment_thresholds(_metrics(spark, data_dir))
+    return products.segment_thresholds(materialized(_metrics(spark, data_dir)))
 
 
 def approx_segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,12 +205,16 @@ def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: revenue, mean review, sales, products, revenue per sale."""
-    return products.category_rollup(_categories(spark, data_dir))
+    (prods,) = _tables(spark, data_dir, "products")
+    rated = products.with_category(_metrics(spark, data_dir), prods)
+    return products.category_rollup(products.category_totals(rated))
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of categorised revenue."""
-    return products.category_revenue_share(_categories(spark, data_dir))
+    (prods,) = _tables(spark, data_dir, "products")
+    rated = products.with_category(_metrics(spark, data_dir), prods)
+    return products.category_revenue_share(products.with_revenue_share(materialized(products.category_totals(rated))))
 
 
 def category_segment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

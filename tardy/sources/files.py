@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tardy.session import job_dir
+
 # Text read as missing in a CSV export, besides an empty field.
 CSV_NULL_TOKENS = ("", "NA", "N/A", "null", "NaN")
 
@@ -132,3 +136,13 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet", columns:
     if columns is None:
         raise ValueError("reading CSV output back needs the column names")
     return read_csv_folder_as_text(spark, path, columns)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write a table to a new folder below ``spark.checkpoint.dir`` and return it as read from there.
+
+    For a result that several later steps use, so that its inputs are read once.
+    """
+    path = job_dir(df.sparkSession, "intermediate", uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -197,6 +197,7 @@ def start_incremental_delay_impact(
     output_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the delay summary current with per-batch work proportional to the batch.
 
@@ -205,7 +206,7 @@ def start_incremental_delay_impact(
     totals are kept below ``<output_path>_totals``; the summary table at
     ``output_path`` is rewritten after each batch.
     """
-    streams = {name: file_stream(spark, paths[name], schemas[name]) for name in paths}
+    streams = {name: file_stream(spark, paths[name], schemas[name], max_files_per_trigger) for name in paths}
     rows = tagged_rows(streams["shop_orders"], streams["order_items"], streams["order_reviews"], streams["order_payments"])
     deltas = rows.groupBy("order_id").applyInPandasWithState(
         order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -416,6 +417,7 @@ def start_incremental_seller_scorecard(
     output_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the seller scorecard current from per-order state changes.
 
@@ -425,7 +427,7 @@ def start_incremental_seller_scorecard(
     and distinct delay, so they grow with sellers and delay range, not
     with orders.
     """
-    streams = {name: file_stream(spark, paths[name], schemas[name]) for name in paths}
+    streams = {name: file_stream(spark, paths[name], schemas[name], max_files_per_trigger) for name in paths}
     rows = seller_tagged_rows(
         streams["shop_orders"], streams["order_items"], streams["order_reviews"], streams["order_payments"]
     )

@@ -39,14 +39,15 @@ ROW_KIND = "_row_kind"
 LINE_ROW, ORDER_ROW = "line", "order"
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file stream over a folder, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("latestFirst", "false")
-        .parquet(path)
-    )
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over a folder, oldest files first.
+
+    A micro-batch takes all files that wait, or at most ``max_files_per_trigger`` of them.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
 
 def _trigger(writer, available_now: bool):
@@ -89,10 +90,11 @@ def start_order_facts(
     orders_schema: StructType,
     items_schema: StructType,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append finished order fact rows to ``output_path`` as orders and lines arrive."""
-    orders = file_stream(spark, orders_path, orders_schema)
-    items = file_stream(spark, items_path, items_schema)
+    orders = file_stream(spark, orders_path, orders_schema, max_files_per_trigger)
+    items = file_stream(spark, items_path, items_schema, max_files_per_trigger)
     rows = order_fact_rows(orders, items, shoppers)
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now).start(output_path)
@@ -128,6 +130,7 @@ def start_delay_impact(
     output_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the delayed versus not-delayed summary current as the four tables stream in.
 
@@ -136,7 +139,7 @@ def start_delay_impact(
     row per order; after each micro-batch the summary is recomputed from
     the complete per-order table and replaces the output.
     """
-    streams = {name: file_stream(spark, paths[name], schemas[name]) for name in paths}
+    streams = {name: file_stream(spark, paths[name], schemas[name], max_files_per_trigger) for name in paths}
     summary = facts.order_summary(
         streams["shop_orders"], streams["order_reviews"], streams["order_payments"], streams["order_items"]
     )
@@ -240,9 +243,10 @@ def start_seller_scorecard(
     output_path: str,
     checkpoint_path: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the seller scorecard current as the four order tables stream in."""
-    streams = {name: file_stream(spark, paths[name], schemas[name]) for name in paths}
+    streams = {name: file_stream(spark, paths[name], schemas[name], max_files_per_trigger) for name in paths}
     state = order_seller_state(
         streams["shop_orders"], streams["order_items"], streams["order_reviews"], streams["order_payments"]
     )
@@ -269,9 +273,10 @@ def start_null_profile(
     output_root: str,
     checkpoint_root: str,
     available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep one table's null counts current; the profile of all tables is read with :func:`read_null_profile`."""
-    stream = file_stream(spark, path, schema)
+    stream = file_stream(spark, path, schema, max_files_per_trigger)
     counts = [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(stream.columns)]
     totals = stream.agg(F.count(F.lit(1)).alias("rows"), *counts)
     columns = list(stream.columns)

@@ -114,3 +114,13 @@ def test_review_delay_fit_is_null_without_delay_variance(spark):
     tables = _tables(spark, [2, 2], [1, 5], [1.0, 1.0])
     row = delay.review_delay_fit(*tables).first()
     assert row.n_rows == 2 and row.slope is None and row.r_squared is None
+
+
+def test_first_delivery_decides_the_group_of_a_person(spark):
+    """One person's first order never arrives and the second is late; another never gets a delivery."""
+    late, on_time, never = (b.day(20), b.day(10)), (b.day(9), b.day(10)), (None, b.day(10))
+    rows = [("o1", b.day(1), *never), ("o2", b.day(2), *late), ("o3", b.day(1), *never), ("o4", b.day(1), *on_time)]
+    people = [("c_o1", "ann"), ("c_o2", "ann"), ("c_o3", "bob"), ("c_o4", "eve")]
+    shoppers = spark.createDataFrame([(c, u, 1, "x", "SP") for c, u in people], b.SHOPPERS_SCHEMA)
+    found = delay.repeat_purchase_after_late(b.orders(spark, rows), shoppers).collect()
+    assert {tuple(r) for r in found} == {(True, 1, 1, 1.0), (None, 1, 0, 0.0), (False, 1, 0, 0.0)}

@@ -122,3 +122,12 @@ def test_weighted_product_metrics_equal_brute_force(spark):
         assert (row.average_review_score is None) == (ref.score is None)
         if ref.score is not None:
             assert row.average_review_score == pytest.approx(ref.score)
+
+
+def test_category_totals_agree_with_the_analysis_table(spark):
+    i, p, r = _five_products(spark)
+    metrics = products.product_metrics(products.line_review_rows(i, r))
+    totals = products.with_revenue_share(products.category_totals(products.with_category(metrics, p)))
+    full = products.category_measures(products.build_product_segments(i, p, r))
+    for table in (products.category_rollup, products.category_revenue_share):
+        assert sorted(map(tuple, table(totals).collect())) == sorted(map(tuple, table(full).collect()))
