@@ -81,7 +81,9 @@ def index_entries(hashes: np.ndarray, owner: np.ndarray, size: np.ndarray, perce
     band = np.floor(np.log2(np.maximum(size, 1))).astype(np.int64) + upper
     here = (size * 100 >= percent << band) & (size > 0) if upper else size > 0
     segments, twice = (np.array([p[k] for p in plans])[band] for k in (0, 1))
-    need = np.where(here, (size * (100 - percent) // percent if upper else 2 * size * (100 - percent) // (100 + percent)) + 1, 0)
+    # Of all similar sets that the band can hold, the largest one differs most.
+    largest = np.minimum(size * 100 // percent, (2 << band) - 1)
+    need = np.where(here, (size + largest) * (100 - percent) // (100 + percent) + 1, 0)
     keep = here[owner]
     hashes, owner = hashes[keep], owner[keep]
     base = np.cumsum(np.where(here, segments, 0)) - np.where(here, segments, 0)

@@ -22,6 +22,15 @@ def test_components_equal_those_of_all_pairs(spark):
     assert result(jaccard_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))) == expected(rows)
 
 
+def test_a_text_is_linked_with_a_longer_copy_at_the_limit(spark):
+    # Texts made up for the test: n words, and the same with a third more shingles, which makes a similarity of 0.75.
+    sizes = [(13, 3)] * 300 + [(22, 6)] * 300 + [(40, 12)] * 100
+    texts = [[f"w{i}x{k}" for k in range(n + more)] for i, (n, more) in enumerate(sizes)]
+    rows = [(2 * i + longer, " ".join(t if longer else t[:n])) for i, (t, (n, _)) in enumerate(zip(texts, sizes)) for longer in (0, 1)]
+    got = result(jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: component for i, (_, component) in got.items()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_a_large_group_of_near_copies_is_compared_in_blocks(spark):
     rows = list(enumerate(near_copies(8, 3, 0, 0)))
     base = " ".join(f"w{i}" for i in range(60))
