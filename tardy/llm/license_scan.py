@@ -23,15 +23,18 @@ NOTICES = {
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial License."],
     "cc-by-nd": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives License."],
     "public-domain": ["This work is released into the public domain.", "Dedicated to the public domain under CC0."],
-    "reserved": ["Copyright 2020. All rights reserved.", "No part may be reproduced without written permission of the copyright holder."],
+    "reserved": ["All rights reserved.", "Copyright 2020. All rights reserved.", "No part may be reproduced without written permission of the copyright holder."],
 }
 UNKNOWN = "unknown"
 #: Words in the longest n-gram.
 LONGEST = 3
+#: Words that tell of a licence wherever they stand, and words at which a telling phrase neither starts nor ends.
+NAMES = set("agpl apache bsd cc cc0 copyright gnu gpl lgpl license licensed mit mozilla mpl redistribute redistribution spdx".split())
+FILLERS = set("0 a all and any are be by can except for in into is may no not of or the this to under with without you".split())
 
 
 class LicenseModel(NamedTuple):
-    """Weights of each n-gram for every family, the words that one of them must hold, and the least probability that counts."""
+    """Weights of each n-gram for every family, the words and phrases of which a notice holds one, and the least probability that counts."""
 
     families: list[str]
     bias: list[float]
@@ -51,6 +54,16 @@ def _grams(words: Column) -> Column:
     return F.concat(words, *map(run, range(2, LONGEST + 1)))
 
 
+def _runs(words: list[str], least: int = 1) -> list[str]:
+    """Runs of `least` to LONGEST words, as text."""
+    return [" ".join(words[i : i + n]) for n in range(least, LONGEST + 1) for i in range(len(words) - n + 1)]
+
+
+def _sign(signals: list[str]) -> str:
+    """Pattern of a text that holds one of the words and phrases, whatever separates the words of a phrase."""
+    return r"(?i)(?<![\p{L}0-9])(?:" + "|".join(s.replace(" ", r"[^\p{L}0-9]+") for s in signals) + r")(?![\p{L}0-9])"
+
+
 def _paragraphs(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(F.explode(F.split(F.col(f"`{text}`"), r"[\r\n]+")).alias("paragraph")).where("paragraph != ''")
 
@@ -58,32 +71,34 @@ def _paragraphs(docs: DataFrame, text: str) -> DataFrame:
 def train(docs: DataFrame, text: str = "text", id: str = "doc_id", background: int = 1_000, penalty: float = 0.002) -> LicenseModel:
     """Fit the classifier on the notice templates against paragraphs of the corpus.
 
-    The paragraphs of about `background` documents, chosen by a hash of their ids, stand for the unknown class. Words that they
-    use don't count as signs of a licence, unless they come with a word that does. Notices among them are told apart by the word "licen[cs]e".
+    The names of licences and the phrases of the templates are signs of a licence in any corpus. Other words of the templates
+    are signs only if ordinary paragraphs don't use them. Those are the paragraphs without a name or phrase in about
+    `background` documents, chosen by a hash of their ids.
     """
     spark: SparkSession = docs.sparkSession
     share = min(1.0, background / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64(F.col(f"`{id}`")), F.lit(1_000_000)) < int(1_000_000 * share))
-    plain = _paragraphs(sample, text).where(~F.lower("paragraph").rlike("licen[cs]e|copyright|rights reserved|public domain"))
-    plain = plain.select(_words(F.col("paragraph")).alias("words"))
     notices = [(family, line) for family, lines in NOTICES.items() for line in lines]
     known = spark.createDataFrame(notices, "family string, paragraph string").select("family", _words(F.col("paragraph")).alias("words")).collect()
     vocabulary = sorted({w for r in known for w in r.words if w != "0"})
+    phrases = sorted({run for r in known for run in _runs(r.words, 2) if not FILLERS & {run.split()[0], run.split()[-1]}})
+    plain = _paragraphs(sample, text).where(~F.col("paragraph").rlike(_sign(["licence", *sorted(NAMES), *phrases])))
+    plain = plain.select(_words(F.col("paragraph")).alias("words"))
     usual = {r[0] for r in plain.select(F.explode("words").alias("w")).where(F.col("w").isin(vocabulary)).distinct().collect()}
-    signals = [w for w in vocabulary if w not in usual and len(w) > 1]
-    runs = (r.words[i : i + n] for r in known for n in range(1, LONGEST + 1) for i in range(len(r.words) - n + 1))
-    features = sorted({" ".join(run) for run in runs if set(run) & set(signals)})
+    telling = [w for w in vocabulary if (w in NAMES or w not in usual) and len(w) > 1]
+    signals = telling + [p for p in phrases if not set(p.split()) & set(telling)]
+    features = sorted({run for r in known for run in _runs(r.words) if any(f" {s} " in f" {run} " for s in signals)})
 
     families = [UNKNOWN, *NOTICES]
     counted = CountVectorizerModel.from_vocabulary(features, "grams", "features", minTF=1, binary=True)
-    rows = [(families.index(r.family), w) for r in known for w in [r.words]] * 4 + [(0, [w]) for w in signals] + [(0, ["0"])] * len(known)
+    rows = [(families.index(r.family), w) for r in known for w in [r.words]] * 4 + [(0, [w]) for w in telling] + [(0, ["0"])] * len(known)
     table = spark.createDataFrame(rows, "label int, words array<string>").withColumn("grams", _grams(F.col("words"))).repartition(1)
     fitted = LogisticRegression(family="multinomial", regParam=penalty, elasticNetParam=0.5, maxIter=60).fit(counted.transform(table))
     matrix = fitted.coefficientMatrix.toArray()
     weights = {g: [float(x) for x in matrix[:, k]] for k, g in enumerate(features) if matrix[:, k].any()}
     model = LicenseModel(families, [float(x) for x in fitted.interceptVector], weights, signals, 0.5)
-    # Calibrate: a family must be likelier than it is for any lone sign of a licence, and than for any plain paragraph.
-    lone = spark.createDataFrame([([w],) for w in signals] + [([],)], "words array<string>").unionByName(plain)
+    # Calibrate: a family must be likelier than it is for any lone word that tells of a licence, and than for any plain paragraph.
+    lone = spark.createDataFrame([([w],) for w in telling] + [([],)], "words array<string>").unionByName(plain)
     judged = lone.select(_sums(model, F.col("words")).alias("sums")).select(F.array_max(F.slice("sums", 2, len(families))).alias("best"), "sums")
     false = judged.select(F.max(_chance(F.col("sums"), F.col("best")))).first()[0]
     return model._replace(least=min(0.9, max(0.5, false or 0.0)))
@@ -109,7 +124,7 @@ def find_licenses(docs: DataFrame, model: LicenseModel, text: str = "text", outp
     less likely than the model's limit, or holds less than `confirmed` of the words of every notice template of that
     family, is `unknown`. A null text has no notices. All rows and other columns stay; a column named `output` is replaced.
     """
-    sign = r"(?i)(?<![\p{L}0-9])(?:" + "|".join(model.signals) + r")(?![\p{L}0-9])"
+    sign = _sign(model.signals)
     column = F.col(f"`{text}`")
     lines = F.transform(F.split(column, r"[\r\n]+"), lambda p, i: F.struct(i.alias("paragraph"), p.alias("text")))
     marked = F.filter(lines, lambda p: p["text"].rlike(sign))

@@ -45,3 +45,21 @@ def test_licence_notices(spark, sf001):
     got = {r.text: [x.family for x in r.licenses] for r in license_scan.find_licenses(df, model).collect()}
     assert got == cases | {None: []}
     assert license_scan.find_licenses(df.limit(0), model).count() == 0
+
+
+def test_licence_notices_in_a_corpus_that_uses_their_words(spark):
+    # Texts made up for the test: prose with each word of the templates, and one licence text.
+    words = sorted({w for lines in license_scan.NOTICES.values() for line in lines for w in line.lower().strip(".").replace(",", "").split()})
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and its documentation."
+    docs = [(i, f"They said {w} and went home.") for i, w in enumerate(words)] + [(1000, grant)]
+    model = license_scan.train(spark.createDataFrame(docs, "doc_id long, text string"))
+    cases = {
+        "All rights reserved.": ["reserved"],
+        "This work is released into the public domain.": ["public-domain"],
+        grant: ["mit"],
+        "Released under the MIT License.": ["mit"],
+        "Redistribution and use in source and binary forms are permitted.": ["bsd"],
+        "The public liked her rights and a copy of the software.": [],
+    }
+    got = license_scan.find_licenses(spark.createDataFrame([(t,) for t in cases], "text string"), model).collect()
+    assert {r.text: [x.family for x in r.licenses] for r in got} == cases
