@@ -29,10 +29,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and every document without an id."""
-    groups = ngram_jaccard.jaccard_components(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, as ids can be missing or occur twice.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = ngram_jaccard.jaccard_components(rows, id="__row").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = groups.groupBy("component_id").agg(first.alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
