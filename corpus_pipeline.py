@@ -15,8 +15,8 @@ from tardy.llm.storage import saved
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those without a text or a letter."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Drop documents without a language: those without a text, a letter or anything that the model knows."""
+    found = language_id.identify(docs, language_id.train(docs), guess=False)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 

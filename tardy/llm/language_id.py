@@ -88,11 +88,16 @@ def score_word(model: LanguageModel, word: str) -> tuple[float, ...] | None:
     return None
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def knows(model: LanguageModel, word: str) -> bool:
+    """Whether the model has the word or any n-gram of it; the space around words tells nothing."""
+    return word in model.words or any(g in model.grams for n in range(1, LONGEST + 1) for g in _grams(word, n) if g != " ")
+
+
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", guess: bool = True) -> DataFrame:
     """Add lang_pred and score (0 to 1, the share of the predicted language in the likelihood of all).
 
     The whole text counts. A null text and a text without a letter are `und` with score 0. A text of which the model
-    knows nothing gets its first language with an even score. Columns named lang_pred and score are replaced.
+    knows nothing gets a language all the same, or without `guess` is `und` with score 0, too. Columns named lang_pred and score are replaced.
     """
     kept = docs.drop("lang_pred", "score").withColumn("__text", F.col(f"`{text}`"))
 
@@ -108,8 +113,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                 for value in batch.column(batch.num_columns - 1).slice(start, 200).to_pylist():
                     found = _words(value or "")
                     for word in set(found).difference(index):
-                        # Place 0 is for signs that count as word characters and aren't letters.
-                        index[word] = len(table) + len(new) if any(map(str.isalpha, word)) else 0
+                        # Place 0 is for signs that count as word characters and aren't letters, and for words that tell nothing.
+                        index[word] = len(table) + len(new) if any(map(str.isalpha, word)) and (guess or knows(model, word)) else 0
                         if index[word]:
                             new.append(score_word(model, word) or (0.0,) * len(model.languages))
                     used.append(np.fromiter(map(index.__getitem__, found), np.int64, len(found)))

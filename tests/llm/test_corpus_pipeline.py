@@ -1,6 +1,16 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
+def test_only_texts_without_a_known_language_are_dropped(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    # Text made up for the test, in letters that no document uses.
+    odd = spark.createDataFrame([(-1, "ⴰⴱⴳ ⴷⴹⴻ", None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.identify_language(spark, docs.unionByName(odd), "").select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     # Texts made up for the test.
     text = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
