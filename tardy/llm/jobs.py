@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tardy.llm import byte_bpe, decontamination, embedding_dedup, language_id, license_scan, ngram_jaccard, quality, sharding, token_counts
+from tardy.llm import byte_bpe, decontamination, embedding_dedup, language_id, license_scan, ngram_jaccard, quality, sharding, token_counts, toxicity
 from tardy.llm.storage import saved
 
 
@@ -77,3 +77,12 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document under a public vocabulary, read as a unigram model."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return token_counts.count_tokens(docs, token_counts.read_pieces(tokenizer_file("piece_bpe_32k.model"))).drop("text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, from a model that learns from four fifths of the labelled ones."""
+    part = held_out(5, 0)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, table(spark, data_dir, "labels").where(~part))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", part.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
