@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from math import ceil, erf, exp, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from tardy.llm.text import NOT_BLANK, hash_ranges, mix, ngram_hashes, ragged, sl
 
 #: Text bytes for each bucket of index entries.
 BUCKET_BYTES = 16_000_000
+#: Size of the table that tells which texts must be compared, 8 MB.
+FILTER_BITS = 1 << 26
 LOW48 = np.uint64(2**48 - 1)
 
 
@@ -220,6 +223,8 @@ def similar_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> lis
     out = []
     two = side.min() != side.max()
     for d in np.flatnonzero(side == side.min()):
+        if (parent == parent[d]).all():
+            break
         t = term[begin[d] : begin[d] + size[d]]
         t = t[length[t] > 1]
         if not len(t):
@@ -300,6 +305,26 @@ def _block_pairs(members: DataFrame, percent: int, block: int) -> DataFrame:
     return dealt.select("component", F.least("side", "other").alias("lo"), F.greatest("side", "other").alias("hi"), "key", "first", "side")
 
 
+def _perhaps_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out most documents whose id isn't in the one column of `wanted`, so that their texts needn't be moved.
+
+    The ids set bits of a table of fixed size. It never misses one; the fuller it gets, the more others pass as well.
+    """
+    place = lambda id: F.pmod(F.xxhash64(id), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    set_bits = wanted.select(place(F.col(wanted.columns[0])).alias("place")).groupBy(F.expr("place div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[set_bits["word"].to_numpy()] = set_bits["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(table.view(np.uint8))
+
+    @F.pandas_udf("boolean")
+    def known(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0)
+
+    return docs.where(F.col("id").isNotNull()).where(known(place(F.col("id"))))
+
+
 def jaccard_components(docs: DataFrame, id: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75, block: int = 2048) -> DataFrame:
     """Group documents by links between texts whose sets of word n-grams have a Jaccard similarity of `percent` or more.
 
@@ -320,7 +345,8 @@ def jaccard_components(docs: DataFrame, id: str = "doc_id", text: str = "text",
     sets = facts.where("n_shingles > 0").groupBy("key").agg(F.min("id").alias("first"), F.max("n_shingles").alias("size"))
 
     members = saved(sets.join(_candidate_clusters(found), F.col("key") == F.col("node")).drop("node"))
-    work = _block_pairs(members, percent, block).join(docs, F.col("first") == docs["id"]).select("component", "lo", "hi", "key", "side", "text")
+    texts = _perhaps_among(docs, members.select("first"))
+    work = _block_pairs(members, percent, block).join(texts, F.col("first") == texts["id"]).select("component", "lo", "hi", "key", "side", "text")
     order = ["component", "lo", "hi"]
     links = work.repartition(buckets, *order).sortWithinPartitions(*order).mapInArrow(_verify(n, percent), "a long, b long")
 
