@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tardy.llm.text import ragged, slices
+from tardy.llm.text import SLICE_BYTES, ragged, slices
 
 #: The split pattern of the public 50k vocabularies: contractions, words, numbers and signs with the space before them, blanks.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -155,13 +155,13 @@ class Encoder:
         return [self.ids[ragged(self.start[u], self.length[u])] for u in used]
 
 
-def _encode(path: str, pattern: str, out: pa.Schema, finish):
+def _encode(path: str, pattern: str, out: pa.Schema, finish, size: int = 16_000_000):
     merges = Merges(read_ranks(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(merges, pattern)
         for batch in batches:
-            for rows, texts in slices(batch, batch.schema.names[-1], 16_000_000):
+            for rows, texts in slices(batch, batch.schema.names[-1], size):
                 ids = encoder.encode([t.decode() for t in texts])
                 kept = rows.columns[:-1]
                 for part in range(0, len(ids), 1000):
@@ -186,15 +186,17 @@ def _digests(ids: list[np.ndarray], tokens: list[bytes]) -> list[pa.Array]:
     return [pa.array([len(i) for i in ids], pa.int64()), pa.array([sha(i.astype("<u4").tobytes()) for i in ids]), pa.array([sha(decode_ids(i, tokens)) for i in ids])]
 
 
-def encode(docs: DataFrame, ranks: str, text: str = "text", output: str = "token_ids", pattern: str = SPLIT) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, text: str = "text", output: str = "token_ids", pattern: str = SPLIT, keep_text: bool = True) -> DataFrame:
     """Add the token ids of each text under the byte-level BPE whose rank file is `ranks`; no special tokens.
 
-    A null or empty text has an empty list. All rows and other columns stay; a column named `output` is replaced.
+    A null or empty text has an empty list. All rows and other columns stay, the text only with `keep_text`; a column named
+    `output` is replaced.
     """
-    kept = docs.drop(output).withColumn("__text", F.col(f"`{text}`"))
+    kept = docs.drop(*({output} - {text})).withColumn("__text", F.col(f"`{text}`"))
+    kept = kept if keep_text and text != output else kept.drop(text)
     schema = pa.schema([(output, pa.list_(pa.int32()))])
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
-    return kept.mapInArrow(_encode(ranks, pattern, schema, _ids), f"{types}, `{output}` array<int>")
+    types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema.fields[:-1])
+    return kept.mapInArrow(_encode(ranks, pattern, schema, _ids, SLICE_BYTES), f"{types}`{output}` array<int>")
 
 
 def decode(encoded: DataFrame, ranks: str, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
