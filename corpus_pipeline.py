@@ -14,18 +14,29 @@ from tardy.llm.jobs import table, tokenizer_file
 from tardy.llm.storage import saved
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns as one struct, so that no name can clash with a column that an operator adds."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != "text"]
+    return docs.select(F.struct(*others).alias("__others"), "text")
+
+
+def unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` again, from rows that were packed."""
+    return found.select(*("text" if c == "text" else F.col(f"__others.c{i}").alias(c) for i, c in enumerate(docs.columns)))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: those without a text, a letter or anything that the model knows."""
-    found = language_id.identify(docs, language_id.train(docs), guess=False)
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    found = language_id.identify(packed(docs), language_id.train(docs), guess=False)
+    return unpacked(found.where(F.col("lang_pred") != language_id.UNKNOWN), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier gives less than 0.3."""
     measured = saved(quality.with_measures(docs.select("doc_id", "text")))
     model = quality.train(measured, table(spark, sf_dir, "labels"))
-    scored = quality.with_scores(quality.with_measures(docs, keep_text=True), model, "__quality")
-    return scored.where("__quality >= 0.3").select(docs.columns)
+    scored = quality.with_scores(quality.with_measures(packed(docs), keep_text=True), model)
+    return unpacked(scored.where("score >= 0.3"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,17 +48,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = ngram_jaccard.jaccard_components(rows, id="__row").join(rows.select("__row", "doc_id"), "__row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
     kept = groups.groupBy("component_id").agg(first.alias("__row"))
-    return rows.join(kept, "__row", "left_semi").select(docs.columns)
+    return rows.join(kept, "__row", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents and cut benchmark passages out of the others."""
-    return decontamination.decontaminate(docs, table(spark, sf_dir, "benchmark")).select(docs.columns)
+    return unpacked(decontamination.decontaminate(packed(docs), table(spark, sf_dir, "benchmark")), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document that is left."""
-    encoded = byte_bpe.encode(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoded = byte_bpe.encode(docs.select("doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken"), keep_text=False)
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
