@@ -99,7 +99,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", guess: b
     The whole text counts. A null text and a text without a letter are `und` with score 0. A text of which the model
     knows nothing gets a language all the same, or without `guess` is `und` with score 0, too. Columns named lang_pred and score are replaced.
     """
-    kept = docs.drop("lang_pred", "score").withColumn("__text", F.col(f"`{text}`"))
+    kept = docs.drop("lang_pred", "score")
+    place = kept.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: dict[str, int] = {}
@@ -107,10 +108,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", guess: b
         for batch in batches:
             if len(index) > REMEMBERED:
                 index, table = {}, table[:1]
-            names, scores = [], []
             for start in range(0, batch.num_rows, 200):
-                used, new = [], []
-                for value in batch.column(batch.num_columns - 1).slice(start, 200).to_pylist():
+                rows = batch.slice(start, 200)
+                names, scores, used, new = [], [], [], []
+                for value in rows.column(place).to_pylist():
                     found = _words(value or "")
                     for word in set(found).difference(index):
                         # Place 0 is for signs that count as word characters and aren't letters, and for words that tell nothing.
@@ -130,7 +131,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", guess: b
                     best = int(sums.argmax())
                     names.append(model.languages[best])
                     scores.append(float(1 / np.exp(np.maximum(sums - sums[best], -700)).sum()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*batch.schema.names[:-1], "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=[*rows.schema.names, "lang_pred", "score"])
 
-    types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema.fields[:-1])
+    types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema)
     return kept.mapInArrow(run, f"{types}lang_pred string, score double")
