@@ -28,8 +28,10 @@ NOTICES = {
 UNKNOWN = "unknown"
 #: Words in the longest n-gram.
 LONGEST = 3
+#: Names of licences that are also everyday words: they tell nothing on their own.
+EVERYDAY = {"mit"}
 #: Words that tell of a licence wherever they stand, and words at which a telling phrase neither starts nor ends.
-NAMES = set("agpl apache bsd cc cc0 copyright gnu gpl lgpl license licensed mit mozilla mpl redistribute redistribution spdx".split())
+NAMES = set("agpl apache bsd cc cc0 copyright gnu gpl lgpl license licensed mozilla mpl redistribute redistribution spdx".split())
 FILLERS = set("0 a all and any are be by can except for in into is may no not of or the this to under with without you".split())
 
 
@@ -85,7 +87,7 @@ def train(docs: DataFrame, text: str = "text", id: str = "doc_id", background: i
     plain = _paragraphs(sample, text).where(~F.col("paragraph").rlike(_sign(["licence", *sorted(NAMES), *phrases])))
     plain = plain.select(_words(F.col("paragraph")).alias("words"))
     usual = {r[0] for r in plain.select(F.explode("words").alias("w")).where(F.col("w").isin(vocabulary)).distinct().collect()}
-    telling = [w for w in vocabulary if (w in NAMES or w not in usual) and len(w) > 1]
+    telling = [w for w in vocabulary if (w in NAMES or w not in usual) and len(w) > 1 and w not in EVERYDAY]
     signals = telling + [p for p in phrases if not set(p.split()) & set(telling)]
     features = sorted({run for r in known for run in _runs(r.words) if any(f" {s} " in f" {run} " for s in signals)})
 

@@ -39,6 +39,7 @@ def test_licence_notices(spark, sf001):
         "x\n\nLicensed under CC BY 4.0.\r\nReleased under the BSD license": ["cc-by", "bsd"],
         "His driving license was gone.": ["unknown"],
         "the cat sat\non the mat": [],
+        "Sie kam mit dem Zug.\nMit Freude und mit einem Lied ging er heim.": [],
         "": [],
     }
     df = spark.createDataFrame([(t,) for t in [*cases, None]], "text string").withColumn("licenses", F.lit(1))
