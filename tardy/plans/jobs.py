@@ -12,7 +12,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tardy.operators import cleaning, delay, facts, products, quality, reports, sellers
+from tardy.operators import (
+    audit,
+    cleaning,
+    delay,
+    facts,
+    forecast,
+    products,
+    quality,
+    reports,
+    review_terms,
+    seller_lateness,
+    sellers,
+    settlement,
+    zip_reference,
+)
 from tardy.plans import pipeline, stages
 from tardy.session import job_dir
 from tardy.sources.files import materialized
@@ -506,3 +520,48 @@ def review_answer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from review creation to answer, by review score and lateness bucket."""
     orders, reviews = _tables(spark, data_dir, "shop_orders", "order_reviews")
     return delay.review_answer_latency(orders, reviews)
+
+
+# --- audits, causes and forecasts ----------------------------------------------------
+
+
+def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated rows and dangling references of the raw tables; failing rows are written apart."""
+    return audit.export_audit(spark, _raw(spark, data_dir), job_dir(spark, "export_audit"))
+
+
+def order_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, what its lines cost against what was paid."""
+    return settlement.order_settlement(*_tables(spark, data_dir, "shop_orders", "order_items", "order_payments"))
+
+
+def seller_risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's delivery risk over three months, month by month."""
+    return seller_lateness.seller_risk_history(*_tables(spark, data_dir, "shop_orders", "order_items"))
+
+
+def late_delivery_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late orders per seller by who caused them: the seller or the carrier."""
+    return seller_lateness.late_delivery_cause(*_tables(spark, data_dir, "shop_orders", "order_items"))
+
+
+def late_review_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What lateness costs in review score, compared within each seller."""
+    return seller_lateness.late_review_effect(*_tables(spark, data_dir, "shop_orders", "order_items", "order_reviews"))
+
+
+def late_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that reviews of late orders use more often than others."""
+    return review_terms.late_review_terms(*_tables(spark, data_dir, "shop_orders", "order_reviews"))
+
+
+def zip_reference_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one trusted point, city and state per zip prefix."""
+    tables = _tables(spark, data_dir, "geolocation", "shoppers", "sellers")
+    return zip_reference.build_zip_reference(*tables, job_dir(spark, "zip_reference_build"))
+
+
+def late_delivery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each order bought from May 2018 on is to arrive late, learned from what was known before."""
+    tables = _tables(spark, data_dir, "shop_orders", "order_items", "shoppers", "products", "sellers")
+    return forecast.late_delivery_forecast(*tables, cutoff="2018-05-01 00:00:00")
