@@ -587,6 +587,7 @@ class CleanedTable:
     final_cols: int
     final_rows: int
     data_size_mb: float
+    schema: T.StructType
     report: list[tuple] = field(default_factory=list)
 
 
@@ -641,6 +642,7 @@ def clean_and_write(
             final_cols=len(cleaned.columns),
             final_rows=int(metrics["rows"]),
             data_size_mb=int(metrics["bytes"]) / (1024 * 1024),
+            schema=cleaned.schema,
             report=[
                 (name, c.name, c.type_before, plan.type_after(c), c.nulls_raw, metrics.get(f"nulls of {c.name}"), c.name not in plan.dropped)
                 for c in profiles[name].columns
@@ -698,23 +700,25 @@ def clean_directory(
 ) -> tuple[DataFrame, dict[str, CleanedTable], dict[str, str]]:
     """Clean every ``*.csv`` (or ``*.parquet``) file directly in a folder as its own table.
 
-    Tables are keyed by file stem.  CSV files are read with type
-    inference (:func:`tardy.sources.files.read_csv_table`).  Timestamp
+    Tables are keyed by file stem.  Other files and, for CSV, subfolders are ignored.  CSV files are parsed once,
+    into a table of text, from which column types are inferred (:func:`tardy.sources.files.infer_types`).  Timestamp
     columns may also hold plain dates, which mean midnight.  A missing or
     empty folder raises ``FileNotFoundError``; a table that fails to read
     or clean is logged and skipped.  Returns the summary, the cleaned
     tables and the failures.
     """
-    from tardy.sources.files import read_csv_table
+    from tardy.sources.files import infer_types, materialized, read_csv_text
     from tardy.sources.tables import list_table_files
 
-    files = list_table_files(spark, input_dir, f".{input_format}")
+    files = list_table_files(spark, input_dir, f".{input_format}", folders=input_format != "csv")
     tables: dict[str, DataFrame] = {}
     failures: dict[str, str] = {}
     for name, path in files.items():
         try:
-            table = read_csv_table(spark, path) if input_format == "csv" else spark.read.parquet(path)
-            tables[name] = midnight_for_dates(table)
+            table = read_csv_text(spark, path) if input_format == "csv" else spark.read.parquet(path)
+            if not table.columns:
+                raise ValueError("the file has no header row")
+            tables[name] = midnight_for_dates(infer_types(materialized(table)) if input_format == "csv" else table)
         except Exception as exc:
             log.warning("reading %s failed and it is skipped: %s", name, exc)
             failures[name] = str(exc)

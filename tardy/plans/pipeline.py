@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tardy.operators.cleaning import clean_and_write, read_cleaned
+from tardy.operators.cleaning import clean_and_write
 from tardy.plans.stages import (
     STAGE_TABLES,
     StageResult,
@@ -17,7 +17,9 @@ from tardy.plans.stages import (
     build_product_analysis,
     build_reports,
     build_seller_performance,
+    read_stage_table,
 )
+from tardy.sources.files import read_typed
 from tardy.sources.tables import RAW_TABLES, REQUIRED_COLUMNS, MissingTableError, conform, read_tables
 
 log = logging.getLogger(__name__)
@@ -32,29 +34,32 @@ def run_analytics(spark: SparkSession, raw_dir: str, work_dir: str, fmt: str = "
     reads them; stage tables go to ``<work_dir>/marts`` and report tables
     to ``<work_dir>/reports``.  Every write
     replaces earlier output, so a rerun after a failed or stopped stage
-    gives the same tables.  The fact, delay, seller and product stages
-    read only cleaned tables and run as concurrent Spark jobs.  Returns a
+    gives the same tables.  Everything is written in the format ``fmt``.  The fact, seller and product stages
+    read only cleaned tables and run as concurrent Spark jobs, and the delay stage follows the fact stage, whose table it
+    reads.  Returns a
     manifest (table name, row count) in stage order, and the stage result
     with paths and checks.
     """
     raw = read_tables(spark, raw_dir, RAW_TABLES)
     cleaned_dir = os.path.join(work_dir, "cleaned")
-    cleaned, failures = clean_and_write(raw, cleaned_dir)
+    cleaned, failures = clean_and_write(raw, cleaned_dir, fmt)
     missing = [name for name in STAGE_INPUTS if name not in cleaned]
     if missing:
         raise MissingTableError(f"cleaning failed for stage input table(s) {', '.join(missing)}: {failures}")
     stage_inputs = {}
     for name in STAGE_INPUTS:
-        df = read_cleaned(spark, cleaned_dir, name)
+        df = read_typed(spark, cleaned[name].path, fmt, cleaned[name].schema)
         stage_inputs[name] = conform(df, name) if name in REQUIRED_COLUMNS else df
     marts = os.path.join(work_dir, "marts")
     result = StageResult()
-    # Every stage reads only the cleaned tables, so the four stages are
-    # independent Spark jobs and are submitted together.
-    with ThreadPoolExecutor(max_workers=4) as pool:
+
+    def build_facts_and_delay_impact() -> StageResult:
+        built = build_order_facts(stage_inputs, marts, fmt)
+        return built.merge(build_delay_impact(stage_inputs, marts, fmt, read_stage_table(spark, built, "order_fact_table", fmt)))
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
         futures = [
-            pool.submit(build_order_facts, stage_inputs, marts, fmt),
-            pool.submit(build_delay_impact, stage_inputs, marts, fmt),
+            pool.submit(build_facts_and_delay_impact),
             pool.submit(build_seller_performance, spark, stage_inputs, marts, fmt),
             pool.submit(build_product_analysis, spark, stage_inputs, marts, fmt),
         ]

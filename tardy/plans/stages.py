@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tardy.operators import delay, facts, products, quality, reports, sellers
-from tardy.sources.files import read_written, write_table
+from tardy.sources.files import materialized, read_typed, write_table
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +68,7 @@ def _write(result: StageResult, df: DataFrame, output_dir: str, name: str, fmt:
 
 def read_stage_table(spark: SparkSession, result: StageResult, name: str, fmt: str = "parquet") -> DataFrame:
     """Read back a table a stage wrote, with the column types it had."""
-    schema = result.schemas[name]
-    table = read_written(spark, result.paths[name], fmt, schema.names)
-    return table if fmt == "parquet" else table.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
+    return read_typed(spark, result.paths[name], fmt, result.schemas[name])
 
 
 def build_order_facts(tables: Mapping[str, DataFrame], output_dir: str, fmt: str = "parquet") -> StageResult:
@@ -91,15 +89,22 @@ def build_order_facts(tables: Mapping[str, DataFrame], output_dir: str, fmt: str
     return result
 
 
-def build_delay_impact(tables: Mapping[str, DataFrame], output_dir: str, fmt: str = "parquet") -> StageResult:
-    """Write the wide review-revenue fact and the two delay impact summaries."""
+def build_delay_impact(
+    tables: Mapping[str, DataFrame], output_dir: str, fmt: str = "parquet", order_facts: DataFrame | None = None
+) -> StageResult:
+    """Write the wide review-revenue fact and the two delay impact summaries.
+
+    ``order_facts`` is the written order fact table, if there is one already.
+    """
     result = StageResult()
     orders, shoppers, items, reviews, payments = (
         tables[k] for k in ("shop_orders", "shoppers", "order_items", "order_reviews", "order_payments")
     )
-    wide = facts.order_review_revenue(facts.order_facts(orders, shoppers, items), reviews, payments)
+    if order_facts is None:
+        order_facts = facts.order_facts(orders, shoppers, items)
+    wide = facts.order_review_revenue(order_facts, reviews, payments)
     _write(result, wide, output_dir, "order_facts_reviews_revenue", fmt)
-    summary = facts.order_summary(orders, reviews, payments, items)
+    summary = materialized(facts.order_summary(orders, reviews, payments, items))
     _write(result, delay.delay_impact_from_summary(summary), output_dir, "delay_impact", fmt)
     _write(result, delay.delay_bucket_impact_from_summary(summary), output_dir, "delay_bucket_analysis", fmt)
     return result

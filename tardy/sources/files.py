@@ -138,6 +138,12 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet", columns:
     return read_csv_folder_as_text(spark, path, columns)
 
 
+def read_typed(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+    """Read back a table written by :func:`write_table`, with the column types it had."""
+    table = read_written(spark, path, fmt, schema.names)
+    return table if fmt == "parquet" else table.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """Write a table to a new folder below ``spark.checkpoint.dir`` and return it as read from there.
 

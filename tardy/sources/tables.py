@@ -140,8 +140,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def list_table_files(spark: SparkSession, folder: str, suffix: str = ".csv") -> dict[str, str]:
-    """Files directly in ``folder`` ending in ``suffix``, keyed by file stem (not recursive).
+def list_table_files(spark: SparkSession, folder: str, suffix: str = ".csv", folders: bool = True) -> dict[str, str]:
+    """Files, or also ``folders`` of files, directly in ``folder`` whose name ends in ``suffix``, keyed by the name without it.
 
     Raises ``FileNotFoundError`` when the folder is missing or holds no such file.
     """
@@ -153,7 +153,7 @@ def list_table_files(spark: SparkSession, folder: str, suffix: str = ".csv") ->
     found = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.endswith(suffix) and not name.startswith((".", "_")):
+        if name.endswith(suffix) and not name.startswith((".", "_")) and (folders or status.isFile()):
             found[name[: -len(suffix)]] = status.getPath().toString()
     if not found:
         raise FileNotFoundError(f"input folder {folder} holds no {suffix} files")

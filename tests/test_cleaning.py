@@ -156,3 +156,25 @@ def test_folder_with_plain_dates_keeps_them_as_midnight(spark, scratch):
     assert not failures
     rows = cleaning.read_cleaned(spark, os.path.join(scratch, "out"), "plan")
     assert rows.count() == 28 and str(rows.agg(F.min("start_date")).first()[0]) == "2023-01-01 00:00:00"
+
+
+def test_type_profile_names_stored_and_cleaned_types(spark):
+    rows = [("a", "2023-01-01 00:00:00", 7, None), ("b", "n/a", 300, None), ("a", None, 9, None)]
+    tables = {"t": spark.createDataFrame(rows, "kind string, created_date string, size bigint, note string")}
+    profiles = cleaning.profile_tables(tables)
+    plans = {name: cleaning.plan_cleaning(p) for name, p in profiles.items()}
+    got = {r[1]: tuple(r)[2:] for r in cleaning.type_profile(spark, profiles, plans).collect()}
+    assert set(got) == {"kind", "created_date", "size", "note"}
+    assert got["created_date"][:2] == ("string", "timestamp")
+
+
+def test_narrow_integers_takes_the_smallest_width_that_fits(spark):
+    rows = [(-128, 128, 32767, 40000, None, 2**40), (127, 0, -32768, 1, None, 0)]
+    got = {r[1]: tuple(r)[2:] for r in cleaning.narrow_integers({"t": spark.createDataFrame(rows, "a bigint, b bigint, c bigint, d bigint, e bigint, f bigint")}).collect()}
+    assert [str(got[c][-1]) for c in "abcdf"] == ["int8", "uint8", "int16", "uint16", "int64"]
+
+
+def test_drop_sparse_columns_at_nine_tenths(spark):
+    rows = [(1 if i < 1 else None, 1 if i < 2 else None, i) for i in range(10)]
+    got = cleaning.drop_sparse_columns({"t": spark.createDataFrame(rows, "gone int, kept int, full int")}).collect()
+    assert [r.column_name for r in got] == ["gone"]

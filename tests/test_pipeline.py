@@ -63,6 +63,8 @@ def test_csv_and_parquet_runs_report_the_same_values(spark, scratch):
     top = [r for r in values["csv"] if r[0] == "top_risky_sellers" and r[1].startswith("1|") and r[2] == "total_orders"]
     assert len(top) == 1 and top[0][3] >= 1
     assert {r[0] for r in values["csv"]} == set(stages.REPORT_KEYS)
-    report = spark.read.parquet(os.path.join(scratch, "csv", "cleaned_report"))
+    written = {os.path.splitext(f)[1] for _, _, names in os.walk(os.path.join(scratch, "csv")) for f in names if not f.startswith((".", "_"))}
+    assert written == {".csv"}
+    report = spark.read.csv(os.path.join(scratch, "csv", "cleaned_report"), header=True, inferSchema=True)
     status = report.where("table_name = 'shop_orders' and column_name = 'order_purchase_timestamp'").first()
     assert (status.type_before, status.type_after, status.nulls_before, status.nulls_after, status.kept) == ("string", "timestamp", 0, 0, True)
