@@ -181,3 +181,19 @@ def with_scores(measured: DataFrame, model: AdditiveModel, output: str = "score"
 
     types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema.fields[:-1])
     return kept.mapInArrow(run, f"{types}`{output}` double")
+
+
+def score_texts(docs: DataFrame, model: AdditiveModel, text: str = "text", output: str = "score") -> DataFrame:
+    """Add the model's probability of label 1 for each whole text, in one pass over the texts.
+
+    A null text counts as empty. All rows and other columns stay; a column named `output` is replaced.
+    """
+    kept = docs.drop(*({output} - {text}))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in slices(batch, text):
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(model.score(measure(texts)))], names=[*rows.schema.names, output])
+
+    types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept.schema)
+    return kept.mapInArrow(run, f"{types}`{output}` double")

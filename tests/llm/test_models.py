@@ -36,6 +36,8 @@ def test_quality_of_held_out_documents(spark, sf001):
     model = quality.train(measured, labels.where(~part))
     rows = quality.with_scores(measured, model).join(labels.where(part), "doc_id").collect()
     assert len(rows) > 50 and sum((r.score >= 0.3) == bool(r.quality) for r in rows) >= 0.93 * len(rows)
+    at_once = {r.doc_id: r.score for r in quality.score_texts(docs.select("doc_id", "text"), model).collect()}
+    assert all(abs(at_once[r.doc_id] - r.score) < 1e-12 for r in rows)
 
 
 def test_quality_of_odd_texts_and_empty_tables(spark):
