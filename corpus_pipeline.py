@@ -35,8 +35,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop documents that the quality classifier gives less than 0.3."""
     measured = saved(quality.with_measures(docs.select("doc_id", "text")))
     model = quality.train(measured, table(spark, sf_dir, "labels"))
-    scored = quality.with_scores(quality.with_measures(packed(docs), keep_text=True), model)
-    return unpacked(scored.where("score >= 0.3"), docs)
+    return unpacked(quality.score_texts(packed(docs), model).where("score >= 0.3"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
