@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tardy.llm.running import in_ranges, with_totals
 from tardy.llm.storage import saved
 
-#: Rows that one range should have, most ranges, and samples for each range.
+#: Rows that one range should have, most ranges that the first splitters make, and samples for each range.
 RANGE_ROWS, MOST_RANGES, SAMPLES = 5_000, 4_096, 16
+#: Most parts that an overfull range is cut into at once.
+PARTS = 64
 
 
 def _places(cuts: list[tuple], place: Column) -> Column:
@@ -23,6 +26,27 @@ def _places(cuts: list[tuple], place: Column) -> Column:
     return F.when(first == 0, 0).otherwise((first - 1) * 64 + below(F.element_at(fine, F.greatest(first, F.lit(1)))))
 
 
+def _divide_overfull(ranged: DataFrame, place: Column) -> DataFrame:
+    """Cut every range of over 4 * RANGE_ROWS rows at new splitters drawn from its own rows, until there is none.
+
+    A row is drawn half by its size and half by chance, so that ranges of many small rows are cut as well. Each pass
+    makes up to PARTS ranges of one, and the splitters stay in a table, so neither passes nor memory limit the rows.
+    """
+    turn = 0
+    while True:
+        full = saved(ranged.groupBy("__range").agg(F.count("*").alias("__n"), F.sum("__size").alias("__sum")).where(F.col("__n") > 4 * RANGE_ROWS))
+        if full.isEmpty():
+            return ranged
+        turn += 1
+        draws = F.least(F.lit(PARTS), F.ceil(F.col("__n") / RANGE_ROWS)) * SAMPLES
+        weight = (F.col("__size") / F.greatest("__sum", F.lit(1)) + 1 / F.col("__n")) / 2
+        chance = F.pmod(F.xxhash64(F.lit(turn), "__row"), F.lit(1 << 30)) / (1 << 30)
+        drawn = ranged.join(full, "__range").where(chance < draws * weight).groupBy("__range").agg(F.sort_array(F.collect_list(place)).alias("__cuts"))
+        cuts = drawn.select("__range", F.filter("__cuts", lambda c, i: i % SAMPLES == SAMPLES - 1).alias("__cuts"))
+        part = F.when(F.col("__cuts").isNull(), 0).otherwise(F.size(F.filter("__cuts", lambda c: c <= place)))
+        ranged = saved(ranged.join(cuts, "__range", "left").withColumn("__range", F.col("__range") * (2 * PARTS) + part).drop("__cuts"))
+
+
 def assign_shards(rows: DataFrame, shards: int = 8, key: str = "doc_id", size: str = "size") -> DataFrame:
     """Add shard (0 to shards - 1) and slot (its place in the shard, without gaps from 0).
 
@@ -39,22 +63,19 @@ def assign_shards(rows: DataFrame, shards: int = 8, key: str = "doc_id", size: s
     drawn = sorted(tuple(r) for r in known.select(F.col(f"`{key}`"), "__row").collect())
     cuts = [drawn[i] for i in range(SAMPLES, len(drawn), SAMPLES)]
     place = F.struct(F.col(f"`{key}`").alias("key"), F.col("__row").alias("row"))
-    ranged = rows.withColumn("__range", F.when(F.col(f"`{key}`").isNull(), -1).otherwise(_places(cuts, place)))
-    # Null keys and chance can overfill a range; it is cut further by the order of reading.
-    often = ranged.groupBy("__range").agg((F.count("*") / (4 * RANGE_ROWS) + 1).cast("int").alias("__parts"))
-    ranged = ranged.join(F.broadcast(often), "__range").withColumn("__part", F.pmod(F.xxhash64("__row"), "__parts").cast("int")).drop("__parts")
-
-    piece = ["__range", "__part"]
-    before = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = ranged.groupBy(*piece).agg(F.sum("__size").alias("bytes"), F.count("*").alias("rows"))
-    starts = sizes.select(*piece, F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("__bytes"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("__rows"))
-    inside = Window.partitionBy(*piece).orderBy(f"`{key}`", "__row")
+    ranged = rows.withColumn("__range", F.when(F.col(f"`{key}`").isNull(), -1).otherwise(_places(cuts, place)).cast("long"))
+    ranged = _divide_overfull(ranged, place)
+
+    sizes = ranged.groupBy("__range").agg(F.sum("__size").alias("bytes"), F.count("*").alias("rows")).withColumnRenamed("__range", "at")
+    totals = with_totals(in_ranges(sizes, "at"), [], ["at"], {"__bytes": F.col("bytes"), "__rows": F.col("rows")})
+    starts = totals.select(F.col("at").alias("__range"), (F.col("__bytes") - F.col("bytes")).alias("__bytes"), (F.col("__rows") - F.col("rows")).alias("__rows"))
+    inside = Window.partitionBy("__range").orderBy(f"`{key}`", "__row")
     offset = F.col("__bytes") + F.sum("__size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("__size")
-    placed = ranged.join(F.broadcast(starts), piece).withColumns({"shard": F.least(F.lit(shards - 1), F.floor(offset * shards / F.lit(max(1, total)))).cast("int"), "__number": F.col("__rows") + F.row_number().over(inside) - 1})
+    placed = ranged.join(starts, "__range").withColumns({"shard": F.least(F.lit(shards - 1), F.floor(offset * shards / F.lit(max(1, total)))).cast("int"), "__number": F.col("__rows") + F.row_number().over(inside) - 1})
     placed = saved(placed)
     first = placed.groupBy("shard").agg(F.min("__number").alias("__first"))
     out = placed.join(F.broadcast(first), "shard").withColumn("slot", F.col("__number") - F.col("__first"))
-    return out.drop("__row", "__size", "__bytes", "__rows", "__number", "__first", *piece)
+    return out.drop("__row", "__size", "__bytes", "__rows", "__number", "__first", "__range")
 
 
 def text_shards(docs: DataFrame, shards: int = 8, id: str = "doc_id", text: str = "text") -> DataFrame:
