@@ -1,11 +1,13 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
 A tree splits the vectors again and again at the median of a random direction, and vectors close to a split go to both
-sides. Vectors are compared within leaves only. Links that several leaves find count once.
+sides. Vectors are compared within leaves only. Links that several leaves find count once. The first splits are fitted on
+a sample; leaves that turn out too full for one label are split again at medians that Spark takes over all their vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,17 @@ from tardy.llm.storage import saved
 
 #: Vectors that the splits are fitted on, and the most vectors in one block of a large leaf.
 SAMPLE, BLOCK = 20_000, 1_500
+#: Bits of a leaf's number below the number of its tree.
+LEAF_BITS = 56
+
+
+def spill_width(cosine: float, length: int) -> float:
+    """How far from a split a vector still goes to both sides.
+
+    Two unit vectors with this cosine lie sqrt(2 - 2 * cosine) apart, and a random direction sees about that over
+    sqrt(length) of it. So the width covers the same share of linked pairs, and of all vectors, at every length.
+    """
+    return 0.64 * math.sqrt(max(0.0, 2 - 2 * cosine) / length)
 
 
 class Tree:
@@ -72,12 +85,79 @@ def _leaves(forests: dict[int, list[Tree]]):
                 for number, tree in enumerate(forests.get(size, [])):
                     for leaf, rows in tree.route(vectors):
                         for i in rows.tolist():
-                            found[i].append(number << 24 | leaf)
-                yield part.append_column("leaves", pa.array([sorted(x) or [0] for x in found], pa.list_(pa.int32())))
+                            found[i].append(number << LEAF_BITS | leaf)
+                yield part.append_column("leaves", pa.array([sorted(x) or [0] for x in found], pa.list_(pa.int64())))
 
     return run
 
 
+def _projections(trees: int, turn: int):
+    """Arrow batches of (key, vector) to (key, at): where the vector lies on one random direction for each tree."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length = np.asarray(pa.compute.list_value_length(batch.column(1)))
+            for size in np.unique(length).tolist():
+                part = batch.filter(pa.array(length == size))
+                directions = np.random.default_rng([turn, size]).normal(size=(size, trees))
+                at = _unit(part.column(1)) @ (directions / np.linalg.norm(directions, axis=0))
+                yield pa.record_batch([part.column(0), pa.array(list(at), pa.list_(pa.float64()))], ["key", "at"])
+
+    return run
+
+
+def _split_full_leaves(routed: DataFrame, cosine: float, trees: int, leaf: int) -> DataFrame:
+    """Split leaves with over 4 * leaf vectors of one label at a median, until none is left that a split helps.
+
+    Vectors that are nearly all close to each other can't be told apart by splits: their leaf stays as it is.
+    """
+    group, turn = ["leaf", "length", "label"], 0
+    while True:
+        placed = routed.select("key", "label", F.size("vector").alias("length"), F.explode("leaves").alias("leaf"))
+        full = saved(placed.groupBy(*group).agg(F.count("*").alias("n")).where(F.col("n") > 4 * leaf))
+        if full.isEmpty():
+            return routed
+        turn += 1
+        inside = placed.join(full, group)
+        projected = routed.join(inside.select("key").distinct(), "key", "left_semi").select("key", "vector").mapInArrow(_projections(trees, turn), "key long, at array<double>")
+        tree = F.shiftright("leaf", LEAF_BITS).cast("int")
+        inside = saved(inside.join(projected, "key").withColumn("at", F.get("at", tree)))
+        spill = F.lit(spill_width(cosine, 1)) / F.sqrt("length")
+        cuts = inside.groupBy(*group).agg(F.percentile_approx("at", 0.5, 1000).alias("middle"))
+        sides = inside.join(cuts, group).withColumns({"left": F.col("at") < F.col("middle") + spill, "right": F.col("at") >= F.col("middle") - spill})
+        helped = sides.groupBy(*group).agg(F.greatest(F.count_if("left"), F.count_if("right")).alias("most"), F.first("n").alias("n"), F.first("middle").alias("middle"))
+        helped = saved(helped.where("most < 0.8 * n").select(*group, "middle"))
+        if helped.isEmpty():
+            return routed
+        number = lambda side: F.shiftleft(tree.cast("long"), LEAF_BITS).bitwiseOR(F.xxhash64("leaf", F.lit(side)).bitwiseAND(F.lit((1 << LEAF_BITS) - 1)))
+        low, high = F.col("at") < F.col("middle") + spill, F.col("at") >= F.col("middle") - spill
+        halves = F.array_compact(F.array(F.when(low, number(0)), F.when(high, number(1))))
+        moved = inside.join(helped, group).groupBy("key").agg(F.collect_list("leaf").alias("old"), F.flatten(F.collect_list(halves)).alias("new"))
+        leaves = F.when(F.col("old").isNull(), F.col("leaves")).otherwise(F.array_sort(F.concat(F.array_except("leaves", "old"), "new")))
+        routed = saved(routed.join(moved, "key", "left").withColumn("leaves", leaves).drop("old", "new"))
+
+
+def place_in_leaves(distinct: DataFrame, cosine: float, trees: int, leaf: int) -> DataFrame:
+    """Add `leaves` to rows of (key, copies, label, vector): the leaves that the vector reaches, one or more in each tree.
+
+    Keys are unique and vectors finite and not zero. A leaf holds at most 4 * leaf vectors of a label, unless they are
+    nearly all close to each other. At every split about a fifth of the vectors goes to both sides.
+    """
+    rng = np.random.default_rng(7)
+    forests = {}
+    sizes = distinct.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).collect()
+    total, labels = sum(r.n for r in sizes), max(1, distinct.select("label").distinct().count())
+    drawn = distinct.where(F.expr(f"pmod(xxhash64(key), 1000000) < {int(1_000_000 * min(1, SAMPLE / max(1, total)))}")).orderBy("key").select("vector").toArrow()["vector"].combine_chunks()
+    for length, n in sizes:
+        sample = drawn.filter(pa.compute.equal(pa.compute.list_value_length(drawn), length))
+        forests[length] = [Tree(_unit(sample), n / labels, leaf, spill_width(cosine, length), rng) for _ in range(trees)] if len(sample) else []
+
+    named = distinct.select("key", "copies", "label", "vector")
+    kind = dict(named.dtypes)["label"]
+    routed = saved(named.mapInArrow(_leaves(forests), f"key long, copies long, label {kind}, vector array<double>, leaves array<long>"))
+    return _split_full_leaves(routed, cosine, trees, leaf)
+
+
 def _compare(cosine: float):
     """Rows of leaf blocks, in the order of their block pairs, to links (a, b) and to counts (a, null, n) of links."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
@@ -88,7 +168,7 @@ def _compare(cosine: float):
         key, copies, side = (table[c].to_numpy() for c in ("key", "copies", "side"))
         vectors = _unit(table["vector"].combine_chunks())
         leaves = table["leaves"].to_pylist()
-        wide = np.full((len(key), max(map(len, leaves))), -1, np.int32)
+        wide = np.full((len(key), max(map(len, leaves))), -1, np.int64)
         for i, x in enumerate(leaves):
             x = [y for y in x if y < leaf]
             wide[i, : len(x)] = x
@@ -145,14 +225,14 @@ def _compare(cosine: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label", cosine: float = 0.93, trees: int = 6, leaf: int = 2_000, spill: float = 0.03) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label", cosine: float = 0.93, trees: int = 6, leaf: int = 2_000) -> DataFrame:
     """Link vectors of one label with a cosine of `cosine` or more, as far as one of the trees brings them together.
 
     Returns one row for each input row: the id, n_links (other vectors linked directly), component_id (smallest id
     that links reach, its own included) and kept (whether it is that one). Cosines are taken in double precision,
     and no pair below the limit is linked. A vector that is null, zero, or holds null or non-finite components,
     and one without a label, is linked with nothing; so are vectors of different lengths. Copies are compared once. The
-    splits are fitted on a sample of about SAMPLE vectors; all vectors are routed through them and compared.
+    first splits are fitted on a sample of about SAMPLE vectors; all vectors are routed through them and compared.
     """
     rows = vectors.select(F.col(f"`{id}`").alias("id"), F.col(f"`{label}`").alias("label"), F.col(f"`{vector}`").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -160,18 +240,7 @@ def near_duplicate_vectors(vectors: DataFrame, id: str = "vec_id", vector: str =
     rows = saved(rows.withColumn("key", F.when(sound, F.xxhash64("label", "vector"))))
     distinct = saved(rows.where("key is not null").groupBy("key").agg(F.count("*").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")))
 
-    rng = np.random.default_rng(7)
-    forests = {}
-    sizes = distinct.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n")).collect()
-    total, labels = sum(r.n for r in sizes), max(1, distinct.select("label").distinct().count())
-    drawn = distinct.where(F.expr(f"pmod(xxhash64(key), 1000000) < {int(1_000_000 * min(1, SAMPLE / max(1, total)))}")).orderBy("key").select("vector").toArrow()["vector"].combine_chunks()
-    for length, n in sizes:
-        sample = drawn.filter(pa.compute.equal(pa.compute.list_value_length(drawn), length))
-        forests[length] = [Tree(_unit(sample), n / labels, leaf, spill, rng) for _ in range(trees)] if len(sample) else []
-
-    named = distinct.select("key", "copies", "label", "vector")
-    kind = dict(named.dtypes)["label"]
-    routed = saved(named.mapInArrow(_leaves(forests), f"key long, copies long, label {kind}, vector array<double>, leaves array<int>"))
+    routed = place_in_leaves(distinct, cosine, trees, leaf)
     placed = routed.select("*", F.explode("leaves").alias("leaf")).withColumn("length", F.size("vector"))
     group = ["leaf", "length", "label"]
     blocks = placed.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -1,11 +1,14 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tardy.llm.embedding_dedup import near_duplicate_vectors
+from tardy.llm import sharding
+from tardy.llm.embedding_dedup import near_duplicate_vectors, place_in_leaves
 from tardy.llm.sharding import text_shards, write_shards
 from tests.llm.corpus import components
 
@@ -28,6 +31,20 @@ def test_shards_are_even_gapless_and_ordered(spark, scratch):
     assert text_shards(df.limit(0)).count() == 0
 
 
+def test_overfull_ranges_are_cut_in_key_order(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", 20)
+    monkeypatch.setattr(sharding, "MOST_RANGES", 3)
+    rows = [(i * 7919 % 10_007 if i % 3 else (None if i % 2 else 5000), i % 4 and i % 50) for i in range(6_000)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, size long"), 8).collect()
+    assert sorted((r.doc_id, r.size) for r in got if r.doc_id is not None) == sorted(r for r in rows if r[0] is not None) and len(got) == len(rows)
+    shards = [[r for r in got if r.shard == s] for s in range(8)]
+    ids = [[-1 if r.doc_id is None else r.doc_id for r in x] for x in shards]
+    assert all(max(a) <= min(b) for a, b in zip(ids, ids[1:]))
+    assert all(sorted(r.slot for r in x) == list(range(len(x))) for x in shards)
+    sizes = [sum(r.size for r in x) for x in shards]
+    assert max(sizes) - min(sizes) <= 2 * 50
+
+
 def test_vector_links_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     rows = []
@@ -55,3 +72,20 @@ def test_vector_links_against_all_pairs(spark):
     reach = components([r[0] for r in rows], linked)
     assert sum(got[i].component_id == reach[i] for i in reach) >= 0.95 * len(reach)
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
+
+
+@pytest.mark.parametrize("length", [64, 384, 1024])
+def test_leaves_keep_links_together_at_any_vector_length(spark, length):
+    rng = np.random.default_rng(length)
+    one = rng.normal(size=(2_000, length))
+    # The partner of each vector has a cosine of about 0.94.
+    near = one + rng.normal(size=one.shape) * 0.363
+    # Nine in ten vectors have the same label, so its leaves are much fuller than those of the other.
+    rows = [(i, 1, int(i % 2_000 % 10 == 0), v.tolist()) for i, v in enumerate(np.concatenate([one, near]))]
+    df = spark.createDataFrame(rows, "key long, copies long, label int, vector array<double>").repartition(4)
+    got = {r.key: (r.label, set(r.leaves)) for r in place_in_leaves(df, 0.93, trees=6, leaf=50).select("key", "label", "leaves").collect()}
+    assert len(got) == len(rows)
+    assert sum(bool(got[i][1] & got[i + 2_000][1]) for i in range(2_000)) >= 0.9 * 2_000
+    assert sum(len(leaves) for _, leaves in got.values()) / len(rows) / 6 < 8
+    filled = Counter((label, leaf) for label, leaves in got.values() for leaf in leaves)
+    assert max(filled.values()) <= 4 * 50
