@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tardy.functions.expressions import attach_one_row, money
-from tardy.operators.facts import at_least_one, review_summary
+from tardy.operators.facts import at_least_one, order_timings, review_summary
 from tardy.operators.stats import exact_median
 from tardy.sources.files import materialized
 from tardy.sources.tables import conform
@@ -168,6 +168,34 @@ def build_product_segments(items: DataFrame, products: DataFrame, reviews: DataF
     return product_segments(metrics, products, segment_thresholds(metrics))
 
 
+def risky_product_cause(orders: DataFrame, items: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """For each product that sells well but reviews badly, whether late delivery or the product earns the bad reviews.
+
+    ``on_time_review_score`` is the mean over the reviews of orders known to have arrived on time.  Where it reaches
+    the threshold of good reviews, the cause is ``delivery``; below it, ``product``; without such reviews, ``unclear``.
+    """
+    lines = materialized(line_review_rows(items, reviews))
+    metrics = materialized(product_metrics(lines))
+    thresholds = segment_thresholds(metrics)
+    risky = product_segments(metrics, products, thresholds).where(F.col("product_segment") == RISKY)
+    on_time = order_timings(orders).where("delivery_delay_days <= 0").select("order_id", F.lit(True).alias("on_time"))
+    scored = lines.where("n_scores > 0").join(risky.select("product_id"), "product_id", "left_semi").join(on_time, "order_id", "left")
+    rows, in_time = F.col("n_lines") * F.col("n_scores"), F.coalesce("on_time", F.lit(False))
+    by_product = scored.groupBy("product_id").agg(
+        F.sum(rows).alias("review_rows"),
+        F.sum(F.when(in_time, rows).otherwise(0)).alias("on_time_rows"),
+        F.sum(F.when(in_time, F.col("n_lines") * F.col("score_sum"))).cast("double").alias("score"),
+    )
+    joined = attach_one_row(risky.join(by_product, "product_id", "left"), thresholds.select("review_threshold"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    score = F.try_divide("score", "on_time_rows")
+    cause = F.when(score >= F.col("review_threshold"), "delivery").when(score.isNull(), "unclear").otherwise("product")
+    return joined.select(
+        "product_id", "product_category_name", "total_revenue", "average_review_score", count("review_rows"), count("on_time_rows"),
+        score.alias("on_time_review_score"), cause.alias("cause"),
+    )
+
+
 def _categorised(segments: DataFrame) -> DataFrame:
     return segments.where(F.col("product_category_name").isNotNull())
 

@@ -17,11 +17,13 @@ from tardy.operators import (
     cleaning,
     delay,
     facts,
+    fair_lateness,
     forecast,
     products,
     quality,
     reports,
     review_terms,
+    routes,
     seller_lateness,
     sellers,
     settlement,
@@ -565,3 +567,19 @@ def late_delivery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each order bought from May 2018 on is to arrive late, learned from what was known before."""
     tables = _tables(spark, data_dir, "shop_orders", "order_items", "shoppers", "products", "sellers")
     return forecast.late_delivery_forecast(*tables, cutoff="2018-05-01 00:00:00")
+
+
+def delivery_promise_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What delivery time each route can promise, learned before May 2018 and tested on later orders."""
+    tables = _tables(spark, data_dir, "shop_orders", "order_items", "shoppers", "sellers")
+    return routes.delivery_promise_backtest(*tables, cutoff="2018-05-01 00:00:00")
+
+
+def risky_product_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether late delivery or the product itself earns the bad reviews of products that sell well."""
+    return products.risky_product_cause(*_tables(spark, data_dir, "shop_orders", "order_items", "products", "order_reviews"))
+
+
+def seller_adjusted_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share of each seller, adjusted for where and when it ships."""
+    return fair_lateness.seller_adjusted_lateness(*_tables(spark, data_dir, "shop_orders", "order_items", "shoppers"))
