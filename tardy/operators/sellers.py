@@ -14,7 +14,7 @@ its payments, so it is not money received.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tardy.functions.expressions import RISK_BAND_EDGES, RISK_BAND_LABELS, cut, label_domain, money_sum, sorted_small
@@ -53,6 +53,15 @@ def seller_order_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame, p
     return lines.join(summary, "order_id", "inner")
 
 
+def deviation(n: Column, s1: Column, s2: Column) -> Column:
+    """Sample standard deviation from the exact count, sum and sum of squares of whole numbers; null below two values."""
+    exact = "decimal(38,0)"
+    numerator = n.cast(exact) * s2.cast(exact) - s1.cast(exact) * s1.cast(exact)
+    # Clamp tiny negative rounding to 0 only where a variance exists.
+    variance = numerator.cast("double") / (n.cast("double") * (n - 1).cast("double"))
+    return F.sqrt(F.when(n >= 2, F.greatest(variance, F.lit(0.0))))
+
+
 def seller_measures(pairs: DataFrame) -> DataFrame:
     """All seller measures from (order, seller) rows, plus the late and total fact rows."""
     reviews = at_least_one("n_reviews")
@@ -80,19 +89,13 @@ def seller_measures(pairs: DataFrame) -> DataFrame:
         F.sum(F.col("n_scores") * lines * payments).alias("_n_scores"),
     )
     n = F.col("_n")
-    exact = "decimal(38,0)"
-    numerator = n.cast(exact) * F.col("_s2").cast(exact) - F.col("_s1").cast(exact) * F.col("_s1").cast(exact)
-    # Clamp tiny negative rounding to 0 only where a variance exists (two or more values).
-    variance = F.when(
-        n >= 2, F.greatest(numerator.cast("double") / (n.cast("double") * (n - 1).cast("double")), F.lit(0.0))
-    )
     late_pct = F.lit(100.0) * F.col("late_rows") / F.col("fact_rows")
     return measures.select(
         "seller_id",
         "total_orders",
         F.try_divide(F.col("_s1").cast("double"), n).alias("avg_delay_days"),
         F.col("_pct")[0].alias("median_delay_days"),
-        F.sqrt(variance).alias("delay_std"),
+        deviation(n, F.col("_s1"), F.col("_s2")).alias("delay_std"),
         F.col("_pct")[1].alias("p90_delay"),
         late_pct.alias("percentage_late_deliveries"),
         (F.lit(100.0) - late_pct).alias("on_time_delivery_rate"),
@@ -226,26 +229,22 @@ def seller_checks(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def approx_seller_delay_spread(wide_fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per-seller delay median and 90th percentile from a bounded-memory sketch.
+def approx_seller_delay_spread(pairs: DataFrame) -> DataFrame:
+    """Per-seller delay median and 90th percentile as whole days, and the exact standard deviation.
 
-    Runs over the review-revenue fact rows.  ``percentile_approx`` keeps a
-    Greenwald-Khanna summary per seller whose size depends on ``accuracy``,
-    not on the number of rows, with rank error at most ``1/accuracy`` of
-    the seller's rows.  The standard deviation is exact.
+    ``pairs`` comes from :func:`seller_order_rows`; each pair counts as often as it occurs in the review-revenue fact
+    rows, which are never built.  The counts are summed per seller and day of delay, and the first day that reaches
+    the rank is taken.  A seller needs one row per distinct delay, however many orders it has.
     """
-    delay = F.col("delivery_delay_days").cast("double")
-    return (
-        wide_fact.where(F.col("seller_id").isNotNull())
-        .groupBy("seller_id")
-        .agg(
-            F.percentile_approx(delay, [0.5, 0.9], accuracy).alias("_q"),
-            F.stddev_samp(delay).alias("delay_std"),
-        )
-        .select(
-            "seller_id",
-            F.col("_q")[0].cast("double").alias("approx_median"),
-            F.col("_q")[1].cast("double").alias("approx_p90"),
-            "delay_std",
-        )
+    rows = F.col("n_seller_lines") * at_least_one("n_reviews") * at_least_one("n_payments")
+    delay = F.col("delivery_delay_days")
+    by_day = pairs.groupBy("seller_id", "delivery_delay_days").agg(F.sum(F.when(delay.isNotNull(), rows)).alias("n"))
+    seller, n = Window.partitionBy("seller_id"), F.col("n")
+    ranked = by_day.withColumns({"reached": F.sum("n").over(seller.orderBy("delivery_delay_days")), "total": F.sum("n").over(seller)})
+    first_day = lambda tenths: F.min(F.when(10 * F.col("reached") >= tenths * F.col("total"), delay)).cast("double")
+    return ranked.groupBy("seller_id").agg(
+        first_day(5).alias("approx_median"),
+        first_day(9).alias("approx_p90"),
+        deviation(F.sum(n), F.sum(n * delay), F.sum(n * delay * delay)).alias("delay_std"),
     )
+

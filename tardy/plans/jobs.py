@@ -167,8 +167,8 @@ def seller_late_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_seller_delay_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-seller sketch-based delay median and 90th percentile, exact deviation."""
-    return sellers.approx_seller_delay_spread(order_review_revenue(spark, data_dir))
+    """Per-seller delay median and 90th percentile in whole days, exact deviation."""
+    return sellers.approx_seller_delay_spread(_seller_pairs(spark, data_dir))
 
 
 def review_delay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
