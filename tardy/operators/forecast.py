@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +89,9 @@ def late_delivery_forecast(orders: DataFrame, items: DataFrame, shoppers: DataFr
         return wanted.select("order_id", F.lit(0.5).alias("late_probability"), "is_delayed")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     model = LogisticRegression(labelCol="known_late", regParam=0.001, maxIter=50).fit(assembler.transform(known))
-    scored = model.transform(assembler.transform(wanted))
+    # The model object refers to the session, so only its coefficients go to the tasks.
+    score = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients.toArray()):
+        score = score + F.col(name) * float(weight)
     # The last digits depend on the order in which partial sums arrive.
-    return scored.select("order_id", F.round(vector_to_array("probability")[1], 6).alias("late_probability"), "is_delayed")
+    return wanted.select("order_id", F.round(1.0 / (1.0 + F.exp(-score)), 6).alias("late_probability"), "is_delayed")

@@ -1,5 +1,6 @@
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tardy.operators.forecast import known_outcomes, late_delivery_forecast, late_records
@@ -39,6 +40,14 @@ def test_forecast_tells_slow_sellers_and_sees_nothing_after_the_cutoff(spark):
     assert again == {o: r.late_probability for o, r in got.items()}
 
 
+def test_forecast_runs_in_a_session_that_has_observed_a_write(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    orders, *rest = market(spark)
+    late_delivery_forecast(orders, *rest, cutoff=CUTOFF).write.format("noop").mode("overwrite").save()
+
+
 def test_without_known_outcomes_every_order_is_a_toss_up(spark):
     orders, *rest = market(spark)
     got = late_delivery_forecast(orders, *rest, cutoff=day(1)).collect()
