@@ -713,15 +713,22 @@ def clean_directory(
     files = list_table_files(spark, input_dir, f".{input_format}", folders=input_format != "csv")
     tables: dict[str, DataFrame] = {}
     failures: dict[str, str] = {}
-    for name, path in files.items():
-        try:
-            table = read_csv_text(spark, path) if input_format == "csv" else spark.read.parquet(path)
-            if not table.columns:
-                raise ValueError("the file has no header row")
-            tables[name] = midnight_for_dates(infer_types(materialized(table)) if input_format == "csv" else table)
-        except Exception as exc:
-            log.warning("reading %s failed and it is skipped: %s", name, exc)
-            failures[name] = str(exc)
+
+    def read_one(path: str) -> DataFrame:
+        table = read_csv_text(spark, path) if input_format == "csv" else spark.read.parquet(path)
+        if not table.columns:
+            raise ValueError("the file has no header row")
+        return midnight_for_dates(infer_types(materialized(table)) if input_format == "csv" else table)
+
+    # Files are read as concurrent Spark jobs, since one that can't be split keeps a single task busy.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        futures = {name: pool.submit(read_one, path) for name, path in files.items()}
+        for name, future in futures.items():
+            try:
+                tables[name] = future.result()
+            except Exception as exc:
+                log.warning("reading %s failed and it is skipped: %s", name, exc)
+                failures[name] = str(exc)
     results, cleaning_failures = clean_and_write(
         tables, output_dir, output_format, high_missing_threshold, low_missing_threshold
     )

@@ -19,6 +19,13 @@ TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # from an unquoted empty field (null) and turned back into the empty string.
 _QUOTED_EMPTY = "\u0000"
 
+# Text that may cast to each type. Anything else surely doesn't, and is told apart without the cost of a failing cast.
+_MAY_CAST = {
+    "bigint": r"^[^0-9A-Za-z]*[0-9]+[^0-9A-Za-z]*$",
+    "double": r"(?i)^[^0-9a-z]*(?:[0-9]+(?:\.[0-9]*)?(?:e[+-]?[0-9]+)?[fd]?|0x[0-9a-f.]+p[+-]?[0-9]+[fd]?|nan|inf|infinity)[^0-9a-z]*$",
+    "boolean": r"(?i)^[^0-9a-z]*(?:t|true|y|yes|1|f|false|n|no|0)[^0-9a-z]*$",
+}
+
 _CSV_DIALECT = {
     "header": "true",
     "quote": '"',
@@ -28,15 +35,28 @@ _CSV_DIALECT = {
 }
 
 
+def _has_records_over_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV export may hold a record that isn't exactly one line.
+
+    Once doubled quotes and whole quoted fields are taken out, only a field that goes on in the next line leaves a quote.
+    Stray quotes, carriage returns, byte order marks and blank lines count as well, as line by line they read differently.
+    """
+    line = F.col("value")
+    rest = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), '(^|,)"[^"]*"(?=,|$)', "$1")
+    odd = rest.contains('"') | line.rlike("[\r\ufeff]") | line.rlike(r"^[\x00-\x20]+$")
+    return not spark.read.option("lineSep", "\n").text(path).where(odd).isEmpty()
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV export with every column as text.
 
     Quoted fields may span lines and hold doubled quotes.  White space is
-    kept.  The null tokens of ``CSV_NULL_TOKENS`` become null.  With
-    ``multi_line`` a file cannot be split across tasks, so large exports
-    should be converted to Parquet after this first read.
+    kept.  The null tokens of ``CSV_NULL_TOKENS`` become null.  A file is
+    split across tasks unless ``multi_line`` is set and a record in it spans
+    lines; such large exports should be converted to Parquet after this first read.
     """
-    raw = spark.read.options(**_CSV_DIALECT).option("multiLine", str(multi_line).lower()).csv(path)
+    whole = multi_line and _has_records_over_lines(spark, path)
+    raw = spark.read.options(**_CSV_DIALECT).option("multiLine", str(whole).lower()).csv(path)
     tokens = F.array(*[F.lit(t) for t in CSV_NULL_TOKENS])
     return raw.select(
         *[F.when(~F.array_contains(tokens, F.col(c)), F.col(c)).alias(c) for c in raw.columns]
@@ -57,16 +77,15 @@ def infer_types(df: DataFrame, keep_text: tuple[str, ...] = ()) -> DataFrame:
     checks = []
     for c in candidates:
         col = F.col(c)
-        for kind in ("bigint", "double", "boolean"):
-            checks.append(
-                F.count_if(col.isNotNull() & col.try_cast(kind).isNull()).alias(f"{c}\u0000{kind}")
-            )
+        for kind, pattern in _MAY_CAST.items():
+            value = F.when(col.rlike(pattern), col.try_cast(kind))
+            checks.append(F.count_if(col.isNotNull() & value.isNull()).alias(f"{c}\u0000{kind}"))
     row = df.agg(*checks, *(F.count(c).alias(c) for c in candidates)).first()
     casts = {}
     for c in candidates:
         if row[c] == 0:
             continue
-        for kind in ("bigint", "double", "boolean"):
+        for kind in _MAY_CAST:
             if row[f"{c}\u0000{kind}"] == 0:
                 casts[c] = F.col(c).try_cast(kind)
                 break

@@ -73,3 +73,31 @@ def test_load_stage_names_every_missing_column(spark, scratch):
 def test_missing_table_is_named(spark, scratch):
     with pytest.raises(tables.MissingTableError, match="order_items"):
         tables.read_table(spark, scratch, "order_items")
+
+
+def test_csv_is_split_across_tasks_unless_a_record_spans_lines(spark, scratch):
+    # Small exports with awkward quoting, made up for the test.
+    plain = ['"a ""b"", c",1', '"""q""",2', ",", '"",3'] * 50
+    spanning = {"field": ['"x', 'y",1'], "stray quotes": ['5" x,"abc', 'de",6" y'], "escaped": ['"""x', '""y",1']}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        for name, lines in {"plain": plain, **{k: plain + v for k, v in spanning.items()}}.items():
+            path = os.path.join(scratch, f"{name}.csv")
+            with open(path, "w") as fh:
+                fh.write("\n".join(["text,n", *lines]) + "\n")
+            table = files.read_csv_text(spark, path)
+            whole = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=True)
+            assert table.count() == whole.count()
+            assert (table.rdd.getNumPartitions() > 1) == (name == "plain")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_types_are_those_that_every_value_casts_to(spark):
+    values = ["1.5", ".", "1e3", "1d", "0x1p3", "nan", "-inf", " 7 ", "+5", "\t8\n", "1.", ".5", "-.5e-3f", "12e5", "", "1 2", "9" * 20, "-", "1_0", "true", " Yes", "n", "tru", "0", "ab12"]
+    rows = spark.createDataFrame([tuple(values)], [f"c{i}" for i in range(len(values))])
+    inferred = dict(files.infer_types(rows).dtypes)
+    for i, value in enumerate(values):
+        casts = rows.selectExpr(*[f"try_cast(c{i} AS {k}) IS NOT NULL AS {k}" for k in ("bigint", "double", "boolean")]).first().asDict()
+        assert inferred[f"c{i}"] == next((k for k, fits in casts.items() if fits), "string"), value
