@@ -1,159 +1,122 @@
-"""Incremental delay summary: per-order state emits changes, totals are versioned per batch.
+"""Incremental delay summary and seller scorecard: orders that a micro-batch touches, totals versioned per batch.
 
-The delay summary is a sum over orders of each order's contribution, and
-a contribution depends on the order's line, review and payment counts
+Both tables are sums over orders of each order's contribution, and a
+contribution depends on the order's line, review and payment counts
 (the fan-out weights).  A late review changes its order's contribution
-as a whole, so the stream keeps one small state per order with
-``applyInPandasWithState``.  For every order touched by a micro-batch it
-emits the difference between the new and the old contribution.  The
-micro-batch adds those differences, at most two rows after aggregation,
-to running totals, which are stored per batch id:
-
-* a replayed batch reads the totals of the batch before it, so it writes
-  the same result again;
-* cost per batch grows with the rows of the batch, not with the number
-  of orders seen so far.
-
-Money is carried as integer thousandths, so totals are exact.
+as a whole.  Every micro-batch therefore writes what it adds to the
+counters of its orders, looks up what earlier batches added to the same
+orders, and takes the difference between the new and the old
+contributions.  It adds those differences to running totals, which are
+stored per batch id:
+
+* a replayed batch reads only what the batches before it wrote, so it
+  writes the same result again;
+* a batch scans the narrow counters of earlier orders, but joins,
+  aggregates and writes only the orders it touches.  Every
+  ``MERGE_EVERY`` batches the counters are merged into one table, so
+  that the number of files to scan stays small.
+
+Everything is joins and aggregations of Spark; no order costs a Python
+call.  Money is carried as integer thousandths, so totals are exact.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tardy.operators.facts import order_timings
+from tardy.operators.facts import at_least_one, order_timings
 from tardy.sources.tables import conform, list_subfolders
 from tardy.streaming.streams import _trigger, file_stream
 
-# The per-order state functions run in Python workers; pickling this module
-# by value ships them with the job, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_KINDS = {"order": 0, "line": 1, "review": 2, "payment": 3}
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("has_order", T.BooleanType()),
-        T.StructField("is_delayed", T.BooleanType()),
-        T.StructField("n_lines", T.LongType()),
-        T.StructField("n_reviews", T.LongType()),
-        T.StructField("n_scores", T.LongType()),
-        T.StructField("score_sum", T.LongType()),
-        T.StructField("n_payments", T.LongType()),
-        T.StructField("n_paid", T.LongType()),
-        T.StructField("paid_milli", T.LongType()),
-    ]
-)
-
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("is_delayed", T.BooleanType()),
-        T.StructField("d_orders", T.LongType()),
-        T.StructField("d_score_sum", T.LongType()),
-        T.StructField("d_n_scores", T.LongType()),
-        T.StructField("d_paid_milli", T.LongType()),
-        T.StructField("d_n_paid", T.LongType()),
-    ]
-)
+MERGE_EVERY = 20
+
+_ROW_TYPES = {"seller_id": "string", "delay": "bigint", "score": "bigint", "paid_milli": "bigint"}
+_COUNTERS = ("n_orders", "n_lines", "n_reviews", "n_scores", "score_sum", "n_payments", "n_paid", "paid_milli")
 
 
 def tagged_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
-    """The four inputs as one narrow stream of (order_id, kind, delayed, score, paid_milli)."""
-    empty_long = F.lit(None).cast("bigint")
-    timed = order_timings(orders).select(
-        "order_id", F.lit(_KINDS["order"]).alias("kind"), F.col("is_delayed").alias("delayed"),
-        empty_long.alias("score"), empty_long.alias("paid_milli"),
-    )
-    lines = conform(items, "order_items").select(
-        "order_id", F.lit(_KINDS["line"]).alias("kind"), F.lit(None).cast("boolean").alias("delayed"),
-        empty_long.alias("score"), empty_long.alias("paid_milli"),
-    )
-    scores = conform(reviews, "order_reviews").select(
-        "order_id", F.lit(_KINDS["review"]).alias("kind"), F.lit(None).cast("boolean").alias("delayed"),
-        F.col("review_score").cast("bigint").alias("score"), empty_long.alias("paid_milli"),
-    )
-    values = conform(payments, "order_payments").select(
-        "order_id", F.lit(_KINDS["payment"]).alias("kind"), F.lit(None).cast("boolean").alias("delayed"),
-        empty_long.alias("score"),
-        (F.col("payment_value").cast("decimal(18,3)") * 1000).cast("bigint").alias("paid_milli"),
-    )
-    return timed.unionByName(lines).unionByName(scores).unionByName(values)
+    """The four inputs as one narrow stream of (order_id, kind, seller_id, delay, score, paid_milli)."""
 
+    def tagged(df: DataFrame, kind: str, **values: Column) -> DataFrame:
+        columns = [values.get(name, F.lit(None)).cast(dtype).alias(name) for name, dtype in _ROW_TYPES.items()]
+        return df.select("order_id", F.lit(kind).alias("kind"), *columns)
 
-def _contribution(s: dict) -> tuple | None:
-    """An order's share of the summary measures, or None before its order row has arrived."""
-    if not s["has_order"]:
-        return None
-    lines = max(s["n_lines"], 1)
-    reviews = max(s["n_reviews"], 1)
-    payments = max(s["n_payments"], 1)
+    paid = F.col("payment_value").cast("decimal(18,3)") * 1000
     return (
-        bool(s["is_delayed"]),
-        1,
-        s["score_sum"] * lines * payments,
-        s["n_scores"] * lines * payments,
-        s["paid_milli"] * lines * reviews,
-        s["n_paid"] * lines * reviews,
+        tagged(order_timings(orders), "order", delay=F.col("delivery_delay_days"))
+        .unionByName(tagged(conform(items, "order_items"), "line", seller_id=F.col("seller_id")))
+        .unionByName(tagged(conform(reviews, "order_reviews"), "review", score=F.col("review_score")))
+        .unionByName(tagged(conform(payments, "order_payments"), "payment", paid_milli=paid))
     )
 
 
-def _fold_rows(s: dict, pdf: pd.DataFrame) -> None:
-    """Add one batch of an order's tagged rows to its counters, with a few array passes."""
-    kind = pdf["kind"].to_numpy()
-    is_order = kind == _KINDS["order"]
-    if is_order.any():
-        last = pdf["delayed"].to_numpy()[is_order][-1]
-        s["has_order"] = True
-        s["is_delayed"] = bool(last) if last is not None and last == last else False
-    s["n_lines"] += int(np.count_nonzero(kind == _KINDS["line"]))
-    is_review = kind == _KINDS["review"]
-    n_review = int(np.count_nonzero(is_review))
-    if n_review:
-        scores = pdf["score"].to_numpy(dtype="float64", na_value=np.nan)[is_review]
-        s["n_reviews"] += n_review
-        s["n_scores"] += int(np.count_nonzero(scores == scores))
-        s["score_sum"] += int(np.nansum(scores))
-    is_payment = kind == _KINDS["payment"]
-    n_payment = int(np.count_nonzero(is_payment))
-    if n_payment:
-        paid = pdf["paid_milli"].to_numpy(dtype="float64", na_value=np.nan)[is_payment]
-        s["n_payments"] += n_payment
-        s["n_paid"] += int(np.count_nonzero(paid == paid))
-        s["paid_milli"] += int(np.nansum(paid))
-
-
-_EMPTY_STATE = {
-    "has_order": False, "is_delayed": False, "n_lines": 0, "n_reviews": 0, "n_scores": 0,
-    "score_sum": 0, "n_payments": 0, "n_paid": 0, "paid_milli": 0,
-}
-
-
-def order_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one order's counters and emit how its contribution changed."""
-    s = dict(zip(STATE_SCHEMA.names, state.get)) if state.exists else dict(_EMPTY_STATE)
-    before = _contribution(s)
-    for pdf in batches:
-        _fold_rows(s, pdf)
-    state.update(tuple(s[name] for name in STATE_SCHEMA.names))
-    after = _contribution(s)
-    rows = []
-    if before is not None:
-        rows.append((before[0], *[-v for v in before[1:]]))
-    if after is not None:
-        rows.append(after)
-    if rows and before != after:
-        yield pd.DataFrame({name: [r[i] for r in rows] for i, name in enumerate(DELTA_SCHEMA.names)})
+def _count_rows(rows: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+    """What one batch's rows add to the counters of each key."""
+    of = lambda kind: F.count_if(F.col("kind") == kind)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    return rows.groupBy(*keys).agg(
+        F.lit(batch_id).cast("bigint").alias("batch"), F.max("delay").alias("delay"), of("order").alias("n_orders"), of("line").alias("n_lines"),
+        of("review").alias("n_reviews"), F.count("score").alias("n_scores"), total("score").alias("score_sum"),
+        of("payment").alias("n_payments"), F.count("paid_milli").alias("n_paid"), total("paid_milli").alias("paid_milli"),
+    )
+
+
+def _summed(chosen: Column) -> list[Column]:
+    """Counters summed over the chosen batches; the delay is that of the newest batch with the order's own row."""
+    newest = F.max_by("delay", F.when(chosen & (F.col("n_orders") > 0), F.col("batch"))).alias("delay")
+    return [newest, *[F.coalesce(F.sum(F.when(chosen, F.col(c))), F.lit(0)).alias(c) for c in _COUNTERS]]
+
+
+def _touched_orders(rows: DataFrame, keys: list[str], root: str, batch_id: int) -> DataFrame:
+    """Store a batch's counters below ``root``; return all counters of the orders it touches, one row per key and batch."""
+    spark = rows.sparkSession
+    counted = _count_rows(rows, keys, batch_id)
+    path = os.path.join(root, f"batch_id={batch_id}")
+    counted.write.mode("overwrite").parquet(path)
+    read = lambda *paths: spark.read.schema(counted.schema).parquet(*paths)
+    current = read(path)
+    done = [(kind, int(b)) for kind, _, b in (name.partition("=") for name in list_subfolders(spark, root)) if b]
+    merged = max((b for kind, b in done if kind == "merged" and b < batch_id), default=-1)
+    paths = [os.path.join(root, f"batch_id={b}") for kind, b in sorted(done) if kind == "batch_id" and merged < b < batch_id]
+    if merged >= 0:
+        paths.append(os.path.join(root, f"merged={merged}"))
+    if not paths:
+        return current
+    earlier = read(*paths)
+    if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+        whole = earlier.unionByName(current).groupBy(*keys).agg(F.max("batch").alias("_newest"), *_summed(F.lit(True)))
+        whole.withColumnRenamed("_newest", "batch").write.mode("overwrite").parquet(os.path.join(root, f"merged={batch_id}"))
+    touched = current.select(F.col("order_id").alias("_order")).distinct()
+    return earlier.join(touched, F.col("order_id").eqNullSafe(F.col("_order")), "left_semi").unionByName(current)
+
+
+def _before_and_after(counted: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+    """Each key's counters before the batch, with ``sign`` -1, and after it, with ``sign`` 1."""
+    sides = counted.groupBy(*keys).agg(
+        F.struct(F.lit(-1).alias("sign"), *_summed(F.col("batch") < batch_id)).alias("before"),
+        F.struct(F.lit(1).alias("sign"), *_summed(F.lit(True))).alias("after"),
+    )
+    return sides.select(*keys, F.inline(F.array("before", "after")))
+
+
+def delay_changes(counted: DataFrame, batch_id: int) -> DataFrame:
+    """How a batch changes the summary measures of late and other orders; an order counts once its own row has arrived."""
+    lines, reviews, payments = (at_least_one(c) for c in ("n_lines", "n_reviews", "n_payments"))
+    sign = F.col("sign")
+    return _before_and_after(counted, ["order_id"], batch_id).where("n_orders > 0").select(
+        F.coalesce(F.col("delay") > 0, F.lit(False)).alias("is_delayed"),
+        sign.alias("d_orders"),
+        (sign * F.col("score_sum") * lines * payments).alias("d_score_sum"),
+        (sign * F.col("n_scores") * lines * payments).alias("d_n_scores"),
+        (sign * F.col("paid_milli") * lines * reviews).alias("d_paid_milli"),
+        (sign * F.col("n_paid") * lines * reviews).alias("d_n_paid"),
+    )
 
 
 def _add_totals(spark: SparkSession, deltas: DataFrame, totals_root: str, batch_id: int) -> DataFrame:
@@ -199,27 +162,27 @@ def start_incremental_delay_impact(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the delay summary current with per-batch work proportional to the batch.
+    """Keep the delay summary current from the orders that each micro-batch touches.
 
     ``paths`` and ``schemas`` are keyed by table name (``shop_orders``,
-    ``order_items``, ``order_reviews``, ``order_payments``).  Running
-    totals are kept below ``<output_path>_totals``; the summary table at
-    ``output_path`` is rewritten after each batch.
+    ``order_items``, ``order_reviews``, ``order_payments``).  Counters
+    per order are kept below ``<output_path>_orders`` and running totals
+    below ``<output_path>_totals``; the summary table at ``output_path`` is
+    rewritten after each batch.
     """
     streams = {name: file_stream(spark, paths[name], schemas[name], max_files_per_trigger) for name in paths}
     rows = tagged_rows(streams["shop_orders"], streams["order_items"], streams["order_reviews"], streams["order_payments"])
-    deltas = rows.groupBy("order_id").applyInPandasWithState(
-        order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
     totals_root = output_path.rstrip("/") + "_totals"
+    orders_root = output_path.rstrip("/") + "_orders"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = _add_totals(spark, batch, totals_root, batch_id)
+        counted = _touched_orders(batch, ["order_id"], orders_root, batch_id)
+        totals = _add_totals(spark, delay_changes(counted, batch_id), totals_root, batch_id)
         totals.write.mode("overwrite").parquet(os.path.join(totals_root, f"batch_id={batch_id}"))
         stored = spark.read.parquet(os.path.join(totals_root, f"batch_id={batch_id}"))
         summary_from_totals(stored).write.mode("overwrite").parquet(output_path)
 
-    writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
     return _trigger(writer, available_now).start()
 
 
@@ -227,130 +190,26 @@ def start_incremental_delay_impact(
 # Seller scorecard
 # ---------------------------------------------------------------------------
 
-SELLER_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("has_order", T.BooleanType()),
-        T.StructField("delay", T.LongType()),
-        T.StructField("n_reviews", T.LongType()),
-        T.StructField("n_scores", T.LongType()),
-        T.StructField("score_sum", T.LongType()),
-        T.StructField("n_payments", T.LongType()),
-        T.StructField("n_paid", T.LongType()),
-        T.StructField("paid_milli", T.LongType()),
-        T.StructField("seller_lines", T.StringType()),
-    ]
-)
-
-SELLER_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("seller_id", T.StringType()),
-        T.StructField("delay", T.LongType()),
-        T.StructField("d_pairs", T.LongType()),
-        T.StructField("d_rows", T.LongType()),
-        T.StructField("d_paid_milli", T.LongType()),
-        T.StructField("d_n_paid", T.LongType()),
-        T.StructField("d_score_sum", T.LongType()),
-        T.StructField("d_n_scores", T.LongType()),
-    ]
-)
-
 _HISTOGRAM_MEASURES = ("pairs", "rows", "paid_milli", "n_paid", "score_sum", "n_scores")
 
 
-def seller_tagged_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
-    """The four inputs as one narrow stream of (order_id, kind, delay, seller_id, score, paid_milli)."""
-    empty_long = F.lit(None).cast("bigint")
-    empty_text = F.lit(None).cast("string")
-    timed = order_timings(orders).select(
-        "order_id", F.lit(_KINDS["order"]).alias("kind"), F.col("delivery_delay_days").alias("delay"),
-        empty_text.alias("seller_id"), empty_long.alias("score"), empty_long.alias("paid_milli"),
-    )
-    lines = conform(items, "order_items").where(F.col("seller_id").isNotNull()).select(
-        "order_id", F.lit(_KINDS["line"]).alias("kind"), empty_long.alias("delay"),
-        "seller_id", empty_long.alias("score"), empty_long.alias("paid_milli"),
-    )
-    scores = conform(reviews, "order_reviews").select(
-        "order_id", F.lit(_KINDS["review"]).alias("kind"), empty_long.alias("delay"), empty_text.alias("seller_id"),
-        F.col("review_score").cast("bigint").alias("score"), empty_long.alias("paid_milli"),
-    )
-    values = conform(payments, "order_payments").select(
-        "order_id", F.lit(_KINDS["payment"]).alias("kind"), empty_long.alias("delay"), empty_text.alias("seller_id"),
-        empty_long.alias("score"),
-        (F.col("payment_value").cast("decimal(18,3)") * 1000).cast("bigint").alias("paid_milli"),
+def seller_changes(counted: DataFrame, batch_id: int) -> DataFrame:
+    """How a batch changes the weighted counts per seller and delay: the fan-out rows that each order adds to its sellers."""
+    orders = _before_and_after(counted.where("seller_id IS NULL"), ["order_id"], batch_id).where("n_orders > 0").drop("n_lines")
+    sold = _before_and_after(counted.where("seller_id IS NOT NULL"), ["order_id", "seller_id"], batch_id).where("n_lines > 0")
+    sold = sold.select(F.col("order_id").alias("_order"), F.col("sign").alias("_sign"), "seller_id", "n_lines")
+    pairs = orders.join(sold, F.col("order_id").eqNullSafe(F.col("_order")) & (F.col("sign") == F.col("_sign")))
+    sign, lines, reviews, payments = F.col("sign"), F.col("n_lines"), at_least_one("n_reviews"), at_least_one("n_payments")
+    return pairs.select(
+        "seller_id",
+        "delay",
+        sign.alias("d_pairs"),
+        (sign * lines * reviews * payments).alias("d_rows"),
+        (sign * F.col("paid_milli") * lines * reviews).alias("d_paid_milli"),
+        (sign * F.col("n_paid") * lines * reviews).alias("d_n_paid"),
+        (sign * F.col("score_sum") * lines * payments).alias("d_score_sum"),
+        (sign * F.col("n_scores") * lines * payments).alias("d_n_scores"),
     )
-    return timed.unionByName(lines).unionByName(scores).unionByName(values)
-
-
-def _seller_contributions(s: dict, sellers: dict[str, int]) -> list[tuple]:
-    """The order's weighted rows per seller: the fan-out rows it adds to each seller's measures."""
-    if not s["has_order"]:
-        return []
-    reviews = max(s["n_reviews"], 1)
-    payments = max(s["n_payments"], 1)
-    out = []
-    for seller, lines in sorted(sellers.items()):
-        out.append(
-            (
-                seller,
-                s["delay"],
-                1,
-                lines * reviews * payments,
-                s["paid_milli"] * lines * reviews,
-                s["n_paid"] * lines * reviews,
-                s["score_sum"] * lines * payments,
-                s["n_scores"] * lines * payments,
-            )
-        )
-    return out
-
-
-def order_seller_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one order's counters and per-seller line counts; emit the change per seller and delay."""
-    import json
-
-    if state.exists:
-        s = dict(zip(SELLER_STATE_SCHEMA.names, state.get))
-    else:
-        s = {
-            "has_order": False, "delay": None, "n_reviews": 0, "n_scores": 0, "score_sum": 0,
-            "n_payments": 0, "n_paid": 0, "paid_milli": 0, "seller_lines": "{}",
-        }
-    sellers = json.loads(s["seller_lines"])
-    before = _seller_contributions(s, sellers)
-    for pdf in batches:
-        kind = pdf["kind"].to_numpy()
-        is_order = kind == _KINDS["order"]
-        if is_order.any():
-            last = pdf["delay"].to_numpy(dtype="float64", na_value=np.nan)[is_order][-1]
-            s["has_order"] = True
-            s["delay"] = None if last != last else int(last)
-        is_line = kind == _KINDS["line"]
-        if is_line.any():
-            for seller in pdf["seller_id"].to_numpy()[is_line]:
-                sellers[seller] = sellers.get(seller, 0) + 1
-        is_review = kind == _KINDS["review"]
-        n_review = int(np.count_nonzero(is_review))
-        if n_review:
-            scores = pdf["score"].to_numpy(dtype="float64", na_value=np.nan)[is_review]
-            s["n_reviews"] += n_review
-            s["n_scores"] += int(np.count_nonzero(scores == scores))
-            s["score_sum"] += int(np.nansum(scores))
-        is_payment = kind == _KINDS["payment"]
-        n_payment = int(np.count_nonzero(is_payment))
-        if n_payment:
-            paid = pdf["paid_milli"].to_numpy(dtype="float64", na_value=np.nan)[is_payment]
-            s["n_payments"] += n_payment
-            s["n_paid"] += int(np.count_nonzero(paid == paid))
-            s["paid_milli"] += int(np.nansum(paid))
-    s["seller_lines"] = json.dumps(sellers, sort_keys=True)
-    state.update(tuple(s[name] for name in SELLER_STATE_SCHEMA.names))
-    after = _seller_contributions(s, sellers)
-    if before == after:
-        return
-    rows = [(r[0], r[1], *[-v for v in r[2:]]) for r in before] + after
-    frame = pd.DataFrame({name: [r[i] for r in rows] for i, name in enumerate(SELLER_DELTA_SCHEMA.names)})
-    frame["delay"] = frame["delay"].astype("Int64")
-    yield frame
 
 
 def _merge_histogram(spark: SparkSession, deltas: DataFrame, root: str, batch_id: int) -> DataFrame:
@@ -419,7 +278,7 @@ def start_incremental_seller_scorecard(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep the seller scorecard current from per-order state changes.
+    """Keep the seller scorecard current from the orders that each micro-batch touches.
 
     Each micro-batch folds its changes into per (seller, delay) weighted
     counts, stored per batch id below ``<output_path>_histogram``, and
@@ -428,19 +287,16 @@ def start_incremental_seller_scorecard(
     with orders.
     """
     streams = {name: file_stream(spark, paths[name], schemas[name], max_files_per_trigger) for name in paths}
-    rows = seller_tagged_rows(
-        streams["shop_orders"], streams["order_items"], streams["order_reviews"], streams["order_payments"]
-    )
-    deltas = rows.groupBy("order_id").applyInPandasWithState(
-        order_seller_deltas, SELLER_DELTA_SCHEMA, SELLER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    rows = tagged_rows(streams["shop_orders"], streams["order_items"], streams["order_reviews"], streams["order_payments"])
     root = output_path.rstrip("/") + "_histogram"
+    orders_root = output_path.rstrip("/") + "_orders"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merged = _merge_histogram(spark, batch, root, batch_id)
+        counted = _touched_orders(batch, ["order_id", "seller_id"], orders_root, batch_id)
+        merged = _merge_histogram(spark, seller_changes(counted, batch_id), root, batch_id)
         merged.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
         stored = spark.read.parquet(os.path.join(root, f"batch_id={batch_id}"))
         scorecard_from_histogram(stored).write.mode("overwrite").parquet(output_path)
 
-    writer = deltas.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
     return _trigger(writer, available_now).start()
