@@ -70,21 +70,18 @@ def _paragraphs(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(F.explode(F.split(F.col(f"`{text}`"), r"[\r\n]+")).alias("paragraph")).where("paragraph != ''")
 
 
-def train(docs: DataFrame, text: str = "text", id: str = "doc_id", background: int = 1_000, penalty: float = 0.002) -> LicenseModel:
+def train(docs: DataFrame, text: str = "text", penalty: float = 0.002) -> LicenseModel:
     """Fit the classifier on the notice templates against paragraphs of the corpus.
 
     The names of licences and the phrases of the templates are signs of a licence in any corpus. Other words of the templates
-    are signs only if ordinary paragraphs don't use them. Those are the paragraphs without a name or phrase in about
-    `background` documents, chosen by a hash of their ids.
+    are signs only if no ordinary paragraph uses them. Those are the paragraphs of all documents without a name or phrase.
     """
     spark: SparkSession = docs.sparkSession
-    share = min(1.0, background / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(F.col(f"`{id}`")), F.lit(1_000_000)) < int(1_000_000 * share))
     notices = [(family, line) for family, lines in NOTICES.items() for line in lines]
     known = spark.createDataFrame(notices, "family string, paragraph string").select("family", _words(F.col("paragraph")).alias("words")).collect()
     vocabulary = sorted({w for r in known for w in r.words if w != "0"})
     phrases = sorted({run for r in known for run in _runs(r.words, 2) if not FILLERS & {run.split()[0], run.split()[-1]}})
-    plain = _paragraphs(sample, text).where(~F.col("paragraph").rlike(_sign(["licence", *sorted(NAMES), *phrases])))
+    plain = _paragraphs(docs, text).where(~F.col("paragraph").rlike(_sign(["licence", *sorted(NAMES), *phrases])))
     plain = plain.select(_words(F.col("paragraph")).alias("words"))
     usual = {r[0] for r in plain.select(F.explode("words").alias("w")).where(F.col("w").isin(vocabulary)).distinct().collect()}
     telling = [w for w in vocabulary if (w in NAMES or w not in usual) and len(w) > 1 and w not in EVERYDAY]
@@ -99,8 +96,9 @@ def train(docs: DataFrame, text: str = "text", id: str = "doc_id", background: i
     matrix = fitted.coefficientMatrix.toArray()
     weights = {g: [float(x) for x in matrix[:, k]] for k, g in enumerate(features) if matrix[:, k].any()}
     model = LicenseModel(families, [float(x) for x in fitted.interceptVector], weights, signals, 0.5)
-    # Calibrate: a family must be likelier than it is for any lone word that tells of a licence, and than for any plain paragraph.
-    lone = spark.createDataFrame([([w],) for w in telling] + [([],)], "words array<string>").unionByName(plain)
+    # Calibrate: a family must be likelier than it is for any lone word that tells of a licence, and than for a paragraph without
+    # words of the model, which is what every ordinary paragraph is: a word or phrase that one of them uses is no sign.
+    lone = spark.createDataFrame([([w],) for w in telling] + [([],)], "words array<string>")
     judged = lone.select(_sums(model, F.col("words")).alias("sums")).select(F.array_max(F.slice("sums", 2, len(families))).alias("best"), "sums")
     false = judged.select(F.max(_chance(F.col("sums"), F.col("best")))).first()[0]
     return model._replace(least=min(0.9, max(0.5, false or 0.0)))

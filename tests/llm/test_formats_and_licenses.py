@@ -64,3 +64,11 @@ def test_licence_notices_in_a_corpus_that_uses_their_words(spark):
     }
     got = license_scan.find_licenses(spark.createDataFrame([(t,) for t in cases], "text string"), model).collect()
     assert {r.text: [x.family for x in r.licenses] for r in got} == cases
+
+
+def test_a_word_that_any_document_uses_is_no_sign_of_a_licence(spark):
+    # A corpus made up for the test: each of these words of licence notices stands in a single one of many documents.
+    rare = ["obtaining", "charge", "person", "holder", "granted", "hereby", "compliance"]
+    docs = [(k, f"the {rare[k // 400]} came home" if k % 400 == 7 and k // 400 < len(rare) else "the cat came home") for k in range(3000)]
+    model = license_scan.train(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert not set(rare) & set(model.signals)
