@@ -6,6 +6,7 @@ import os
 import time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tardy.operators import delay, facts, sellers
 from tardy.streaming import streams
@@ -132,3 +133,27 @@ def test_incremental_seller_scorecard_matches_batch_across_restarts(spark, scrat
     incremental.start_incremental_seller_scorecard(spark, paths, schemas, out, ckpt).awaitTermination()
     o, i, r, p = (tables[n] for n in ("shop_orders", "order_items", "order_reviews", "order_payments"))
     assert_same_rows(spark.read.parquet(out), [tuple(x) for x in sellers.seller_scorecard(o, i, r, p).collect()])
+
+
+def test_incremental_streams_need_no_state_per_order_and_merge_their_counters(spark, scratch, monkeypatch):
+    from tardy.streaming import incremental
+
+    monkeypatch.setattr(incremental, "MERGE_EVERY", 2)
+    tables = dict(zip(("shop_orders", "order_items", "order_reviews", "order_payments"), _tables(spark)))
+    # The rows of each order arrive spread over four batches, reviews and payments partly before the order.
+    for shift, (name, df) in enumerate(tables.items()):
+        for k in range(4):
+            _write_chunk(df.where((F.substring("order_id", 2, 1).cast("int") + shift) % 4 == k), os.path.join(scratch, name), k)
+    paths = {name: os.path.join(scratch, name) for name in tables}
+    schemas = {name: df.schema for name, df in tables.items()}
+    inputs = [tables[n] for n in ("shop_orders", "order_items", "order_reviews", "order_payments")]
+    for start, expected in (
+        (incremental.start_incremental_delay_impact, delay.delay_impact(*inputs)),
+        (incremental.start_incremental_seller_scorecard, sellers.seller_scorecard(*inputs)),
+    ):
+        out = os.path.join(scratch, start.__name__)
+        query = start(spark, paths, schemas, out, out + "_ck", max_files_per_trigger=1)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+        assert {"merged=1", "merged=3"} <= set(os.listdir(out + "_orders"))
+        assert_same_rows(spark.read.parquet(out), [tuple(x) for x in expected.collect()])
