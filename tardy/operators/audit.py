@@ -1,8 +1,9 @@
 """Checks of the raw exports before a run: repeated rows, and references to rows that don't exist.
 
 Stored values are compared as they are.  Repeated rows are sought by a hash of the whole row first, and only rows whose
-hash occurs more than once are compared by value.  References are checked on distinct values with their counts, so a
-value that a large share of all rows holds is a single row in the join.
+hash occurs more than once are compared by value.  References are checked on distinct values, so a value that a large
+share of all rows holds is a single row in the join.  The suspect hashes and the missing values are written before the rows
+that hold them are picked out: their size is then known, and while they are few, no whole row is shuffled to find them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tardy.sources.files import materialized
+
 # Referring table and column, and the table and column that must hold the value.
 REFERENCES = (
     ("order_items", "order_id", "shop_orders", "order_id"),
@@ -36,7 +39,7 @@ def repeated_rows(table: DataFrame) -> DataFrame:
     columns = [F.col(f"`{c}`") for c in table.columns]
     hashed = table.withColumn("_row_hash", F.xxhash64(*columns))
     suspects = hashed.groupBy("_row_hash").count().where("count > 1").select("_row_hash")
-    same = hashed.join(suspects, "_row_hash", "left_semi").groupBy(*columns).agg((F.count(F.lit(1)) - 1).alias("times"))
+    same = hashed.join(materialized(suspects), "_row_hash", "left_semi").groupBy(*columns).agg((F.count(F.lit(1)) - 1).alias("times"))
     return same.where("times > 0")
 
 
@@ -45,7 +48,7 @@ def dangling_rows(table: DataFrame, column: str, target: DataFrame, key: str) ->
     value = F.col(f"`{column}`")
     used = table.where(value.isNotNull()).select(value.alias("_value")).distinct()
     missing = used.join(target.select(F.col(f"`{key}`").alias("_value")).distinct(), "_value", "left_anti")
-    return table.join(missing, value == F.col("_value"), "left_semi")
+    return table.join(materialized(missing), value == F.col("_value"), "left_semi")
 
 
 def audit_table(tables: Mapping[str, DataFrame], name: str, path: str) -> list[tuple]:

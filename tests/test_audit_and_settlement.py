@@ -71,3 +71,11 @@ def test_zip_prefixes_get_one_point_city_and_state(spark, scratch):
     assert got == [(1, -11.0, -51.0, "aca", "SP", 2, 1), (2, None, None, "x", "SP", 0, 1), (3, None, None, None, None, 0, 0), (1000, None, None, None, None, 0, 0)]
     assert spark.read.parquet(f"{scratch}/outliers").count() == 2
     assert sorted(r.table_name for r in spark.read.parquet(f"{scratch}/prefixes_without_point").collect()) == ["sellers", "shoppers"]
+
+
+def test_few_failing_rows_are_found_without_shuffling_whole_rows(spark, capsys):
+    table = spark.createDataFrame([("a", "long text"), ("b", "long text"), ("b", "long text")], "k string, note string")
+    for found in (repeated_rows(table), dangling_rows(table, "k", spark.createDataFrame([("a",)], "k string"), "k")):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
