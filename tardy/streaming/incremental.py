@@ -11,8 +11,9 @@ stored per batch id:
 
 * a replayed batch reads only what the batches before it wrote, so it
   writes the same result again;
-* a batch scans the narrow counters of earlier orders, but joins,
-  aggregates and writes only the orders it touches.  Every
+* a batch scans the narrow counters of earlier orders, but writes only
+  the orders it touches; a small one also joins and aggregates only
+  those.  Every
   ``MERGE_EVERY`` batches the counters are merged into one table, so
   that the number of files to scan stays small.
 
@@ -35,6 +36,8 @@ from tardy.sources.tables import conform, list_subfolders
 from tardy.streaming.streams import _trigger, file_stream
 
 MERGE_EVERY = 20
+# Counter rows of a batch whose orders are few enough to be broadcast.
+SMALL_BATCH = 200_000
 
 _ROW_TYPES = {"seller_id": "string", "delay": "bigint", "score": "bigint", "paid_milli": "bigint"}
 _COUNTERS = ("n_orders", "n_lines", "n_reviews", "n_scores", "score_sum", "n_payments", "n_paid", "paid_milli")
@@ -67,14 +70,18 @@ def _count_rows(rows: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
     )
 
 
-def _summed(chosen: Column) -> list[Column]:
+def _summed(chosen: Column, counters: tuple[str, ...] = _COUNTERS) -> list[Column]:
     """Counters summed over the chosen batches; the delay is that of the newest batch with the order's own row."""
     newest = F.max_by("delay", F.when(chosen & (F.col("n_orders") > 0), F.col("batch"))).alias("delay")
-    return [newest, *[F.coalesce(F.sum(F.when(chosen, F.col(c))), F.lit(0)).alias(c) for c in _COUNTERS]]
+    return [newest, *[F.coalesce(F.sum(F.when(chosen, F.col(c))), F.lit(0)).alias(c) for c in counters]]
 
 
-def _touched_orders(rows: DataFrame, keys: list[str], root: str, batch_id: int) -> DataFrame:
-    """Store a batch's counters below ``root``; return all counters of the orders it touches, one row per key and batch."""
+def _counted_so_far(rows: DataFrame, keys: list[str], root: str, batch_id: int) -> DataFrame:
+    """Store a batch's counters below ``root``; return all counters of the orders it touches, one row per key and batch.
+
+    A large batch gets the counters of all earlier orders: the callers drop orders without a change after the one
+    shuffle that they need anyway.  For a small batch, a broadcast picks out its orders before that shuffle.
+    """
     spark = rows.sparkSession
     counted = _count_rows(rows, keys, batch_id)
     path = os.path.join(root, f"batch_id={batch_id}")
@@ -92,24 +99,27 @@ def _touched_orders(rows: DataFrame, keys: list[str], root: str, batch_id: int)
     if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
         whole = earlier.unionByName(current).groupBy(*keys).agg(F.max("batch").alias("_newest"), *_summed(F.lit(True)))
         whole.withColumnRenamed("_newest", "batch").write.mode("overwrite").parquet(os.path.join(root, f"merged={batch_id}"))
-    touched = current.select(F.col("order_id").alias("_order")).distinct()
-    return earlier.join(touched, F.col("order_id").eqNullSafe(F.col("_order")), "left_semi").unionByName(current)
-
-
-def _before_and_after(counted: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
-    """Each key's counters before the batch, with ``sign`` -1, and after it, with ``sign`` 1."""
-    sides = counted.groupBy(*keys).agg(
-        F.struct(F.lit(-1).alias("sign"), *_summed(F.col("batch") < batch_id)).alias("before"),
-        F.struct(F.lit(1).alias("sign"), *_summed(F.lit(True))).alias("after"),
+    if current.count() <= SMALL_BATCH:
+        touched = F.broadcast(current.select(F.col("order_id").alias("_order")).distinct())
+        earlier = earlier.join(touched, F.col("order_id").eqNullSafe(F.col("_order")), "left_semi")
+    return earlier.unionByName(current)
+
+
+def _before_and_after(counted: DataFrame, keys: list[str], batch_id: int, counters: tuple[str, ...] = _COUNTERS) -> DataFrame:
+    """Each key's counters ``before`` the batch, with ``sign`` -1, and ``after`` it, with ``sign`` 1, and whether it is ``touched``."""
+    return counted.groupBy(*keys).agg(
+        F.struct(F.lit(-1).alias("sign"), *_summed(F.col("batch") < batch_id, counters)).alias("before"),
+        F.struct(F.lit(1).alias("sign"), *_summed(F.lit(True), counters)).alias("after"),
+        (F.max("batch") == batch_id).alias("touched"),
     )
-    return sides.select(*keys, F.inline(F.array("before", "after")))
 
 
 def delay_changes(counted: DataFrame, batch_id: int) -> DataFrame:
     """How a batch changes the summary measures of late and other orders; an order counts once its own row has arrived."""
     lines, reviews, payments = (at_least_one(c) for c in ("n_lines", "n_reviews", "n_payments"))
     sign = F.col("sign")
-    return _before_and_after(counted, ["order_id"], batch_id).where("n_orders > 0").select(
+    sides = _before_and_after(counted, ["order_id"], batch_id).where("touched").select(F.inline(F.array("before", "after")))
+    return sides.where("n_orders > 0").select(
         F.coalesce(F.col("delay") > 0, F.lit(False)).alias("is_delayed"),
         sign.alias("d_orders"),
         (sign * F.col("score_sum") * lines * payments).alias("d_score_sum"),
@@ -176,7 +186,7 @@ def start_incremental_delay_impact(
     orders_root = output_path.rstrip("/") + "_orders"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counted = _touched_orders(batch, ["order_id"], orders_root, batch_id)
+        counted = _counted_so_far(batch, ["order_id"], orders_root, batch_id)
         totals = _add_totals(spark, delay_changes(counted, batch_id), totals_root, batch_id)
         totals.write.mode("overwrite").parquet(os.path.join(totals_root, f"batch_id={batch_id}"))
         stored = spark.read.parquet(os.path.join(totals_root, f"batch_id={batch_id}"))
@@ -194,11 +204,23 @@ _HISTOGRAM_MEASURES = ("pairs", "rows", "paid_milli", "n_paid", "score_sum", "n_
 
 
 def seller_changes(counted: DataFrame, batch_id: int) -> DataFrame:
-    """How a batch changes the weighted counts per seller and delay: the fan-out rows that each order adds to its sellers."""
-    orders = _before_and_after(counted.where("seller_id IS NULL"), ["order_id"], batch_id).where("n_orders > 0").drop("n_lines")
-    sold = _before_and_after(counted.where("seller_id IS NOT NULL"), ["order_id", "seller_id"], batch_id).where("n_lines > 0")
-    sold = sold.select(F.col("order_id").alias("_order"), F.col("sign").alias("_sign"), "seller_id", "n_lines")
-    pairs = orders.join(sold, F.col("order_id").eqNullSafe(F.col("_order")) & (F.col("sign") == F.col("_sign")))
+    """How a batch changes the weighted counts per seller and delay: the fan-out rows that each order adds to its sellers.
+
+    Counters are dealt out by order once; the sums per order and per seller of an order and their join all keep that
+    partitioning.
+    """
+    order = ["_order", "_has_order"]  # null equals null
+    keyed = counted.withColumns({"_order": F.coalesce("order_id", F.lit("")), "_has_order": F.col("order_id").isNotNull()})
+    own, lines = (keyed.where(kind).repartition(*order) for kind in ("seller_id IS NULL", "seller_id IS NOT NULL"))
+    orders = _before_and_after(own, order, batch_id, tuple(c for c in _COUNTERS if c != "n_lines")).where("after.n_orders > 0")
+    sold = lines.groupBy(*order, "seller_id").agg(
+        F.coalesce(F.sum(F.when(F.col("batch") < batch_id, F.col("n_lines"))), F.lit(0)).alias("lines_before"),
+        F.sum("n_lines").alias("lines_after"),
+        (F.max("batch") == batch_id).alias("sold_now"),
+    )
+    sides = [F.col(side).withField("n_lines", F.col(f"lines_{side}")) for side in ("before", "after")]
+    changed = orders.join(sold, order).where("touched OR sold_now")
+    pairs = changed.select("seller_id", F.inline(F.array(*sides))).where("n_orders > 0 AND n_lines > 0")
     sign, lines, reviews, payments = F.col("sign"), F.col("n_lines"), at_least_one("n_reviews"), at_least_one("n_payments")
     return pairs.select(
         "seller_id",
@@ -215,12 +237,11 @@ def seller_changes(counted: DataFrame, batch_id: int) -> DataFrame:
 def _merge_histogram(spark: SparkSession, deltas: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Per (seller, delay) weighted counts after ``batch_id``: the previous version plus this batch's changes."""
     keys = ["seller_id", "delay"]
-    change = deltas.groupBy(*keys).agg(*[F.sum(f"d_{m}").cast("bigint").alias(m) for m in _HISTOGRAM_MEASURES])
+    combined = deltas.select(*keys, *[F.col(f"d_{m}").cast("bigint").alias(m) for m in _HISTOGRAM_MEASURES])
     done = sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, root) if name.startswith("batch_id="))
     earlier = [b for b in done if b < batch_id]
-    combined = change
     if earlier:
-        combined = spark.read.parquet(os.path.join(root, f"batch_id={earlier[-1]}")).unionByName(change)
+        combined = spark.read.parquet(os.path.join(root, f"batch_id={earlier[-1]}")).unionByName(combined)
     merged = combined.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in _HISTOGRAM_MEASURES])
     return merged.where((F.col("pairs") != 0) | (F.col("rows") != 0))
 
@@ -292,7 +313,7 @@ def start_incremental_seller_scorecard(
     orders_root = output_path.rstrip("/") + "_orders"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counted = _touched_orders(batch, ["order_id", "seller_id"], orders_root, batch_id)
+        counted = _counted_so_far(batch, ["order_id", "seller_id"], orders_root, batch_id)
         merged = _merge_histogram(spark, seller_changes(counted, batch_id), root, batch_id)
         merged.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
         stored = spark.read.parquet(os.path.join(root, f"batch_id={batch_id}"))

@@ -157,3 +157,18 @@ def test_incremental_streams_need_no_state_per_order_and_merge_their_counters(sp
         assert not query.lastProgress["stateOperators"]
         assert {"merged=1", "merged=3"} <= set(os.listdir(out + "_orders"))
         assert_same_rows(spark.read.parquet(out), [tuple(x) for x in expected.collect()])
+
+
+def test_seller_changes_deal_out_each_counter_once(spark, scratch, capsys, monkeypatch):
+    from tardy.streaming import incremental
+
+    monkeypatch.setattr(incremental, "SMALL_BATCH", 0)
+    rows = incremental.tagged_rows(*_tables(spark))
+    first, second = rows.where("kind != 'review'"), rows.where("kind = 'review'")
+    keys = ["order_id", "seller_id"]
+    incremental.seller_changes(incremental._counted_so_far(first, keys, scratch, 0), 0)
+    changes = incremental.seller_changes(incremental._counted_so_far(second, keys, scratch, 1), 1)
+    changes.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    # An order whose review is new leaves the old counts and enters the new ones.
+    assert {r.d_pairs for r in changes.collect()} == {-1, 1}
