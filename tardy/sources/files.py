@@ -15,6 +15,9 @@ CSV_NULL_TOKENS = ("", "NA", "N/A", "null", "NaN")
 
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+# Ids of random hexadecimal digits fill most of the tables; unlike Spark's default codec, this one halves them.
+PARQUET_CODEC = "zstd"
+
 # Marker the reader gives a quoted empty field, so that it can be told apart
 # from an unquoted empty field (null) and turned back into the empty string.
 _QUOTED_EMPTY = "\u0000"
@@ -141,7 +144,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     Parquet by default; ``fmt="csv"`` writes a headed CSV folder instead.
     """
     if fmt == "parquet":
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", PARQUET_CODEC).parquet(path)
     elif fmt == "csv":
         write_csv(df, path)
     else:
@@ -169,5 +172,5 @@ def materialized(df: DataFrame) -> DataFrame:
     For a result that several later steps use, so that its inputs are read once.
     """
     path = job_dir(df.sparkSession, "intermediate", uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("compression", PARQUET_CODEC).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tardy.sources import files, tables
 
@@ -101,3 +102,11 @@ def test_types_are_those_that_every_value_casts_to(spark):
     for i, value in enumerate(values):
         casts = rows.selectExpr(*[f"try_cast(c{i} AS {k}) IS NOT NULL AS {k}" for k in ("bigint", "double", "boolean")]).first().asDict()
         assert inferred[f"c{i}"] == next((k for k, fits in casts.items() if fits), "string"), value
+
+
+def test_tables_are_written_with_a_codec_that_halves_ids(spark, scratch):
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("order_id")).coalesce(1)
+    files.write_table(ids, os.path.join(scratch, "ids"))
+    size = sum(os.path.getsize(os.path.join(scratch, "ids", f)) for f in os.listdir(os.path.join(scratch, "ids")))
+    assert size < 20_000 * 32 * 0.7
+    assert spark.read.parquet(os.path.join(scratch, "ids")).exceptAll(ids).isEmpty()
