@@ -37,11 +37,14 @@ SCORECARD_COLUMNS = (
 )
 
 
-def seller_order_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame) -> DataFrame:
+def seller_order_rows(
+    orders: DataFrame, items: DataFrame, reviews: DataFrame, payments: DataFrame, summary: DataFrame | None = None
+) -> DataFrame:
     """One row per (order, seller) with the order's delay, review and payment summary.
 
     Only lines of existing orders with a non-null seller take part, as in
-    the fact table's left join from orders.
+    the fact table's left join from orders.  ``summary`` is the orders'
+    :func:`~tardy.operators.facts.order_summary`, if there is one already.
     """
     lines = (
         conform(items, "order_items")
@@ -49,7 +52,8 @@ def seller_order_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame, p
         .groupBy("order_id", "seller_id")
         .agg(F.count(F.lit(1)).alias("n_seller_lines"))
     )
-    summary = order_summary(orders, reviews, payments)
+    if summary is None:
+        summary = order_summary(orders, reviews, payments)
     return lines.join(summary, "order_id", "inner")
 
 

@@ -18,6 +18,7 @@ from tardy.plans.stages import (
     build_reports,
     build_seller_performance,
     read_stage_table,
+    write_order_summary,
 )
 from tardy.sources.files import read_typed
 from tardy.sources.tables import RAW_TABLES, REQUIRED_COLUMNS, MissingTableError, conform, read_tables
@@ -36,7 +37,7 @@ def run_analytics(spark: SparkSession, raw_dir: str, work_dir: str, fmt: str = "
     replaces earlier output, so a rerun after a failed or stopped stage
     gives the same tables.  Everything is written in the format ``fmt``.  The fact, seller and product stages
     read only cleaned tables and run as concurrent Spark jobs, and the delay stage follows the fact stage, whose table it
-    reads.  Returns a
+    reads.  The delay and seller stages share one summary per order.  Returns a
     manifest (table name, row count) in stage order, and the stage result
     with paths and checks.
     """
@@ -52,15 +53,17 @@ def run_analytics(spark: SparkSession, raw_dir: str, work_dir: str, fmt: str = "
         stage_inputs[name] = conform(df, name) if name in REQUIRED_COLUMNS else df
     marts = os.path.join(work_dir, "marts")
     result = StageResult()
+    summary = write_order_summary(stage_inputs)
 
     def build_facts_and_delay_impact() -> StageResult:
         built = build_order_facts(stage_inputs, marts, fmt)
-        return built.merge(build_delay_impact(stage_inputs, marts, fmt, read_stage_table(spark, built, "order_fact_table", fmt)))
+        order_facts = read_stage_table(spark, built, "order_fact_table", fmt)
+        return built.merge(build_delay_impact(stage_inputs, marts, fmt, order_facts, summary))
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         futures = [
             pool.submit(build_facts_and_delay_impact),
-            pool.submit(build_seller_performance, spark, stage_inputs, marts, fmt),
+            pool.submit(build_seller_performance, spark, stage_inputs, marts, fmt, summary),
             pool.submit(build_product_analysis, spark, stage_inputs, marts, fmt),
         ]
         for future in futures:

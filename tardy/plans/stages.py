@@ -77,7 +77,7 @@ def build_order_facts(tables: Mapping[str, DataFrame], output_dir: str, fmt: str
     orders, shoppers, items, prods = (tables[k] for k in ("shop_orders", "shoppers", "order_items", "products"))
     _write(result, facts.order_facts(orders, shoppers, items), output_dir, "order_fact_table", fmt)
     _write(result, facts.order_products(items, prods), output_dir, "order_products_table", fmt)
-    lines = quality.order_line_summary(orders, items)
+    lines = materialized(quality.order_line_summary(orders, items).drop("order_id"))
     for name, check in (
         ("negative_delivery_check", quality.negative_delivery_check(lines)),
         ("order_fact_checks", quality.order_fact_checks(lines)),
@@ -89,12 +89,21 @@ def build_order_facts(tables: Mapping[str, DataFrame], output_dir: str, fmt: str
     return result
 
 
+def write_order_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The per-order summary that the delay and seller stages read, written once."""
+    return materialized(facts.order_summary(*(tables[k] for k in ("shop_orders", "order_reviews", "order_payments", "order_items"))))
+
+
 def build_delay_impact(
-    tables: Mapping[str, DataFrame], output_dir: str, fmt: str = "parquet", order_facts: DataFrame | None = None
+    tables: Mapping[str, DataFrame],
+    output_dir: str,
+    fmt: str = "parquet",
+    order_facts: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> StageResult:
     """Write the wide review-revenue fact and the two delay impact summaries.
 
-    ``order_facts`` is the written order fact table, if there is one already.
+    ``order_facts`` is the written order fact table and ``summary`` the written order summary, if there is one already.
     """
     result = StageResult()
     orders, shoppers, items, reviews, payments = (
@@ -104,19 +113,28 @@ def build_delay_impact(
         order_facts = facts.order_facts(orders, shoppers, items)
     wide = facts.order_review_revenue(order_facts, reviews, payments)
     _write(result, wide, output_dir, "order_facts_reviews_revenue", fmt)
-    summary = materialized(facts.order_summary(orders, reviews, payments, items))
+    if summary is None:
+        summary = write_order_summary(tables)
     _write(result, delay.delay_impact_from_summary(summary), output_dir, "delay_impact", fmt)
     _write(result, delay.delay_bucket_impact_from_summary(summary), output_dir, "delay_bucket_analysis", fmt)
     return result
 
 
 def build_seller_performance(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str, fmt: str = "parquet"
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    output_dir: str,
+    fmt: str = "parquet",
+    summary: DataFrame | None = None,
 ) -> StageResult:
-    """Write the seller scorecard and the risk band table; report seller checks."""
+    """Write the seller scorecard and the risk band table; report seller checks.
+
+    ``summary`` is the written order summary, if there is one already.
+    """
     result = StageResult()
     orders, items, reviews, payments = (tables[k] for k in ("shop_orders", "order_items", "order_reviews", "order_payments"))
-    _write(result, sellers.seller_scorecard(orders, items, reviews, payments), output_dir, "seller_performance_table", fmt)
+    pairs = sellers.seller_order_rows(orders, items, reviews, payments, summary)
+    _write(result, sellers.seller_scorecard_from_pairs(pairs), output_dir, "seller_performance_table", fmt)
     scorecard = read_stage_table(spark, result, "seller_performance_table", fmt)
     _write(result, sellers.seller_risk_summary(scorecard), output_dir, "seller_bucket_table", fmt)
     row = sellers.seller_checks(scorecard).first()

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from tardy.operators import sellers
 from tardy.plans import pipeline, stages
 from tests import builders as b
+from tests.compare import assert_same_rows
 
 
 def _write_raw(spark, folder):
@@ -68,3 +70,18 @@ def test_csv_and_parquet_runs_report_the_same_values(spark, scratch):
     report = spark.read.csv(os.path.join(scratch, "csv", "cleaned_report"), header=True, inferSchema=True)
     status = report.where("table_name = 'shop_orders' and column_name = 'order_purchase_timestamp'").first()
     assert (status.type_before, status.type_after, status.nulls_before, status.nulls_after, status.kept) == ("string", "timestamp", 0, 0, True)
+
+
+def test_seller_stage_takes_the_order_summary_of_the_run(spark, scratch, monkeypatch):
+    orders = b.orders(spark, [b.delayed_by("o1", 2), b.delayed_by("o2", -1)])
+    tables = {
+        "shop_orders": orders,
+        "order_items": b.items(spark, [("o1", "p1", "s1", 10.0), ("o1", "p2", "s2", 20.0), ("o2", "p1", "s1", 5.0)]),
+        "order_reviews": b.reviews(spark, [("o1", 2), ("o1", 4)]),
+        "order_payments": b.payments(spark, [("o1", 30.0), ("o2", 5.0)]),
+    }
+    expected = [tuple(r) for r in sellers.seller_scorecard(*tables.values()).collect()]
+    summary = stages.write_order_summary(tables)
+    monkeypatch.setattr(sellers, "order_summary", None)  # summing up the orders again would fail
+    result = stages.build_seller_performance(spark, tables, scratch, summary=summary)
+    assert_same_rows(stages.read_stage_table(spark, result, "seller_performance_table"), expected)
